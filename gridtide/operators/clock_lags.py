@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.times import EPOCH, micros_between, time_literal
 from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, current_rows, usable_rows
-from gridtide.operators.series import OrderedSeries, Tally, take_census
+from gridtide.operators.keys import take_census
+from gridtide.operators.series import OrderedSeries, Tally
 from gridtide.sources.snapshots import materialize
 
 _MICROS_PER_HOUR = 3_600_000_000

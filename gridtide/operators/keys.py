@@ -1,13 +1,14 @@
 """Deduplication, lookups and global ranks that stay balanced when one key holds many rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridtide.sources.snapshots import materialize
-from gridtide.tuning import broadcast_rows
+from gridtide.tuning import broadcast_rows, hot_key_rows, shuffle_partitions
 
 _SALTS = 16
 
@@ -15,6 +16,40 @@ _SALTS = 16
 _ROW_NUMBER_BITS = 33
 
 
+@dataclass(frozen=True)
+class KeyCensus:
+    """Rows parted by whether their key has more of them than one task should get."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+    n_hot_keys: int
+    n_rows: int
+    limit: int
+
+
+def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
+    """Count the rows per key, in a scan that shuffles only the counts, and set hot keys apart.
+
+    A hot key overfills a partition on its own, so there are fewer of them than partitions. Keys
+    are counted by their hash; a collision could at worst make an ordinary key count as hot.
+    """
+    spark, key, total = rows.sparkSession, F.xxhash64(*keys), Observation()
+    largest = (
+        rows.groupBy(key)
+        .count()
+        .observe(total, F.sum("count").alias("n_rows"))
+        .orderBy(F.desc("count"))
+        .take(shuffle_partitions(spark))
+    )
+    n_rows = total.get["n_rows"] if largest else 0
+    limit = hot_key_rows(spark, n_rows)
+    hot_keys = [key_hash for key_hash, size in largest if size > limit]
+    if not hot_keys:
+        return KeyCensus(rows, None, 0, n_rows, limit)
+    is_hot = key.isin(hot_keys)
+    return KeyCensus(rows.where(~is_hot), rows.where(is_hot), len(hot_keys), n_rows, limit)
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in the given order; copies shrink before the shuffle."""
     values = [name for name in rows.columns if name not in keys]

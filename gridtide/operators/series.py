@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.columns import ColumnOrName, column
-from gridtide.operators.keys import join_lookup, keep_last, rank_rows
-from gridtide.sources.snapshots import materialize
-from gridtide.tuning import segment_rows
+from gridtide.operators.keys import join_lookup, keep_last, rank_rows, take_census
+from gridtide.tuning import hot_key_rows
 
 _SEGMENT = "_segment"
 _IS_OWN = "_is_own"
 _UNCUT = -1
 
+# Segments are hashed to partitions, and only several per partition even out.
+_SEGMENTS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -65,32 +67,6 @@ class Tally:
         return cls(column(value), partial(F.last, ignorenulls=True), lambda a, b: F.coalesce(b, a))
 
 
-@dataclass(frozen=True)
-class KeyCensus:
-    """Rows parted by whether their key has more of them than one task should get."""
-
-    ordinary: DataFrame
-    hot: DataFrame | None
-    n_hot_keys: int
-    n_rows: int
-    limit: int
-
-
-def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
-    """Count the rows per key, in a scan that shuffles only the counts, and set hot keys apart."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    n_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    limit = segment_rows(rows.sparkSession, n_rows or 0)
-    if not n_rows or largest <= limit:
-        return KeyCensus(rows, None, 0, n_rows or 0, limit)
-    hot_keys = materialize(sizes.where(F.col("_size") > limit).select(*keys))
-    ordinary, hot = (
-        join_lookup(rows, hot_keys.rows, keys, how, hot_keys.n_rows).select(rows.columns)
-        for how in ("left_anti", "left_semi")
-    )
-    return KeyCensus(ordinary, hot, hot_keys.n_rows, n_rows, limit)
-
-
 @dataclass(frozen=True)
 class OrderedSeries:
     """Rows arranged for per-series window functions. Build it with ``of``, end with ``rows``."""
@@ -124,7 +100,7 @@ class OrderedSeries:
             longest: A known bound on the rows of a series; a low one saves the count.
         """
         series = cls(rows, tuple(keys), tuple(order))
-        if longest is None or longest > segment_rows(rows.sparkSession):
+        if longest is None or longest > hot_key_rows(rows.sparkSession):
             series = series._cut_hot_series(lookback, keep_highest)
         return series._without_repeats(keep_highest) if keep_highest else series
 
@@ -180,7 +156,7 @@ class OrderedSeries:
         place = [*self.keys, *self.order]
         hot = keep_last(census.hot, place, [keep_highest]) if keep_highest else census.hot
         ranked, n_hot_rows = rank_rows(hot, place, "_rank")
-        length = max(census.limit, lookback)
+        length = max(census.limit // _SEGMENTS_PER_PARTITION, lookback, 1)
         own, reached = (F.floor((F.col("_rank") + ahead) / length) for ahead in (0, lookback))
         segments = (
             ranked.withColumn(_SEGMENT, F.explode(F.sequence(own, reached)))

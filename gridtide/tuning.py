@@ -3,12 +3,12 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS_SETTING = "spark.gridtide.broadcastRows"
-SEGMENT_ROWS_SETTING = "spark.gridtide.segmentRows"
+HOT_KEY_ROWS_SETTING = "spark.gridtide.hotKeyRows"
 
 _BROADCAST_ROWS = 500_000
-_FEWEST_SEGMENT_ROWS = 25_000
-_MOST_SEGMENT_ROWS = 1_000_000
-_SEGMENTS_PER_PARTITION = 4
+
+# One task is through this many rows sooner than they could be spread over several.
+_NEVER_HOT_ROWS = 100_000
 
 _SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 _SMALLEST_SPLIT_BYTES = 128 * 1024
@@ -19,14 +19,17 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or _BROADCAST_ROWS)
 
 
-def segment_rows(spark: SparkSession, total_rows: int = 0) -> int:
-    """The most rows of one key that go to one task: a fraction of an even partition."""
-    configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
+    """The most rows of one key that go to one task: as many as an even partition holds."""
+    configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = total_rows // (partitions * _SEGMENTS_PER_PARTITION)
-    return min(max(fair_share, _FEWEST_SEGMENT_ROWS), _MOST_SEGMENT_ROWS)
+    return max(total_rows // shuffle_partitions(spark), _NEVER_HOT_ROWS)
 
 
 def allow_small_splits(spark: SparkSession) -> None:
