@@ -1,4 +1,4 @@
-"""The command line: list what there is, run it, and show what was stored."""
+"""The command line: import inputs, run jobs, streams and queries, and show what was stored."""
 
 import argparse
 import inspect
@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtide.catalog import find_all
 from gridtide.errors import ConcurrentWriteError, ConfigError, DataQualityError, NoModelError
+from gridtide.forecasting.registry import ModelRegistry
+from gridtide.jobs.csv_import import CSV_READERS, import_csv
+from gridtide.operators.run_records import current_runs, flatten_runs
 from gridtide.sources.locations import Location
 from gridtide.sources.snapshots import FILE_FORMATS, write_snapshot
 from gridtide.sources.stored import StoredTable
@@ -44,23 +48,34 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="for --save")
     result.add_argument("--rows", type=int, default=20, help="how many result rows to print")
 
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--tables", metavar="FOLDER", required=True, help="the input tables")
+    inputs.add_argument(
+        "--set", metavar="NAME=VALUE", action="append", default=[], help="a further argument"
+    )
+
     parser = argparse.ArgumentParser("gridtide", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list jobs, streams and queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[result], help="run a job, stream or query")
+    land = commands.add_parser("import", parents=[inputs, result], help="make a table from CSV")
+    land.add_argument("table", choices=CSV_READERS)
+    land.add_argument("source", help="a CSV file or a folder of them")
+    land.set_defaults(command=_import)
+
+    run = commands.add_parser("run", parents=[inputs, result], help="run a job, stream or query")
     run.add_argument("name")
-    run.add_argument("--tables", metavar="FOLDER", required=True, help="the input tables")
     run.add_argument("--output", metavar="FOLDER", help="stored tables, runs and the registry")
     run.add_argument("--config", metavar="FILE", help="settings in YAML or JSON")
-    run.add_argument(
-        "--set", metavar="NAME=VALUE", action="append", default=[], help="a further argument"
-    )
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", parents=[result], help="print or export a stored table")
     show.add_argument("folder")
     show.set_defaults(command=_show)
+
+    models = commands.add_parser("models", parents=[result], help="print the logged training runs")
+    models.add_argument("output", help="the output folder of the training jobs")
+    models.set_defaults(command=_models)
     return parser
 
 
@@ -69,6 +84,12 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    options = dict(_option(text) for text in arguments.set)
+    rows = import_csv(_session(), arguments.source, arguments.tables, arguments.table, **options)
+    _present(rows, arguments)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     function = find_all().get(arguments.name)
     if function is None:
@@ -89,6 +110,11 @@ def _show(arguments: argparse.Namespace) -> None:
     _present(StoredTable.open(Location(_session(), arguments.folder)).read(), arguments)
 
 
+def _models(arguments: argparse.Namespace) -> None:
+    records = ModelRegistry(Location(_session(), arguments.output)).records()
+    _present(flatten_runs(current_runs(records)).orderBy(F.desc("run_id")), arguments)
+
+
 def _option(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     try:

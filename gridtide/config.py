@@ -49,6 +49,7 @@ class HistorySettings:
     """Which stored load is used.
 
     Attributes:
+        table: The table that holds it.
         hours: How far back from the newest row training and scoring read.
         max_gap_hours: The longest step between rows that a series may have to be trained on.
         strict: Whether bad rows and gapped series fail the job instead of being set aside.
@@ -57,6 +58,7 @@ class HistorySettings:
         target_column: The table's name for the load.
     """
 
+    table: str = "load_history"
     hours: int = 8760
     max_gap_hours: int = 24
     strict: bool = False
@@ -64,6 +66,11 @@ class HistorySettings:
     time_column: str = "ds"
     target_column: str = "y"
 
+    @property
+    def role_columns(self) -> tuple[str, str, str]:
+        """The table's names for the series, the time and the load."""
+        return self.series_column, self.time_column, self.target_column
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -76,10 +83,38 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class ScoringSettings:
-    """How many steps are forecast, and whether from each series' own end or the newest of all."""
+    """How forecasts are made.
+
+    Attributes:
+        horizon: The number of steps.
+        from_own_end: Whether each series starts from its own last row, not the newest of all.
+        feature_table: The table with the features expected for the coming hours.
+    """
 
     horizon: int = 24
     from_own_end: bool = False
+    feature_table: str = "exog_hours"
+
+
+@dataclass(frozen=True)
+class DatabaseSettings:
+    """The PostgreSQL database of the database jobs. Its password is never a setting.
+
+    Attributes:
+        name: The database; without one, no server is contacted.
+        host: The server.
+        port: The server's port.
+        user: Who logs in.
+        connections: The most connections that one read or write opens.
+        forecast_table: The table that forecasts are upserted into.
+    """
+
+    name: str | None = None
+    host: str = "localhost"
+    port: int = 5432
+    user: str = "postgres"
+    connections: int = 8
+    forecast_table: str = "forecasts"
 
 
 @dataclass(frozen=True)
@@ -92,6 +127,7 @@ class Settings:
     models: tuple[Candidate, ...] = DEFAULT_CANDIDATES
     training: TrainingSettings = TrainingSettings()
     scoring: ScoringSettings = ScoringSettings()
+    database: DatabaseSettings = DatabaseSettings()
 
     def with_config(self, config: Mapping[str, Any]) -> Settings:
         """These settings with the changes in nested plain data; anything unknown is an error."""

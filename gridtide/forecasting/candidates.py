@@ -19,6 +19,12 @@ RegressorFactory = Callable[..., Regressor]
 
 _MODEL_TYPES: dict[str, RegressorFactory] = {}
 
+# What configurations written for single-machine libraries call the same things. Their settings
+# for logging and threads mean nothing on a cluster.
+_TYPE_SYNONYMS = {"lightgbm": "gbt", "gbr": "gbt", "rf": "forest"}
+_PARAMETER_SYNONYMS = {"random_state": "seed", "min_child_samples": "min_samples_leaf"}
+_IGNORED_PARAMETERS = ("verbosity", "verbose", "n_jobs")
+
 
 def model_type(factory: RegressorFactory) -> RegressorFactory:
     """Decorator that makes a function's name a model type, and its arguments the parameters."""
@@ -124,13 +130,26 @@ def candidates_from_config(models: Any) -> tuple[Candidate, ...]:
     for name, model in models.items():
         match model:
             case {"type": str(kind), "params_list": [_, *_] as variants}:
+                kind = _TYPE_SYNONYMS.get(kind.lower(), kind.lower())
                 for number, params in enumerate(variants):
-                    candidates.append(Candidate(f"{name}_{number}", kind.lower(), params))
+                    candidates.append(Candidate(f"{name}_{number}", kind, _own_parameters(params)))
             case _:
                 raise ConfigError(f"The model {name!r} needs a type and a non-empty params_list")
     return tuple(candidates)
 
 
+def _own_parameters(params: Any) -> dict[str, Any]:
+    if not isinstance(params, Mapping):
+        raise ConfigError(f"Each item of a params_list must be a mapping, not {params!r}")
+    return {
+        _PARAMETER_SYNONYMS.get(name, name): value
+        for name, value in params.items()
+        if name not in _IGNORED_PARAMETERS
+    }
+
+
+# Every level of every tree is a pass over all rows. Spark gives the first tree full weight rather
+# than the learning rate, so a useful model needs far fewer rounds than boosting from the mean.
 _BOOSTING = {"learning_rate": 0.05, "n_estimators": 20}
 
 BOOSTED = Candidate("gbt_0", "gbt", {**_BOOSTING, "num_leaves": 128})

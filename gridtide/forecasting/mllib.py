@@ -25,6 +25,9 @@ from gridtide.sources.locations import scratch_folder
 _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 _LOTS = 1000
 
+# Every task ships statistics for all nodes of a tree level, which only this many rows outweigh.
+_FEWEST_TASK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class SparkRegressor:
@@ -41,7 +44,7 @@ class SparkRegressor:
 
     def fit(self, training: TrainingSet) -> Predictor:
         """Fit one model to all series. Without rows it predicts a target of 0."""
-        rows = training.rows()
+        rows = training.rows().coalesce(max(training.most_rows() // _FEWEST_TASK_ROWS, 1))
         if rows.isEmpty():
             return LinearPredictor(0.0, np.zeros(len(training.features)))
 

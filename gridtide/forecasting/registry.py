@@ -15,7 +15,6 @@ from gridtide.errors import NoModelError
 from gridtide.forecasting.forecaster import Forecaster
 from gridtide.forecasting.saved_models import SavedModel
 from gridtide.sources.locations import Journal, Location
-from gridtide.sources.runs import Run
 from gridtide.sources.tables import SCHEMAS, small_table
 
 
@@ -29,22 +28,17 @@ class Champion:
 
 
 class ModelRegistry:
-    """A folder of models. The newest journal entry names the one in use.
+    """The models of an output folder. The newest journal entry names the one in use.
 
     A promotion writes the model first and the entry last, so a stop in between leaves the
     previous champion in place.
     """
 
-    def __init__(self, folder: Location, model_name: str = "load_forecaster"):
-        self._folder = folder
+    def __init__(self, output_folder: Location, model_name: str = "load_forecaster"):
+        self._folder = output_folder / "registry"
         self._model_name = model_name
-        self._promotions = Journal(folder / "promotions")
-        self._records = Journal(folder / "records")
-
-    @classmethod
-    def of(cls, run: Run) -> ModelRegistry:
-        """The registry in a run's output folder."""
-        return cls(run.home / "registry")
+        self._promotions = Journal(self._folder / "promotions")
+        self._records = Journal(self._folder / "records")
 
     def champion(self) -> Champion | None:
         """The model in use, if there is one."""

@@ -69,6 +69,10 @@ class TrainingSet:
         rows = self._shared.written().rows
         return rows.where(F.col(_FIRST_FOLD) <= self._fold).drop(_FIRST_FOLD)
 
+    def most_rows(self) -> int:
+        """An upper bound on the number of rows, known without a scan."""
+        return self._shared.written().n_rows
+
     def moments(self) -> Moments:
         """The sums and cross-products of the features and the target."""
         parts = self._shared.moments_by_first_fold()

@@ -1,21 +1,32 @@
-"""Keeping a relational database supplied with load, features and forecasts."""
+"""The jobs for installations that keep load, features and forecasts in a relational database.
+
+The database is the one in the ``database`` settings, or else the one that the session's
+``spark.gridtide.jdbc.url`` names. Without either, an embedded one in the output folder is used,
+which works on a single machine only.
+"""
+
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.config import DEFAULT_SETTINGS, Settings
+from gridtide.errors import DataQualityError
 from gridtide.functions.numbers import finite_or_null
+from gridtide.jobs.meter_etl import build_group_load
+from gridtide.jobs.scoring import score
+from gridtide.jobs.training import adopt_saved_model, train
 from gridtide.operators.calendar import numeric_columns
 from gridtide.operators.forecasts import FORECAST_KEY, current_deliveries, rejected_deliveries
-from gridtide.operators.history import SERIES_KEY, current_rows
+from gridtide.operators.history import SERIES_KEY, as_history, current_rows, latest_time
 from gridtide.operators.horizon import expected_features
-from gridtide.plans.inputs import read_history
+from gridtide.plans.inputs import read_expected, read_history
 from gridtide.sources.database import Database
 from gridtide.sources.runs import Run
-from gridtide.sources.tables import read_as_stored, read_table
+from gridtide.sources.tables import read_table
 
 URL_SETTING = "spark.gridtide.jdbc.url"
-LOAD_TABLE, FEATURE_TABLE, FORECAST_TABLE = "load_history", "exog_hours", "forecasts"
 
 
 def database_table_io(
@@ -23,47 +34,86 @@ def database_table_io(
     tables_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
-    database: Database | None = None,
 ) -> DataFrame:
-    """Refresh the database's tables, then read back what scoring would find there per series.
-
-    Without a ``database``, the session's ``spark.gridtide.jdbc.url`` names it. Without that
-    either, an embedded one in the output folder is used, which works on a single machine only.
-    """
+    """Refresh the database's tables, then read back what scoring would find there per series."""
+    load = current_rows(read_history(spark, tables_dir, settings))
+    exog = read_expected(spark, tables_dir, settings)
+    features = expected_features(exog, numeric_columns(exog.drop("id")))
+    deliveries = read_table(spark, tables_dir, "forecast_batches")
+    forecasts = current_deliveries(deliveries).drop("delivery_id")
     with Run(spark, "database_sync", output_dir) as run:
-        if database is None:
-            url = spark.conf.get(URL_SETTING, None)
-            database = Database(spark, url) if url else Database.embedded(spark, run.home.path)
-        publish_tables(run, tables_dir, database, settings)
+        database = connect(run, settings)
+        run.quarantine("deliveries", rejected_deliveries(deliveries))
+        _replace_inputs(run, database, load, features, settings)
+        _upsert_forecasts(run, database, forecasts, settings)
         return run.snapshot("series_status", series_status(database, settings)).rows
 
 
-def publish_tables(run: Run, tables_dir: str, database: Database, settings: Settings) -> None:
-    """Replace the load and feature tables, and upsert the delivered forecasts."""
-    load = current_rows(read_history(run.spark, tables_dir, settings))
-    exog = read_as_stored(run.spark, tables_dir, "exog_hours")
-    features = expected_features(exog, numeric_columns(exog.drop("id")))
-    deliveries = read_table(run.spark, tables_dir, "forecast_batches")
-    forecasts = current_deliveries(deliveries).drop("delivery_id")
-    run.quarantine("deliveries", rejected_deliveries(deliveries))
-    run.report(
-        load_rows=database.replace(LOAD_TABLE, _finite_only(load), SERIES_KEY),
-        feature_rows=database.replace(FEATURE_TABLE, _finite_only(features), ["ds"]),
-        forecast_rows=database.upsert(FORECAST_TABLE, forecasts, FORECAST_KEY),
-    )
+def database_etl_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Build group load and its feature calendar from meter exports, and load the database."""
+    with Run(spark, "database_etl", output_dir) as run:
+        load, calendar = build_group_load(run, tables_dir, settings.meters)
+        if not run.is_refused:
+            _replace_inputs(run, connect(run, settings), load, calendar, settings)
+    return load
+
+
+def database_training_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run training on the database's recent load, and return the forecasts of the test day."""
+    with Run(spark, "database_training", output_dir) as run:
+        adopt_saved_model(run, tables_dir)
+        return train(run, _extract_history(run, connect(run, settings), settings), settings)
+
+
+def database_scoring_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Forecast from the database's recent load and coming features, and upsert into it."""
+    with Run(spark, "database_scoring", output_dir) as run:
+        step = adopt_saved_model(run, tables_dir).require_champion().forecaster.spec.step
+        database = connect(run, settings)
+        history = _extract_history(run, database, settings)
+        origin = latest_time(history)
+        if origin is None:
+            raise DataQualityError(f"The table {settings.history.table} has no usable load")
+        end = origin + settings.scoring.horizon * step
+        exog = database.read_after(settings.scoring.feature_table, origin, end)
+        forecasts = score(run, history, exog, origin, settings)
+        _upsert_forecasts(run, database, forecasts, settings)
+    return forecasts
+
+
+def connect(run: Run, settings: Settings) -> Database:
+    """The database of a run."""
+    spark, configured = run.spark, settings.database
+    if configured.name:
+        database = Database.postgres(
+            spark, configured.host, configured.name, configured.user, configured.port
+        )
+    elif url := spark.conf.get(URL_SETTING, None):
+        database = Database(spark, url)
+    else:
+        return Database.embedded(spark, run.home.path)
+    return replace(database, connections=configured.connections)
 
 
 def series_status(database: Database, settings: Settings) -> DataFrame:
     """Per series: its recent load, its stored forecasts and the coming hours that have features."""
-    _, origin = database.time_range(LOAD_TABLE)
-    n_feature_hours = 0
-    if origin is not None:
-        end = origin + settings.scoring.horizon * settings.features.step
-        coming = database.read_after(FEATURE_TABLE, origin, end)
-        n_feature_hours = coming.dropna(subset=list(settings.features.dynamic_features)).count()
-
     load = (
-        database.read_recent(LOAD_TABLE, settings.history.hours)
+        database.read_recent(settings.history.table, settings.history.hours)
         .groupBy("unique_id")
         .agg(
             F.count("*").alias("n_recent_rows"),
@@ -72,10 +122,12 @@ def series_status(database: Database, settings: Settings) -> DataFrame:
         )
     )
     forecasts = (
-        database.read(FORECAST_TABLE)
+        database.read(settings.database.forecast_table)
         .groupBy("unique_id")
         .agg(F.count("*").alias("n_forecasts"), F.max("forecast_origin_ts").alias("last_origin"))
     )
+    _, origin = database.time_range(settings.history.table)
+    n_feature_hours = _count_feature_hours(database, origin, settings) if origin else 0
     return (
         load.join(forecasts, "unique_id", "full")
         .fillna(0, ["n_recent_rows", "n_forecasts"])
@@ -83,6 +135,31 @@ def series_status(database: Database, settings: Settings) -> DataFrame:
     )
 
 
+def _count_feature_hours(database: Database, origin: datetime, settings: Settings) -> int:
+    end = origin + settings.scoring.horizon * settings.features.step
+    coming = database.read_after(settings.scoring.feature_table, origin, end)
+    return coming.dropna(subset=list(settings.features.dynamic_features)).count()
+
+
+def _extract_history(run: Run, database: Database, settings: Settings) -> DataFrame:
+    """Copy the recent load out once, so that all steps see the same rows and spare the server."""
+    names = settings.history
+    recent = database.read_recent(names.table, names.hours, names.time_column)
+    return run.snapshot("extract", as_history(recent, *names.role_columns)).rows
+
+
+def _replace_inputs(
+    run: Run, database: Database, load: DataFrame, features: DataFrame, settings: Settings
+) -> None:
+    n_load = database.replace(settings.history.table, _finite_only(load), SERIES_KEY)
+    n_features = database.replace(settings.scoring.feature_table, _finite_only(features), ["ds"])
+    run.report(load_rows=n_load, feature_rows=n_features)
+
+
+def _upsert_forecasts(run: Run, database: Database, rows: DataFrame, settings: Settings) -> None:
+    run.report(forecast_rows=database.upsert(settings.database.forecast_table, rows, FORECAST_KEY))
+
+
 def _finite_only(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null, since not every database can store them."""
     doubles = [name for name, data_type in rows.dtypes if data_type == "double"]

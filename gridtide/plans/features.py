@@ -20,10 +20,10 @@ from gridtide.operators.horizon import expected_features, share_with_all, within
 from gridtide.operators.readings import READING_KEY
 from gridtide.operators.series import OrderedSeries
 from gridtide.operators.splits import feature_gate, fold_layout, holdout_origin
-from gridtide.plans.inputs import read_history, read_readings
+from gridtide.plans.inputs import read_expected, read_history, read_readings
 from gridtide.sources.runs import Run
 from gridtide.sources.snapshots import materialize
-from gridtide.sources.tables import read_as_stored, read_table
+from gridtide.sources.tables import read_table
 
 # Half an hour, a day and a week back, and the mean of the two days before yesterday's slot.
 _HOUSEHOLD_FEATURES = FeatureSpec(
@@ -94,7 +94,7 @@ def future_exog_grid(
 ) -> DataFrame:
     """The expected features of the hours after the newest load, repeated for every series."""
     features = settings.features.dynamic_features
-    expected = expected_features(read_as_stored(spark, tables_dir, "exog_hours"), features)
+    expected = expected_features(read_expected(spark, tables_dir, settings), features)
     per_series = usable_rows(read_history(spark, tables_dir, settings)).groupBy("unique_id")
     ends = materialize(per_series.agg(F.max("ds").alias("end")), last=F.max("end"))
     length = settings.scoring.horizon * settings.features.step

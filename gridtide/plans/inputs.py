@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtide.config import DEFAULT_SETTINGS, Settings
 from gridtide.operators.backtests import BACKTEST_KEY
 from gridtide.operators.history import as_history
 from gridtide.operators.readings import valid_readings
-from gridtide.sources.tables import read_as_stored, read_table, require_columns
+from gridtide.sources.locations import Location
+from gridtide.sources.stored import StoredTable
+from gridtide.sources.tables import (
+    SCHEMAS,
+    locate_table,
+    read_as_stored,
+    read_table,
+    require_columns,
+)
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,19 +24,37 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_readings(read_table(spark, tables_dir, "meter_readings"))
 
 
+def read_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station's own set of measures. Those that the declared schema knows get its types."""
+    stored = read_as_stored(spark, tables_dir, "weather_hourly")
+    require_columns(stored, ["obs_time"], "The weather table")
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["weather_hourly"])}
+    schema = StructType([declared.get(field.name, field) for field in stored.schema])
+    return spark.read.schema(schema).parquet(locate_table(spark, tables_dir, "weather_hourly").path)
+
+
 def read_history(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The load history with all its feature columns; fails if a required column is absent.
 
-    In a table without a serial ``id``, rows further on in a file count as stored later.
+    In Parquet files without a serial ``id``, rows further on count as stored later.
     """
-    names = settings.history
-    stored = read_as_stored(spark, tables_dir, "load_history")
-    history = as_history(stored, names.series_column, names.time_column, names.target_column)
-    if "id" in history.columns:
-        return history
-    return history.withColumn("id", F.monotonically_increasing_id())
+    rows = _job_output(spark, tables_dir, settings.history.table)
+    if rows is None:
+        rows = read_as_stored(spark, tables_dir, settings.history.table)
+        if "id" not in rows.columns:
+            rows = rows.withColumn("id", F.struct("_metadata.file_path", "_metadata.row_index"))
+    return as_history(rows, *settings.history.role_columns)
+
+
+def read_expected(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The features expected for each hour, which forecasts take for the hours to come."""
+    name = settings.scoring.feature_table
+    rows = _job_output(spark, tables_dir, name)
+    return read_as_stored(spark, tables_dir, name) if rows is None else rows
 
 
 def read_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +62,9 @@ def read_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_as_stored(spark, tables_dir, "backtest_rows")
     require_columns(rows, [*BACKTEST_KEY, "y"], "The backtest")
     return rows.dropDuplicates(list(BACKTEST_KEY))
+
+
+def _job_output(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The table that another job stored under this name, if any, so that jobs can be chained."""
+    folder = Location(spark, str(tables_dir)) / name
+    return StoredTable.open(folder).read() if StoredTable(folder).exists() else None

@@ -16,10 +16,10 @@ from gridtide.operators.horizon import with_future_steps
 from gridtide.operators.keys import join_lookup
 from gridtide.operators.rollup import assign_groups, daily_load, group_load, hourly_load
 from gridtide.operators.sketches import approximate_quantiles
-from gridtide.plans.inputs import read_readings
+from gridtide.plans.inputs import read_readings, read_weather
 from gridtide.sources.runs import Run
 from gridtide.sources.snapshots import materialize
-from gridtide.sources.tables import read_as_stored, read_table
+from gridtide.sources.tables import read_table
 
 
 def hourly_meter_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def holiday_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_hourly_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One complete row of numeric weather for every hour that the station's record spans."""
-    weather = read_as_stored(spark, tables_dir, "weather_hourly")
+    weather = read_weather(spark, tables_dir)
     first, last, _ = weather_coverage(weather)
     return hourly_weather(weather, first, last)
 

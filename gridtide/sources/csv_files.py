@@ -1,12 +1,14 @@
 """CSV inputs, read into the same shapes as the Parquet input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from gridtide.errors import MissingColumnsError
 from gridtide.functions.times import parse_zoned_time, to_utc
 from gridtide.sources.locations import Location
-from gridtide.sources.tables import require_columns
 
 
 def read_meter_exports(spark: SparkSession, folder: str, n_files: int | None = None) -> DataFrame:
@@ -39,23 +41,31 @@ def read_meter_files(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
-def read_holidays(spark: SparkSession, path: str) -> DataFrame:
+def read_holiday_file(spark: SparkSession, path: str) -> DataFrame:
     """A file whose first two columns are date and name, as ``bank_holidays``."""
     cells = spark.read.csv(str(path), "holiday_date string, holiday_name string", header=True)
     return cells.withColumn("holiday_date", F.col("holiday_date").try_cast("date"))
 
 
-def read_weather(spark: SparkSession, path: str, time_column: str = "time") -> DataFrame:
-    """A file of observations with any set of measures, as ``weather_hourly``.
+def read_weather_file(spark: SparkSession, path: str) -> DataFrame:
+    """A file of observations with any set of measures, as ``weather_hourly``."""
+    return _read_timed(spark, path, ["obs_time", "time"])
+
+
+def read_hourly_file(spark: SparkSession, path: str) -> DataFrame:
+    """A file of load or of expected features, as ``load_history`` or ``exog_hours``."""
+    return _read_timed(spark, path, ["ds", "ts", "timestamp"])
 
-    Types are inferred because every numeric column becomes a feature.
+
+def _read_timed(spark: SparkSession, path: str, time_names: Sequence[str]) -> DataFrame:
+    """The time column may have any of the names; it gets the first and is converted to UTC.
+
+    The other types are inferred, because every numeric column can become a feature.
     """
-    inferred = spark.read.csv(str(path), header=True, inferSchema=True)
-    require_columns(inferred, [time_column], "The weather file")
-    schema = ", ".join(
-        f"`{name}` {'string' if name == time_column else data_type}"
-        for name, data_type in inferred.dtypes
-    )
-    cells = spark.read.csv(str(path), schema, header=True)
-    observations = cells.withColumnRenamed(time_column, "obs_time")
-    return observations.withColumn("obs_time", parse_zoned_time("obs_time"))
+    inferred = spark.read.csv(str(path), header=True, inferSchema=True).schema
+    time = next((name for name in time_names if name in inferred.names), None)
+    if time is None:
+        raise MissingColumnsError(f"{path} has none of {list(time_names)}, only {inferred.names}")
+    fields = [StructField(time, StringType()) if f.name == time else f for f in inferred]
+    cells = spark.read.csv(str(path), StructType(fields), header=True)
+    return cells.withColumn(time, parse_zoned_time(time)).withColumnRenamed(time, time_names[0])

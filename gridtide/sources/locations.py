@@ -81,17 +81,23 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new folder inside the one that the cluster shares for checkpoints.
 
     Only a single-machine session that names none falls back to a temporary folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_machine(spark):
             raise ConfigError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        shared = tempfile.mkdtemp(prefix="gridtide-")
-        spark.conf.set(SHARED_FOLDER_SETTING, shared)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtide-"))
+        shared = context.getCheckpointDir()
     return (Location(spark, shared) / "gridtide").fresh(label)
 
 

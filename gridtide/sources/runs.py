@@ -50,6 +50,11 @@ class Run:
         report = {"job": self.job, "error": error and str(error), **self.figures}
         (self.folder / "report.json").create_json(report)
 
+    @property
+    def is_refused(self) -> bool:
+        """Whether the result was declared unfit to store."""
+        return "refused" in self.figures
+
     def child(self, job: str) -> Run:
         """A further run on the same output folder."""
         child = Run(self.spark, job, self.home.path)

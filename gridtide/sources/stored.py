@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtide.errors import DataQualityError
 from gridtide.operators.keys import keep_last
 from gridtide.sources.locations import Journal, Location
 from gridtide.sources.snapshots import Snapshot, read_files, write_snapshot
@@ -105,6 +106,11 @@ class StoredTable:
         version, entry = self._current()
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
         schema = StructType.fromJson(entry["schema"]) if entry else staged.rows.schema
+        if _column_types(staged.rows.schema) != _column_types(schema):
+            raise DataQualityError(
+                f"{self.folder.path} has the columns {_column_types(schema)}, "
+                f"but the new rows have {_column_types(staged.rows.schema)}"
+            )
         parts = entry["parts"] if entry else []
         if staged.n_rows or not parts:
             parts = self._fold([*parts, _describe(staged)], schema)
@@ -162,3 +168,7 @@ class StoredTable:
 
 def _describe(staged: Snapshot) -> dict:
     return {"name": staged.folder.name, "n_rows": staged.n_rows}
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

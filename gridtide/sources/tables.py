@@ -52,12 +52,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder of files, with its declared schema."""
     allow_small_splits(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, tables_dir, name).path)
+    return spark.read.schema(SCHEMAS[name]).parquet(locate_table(spark, tables_dir, name).path)
 
 
 def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but empty for a table that a new installation does not have yet."""
-    if _locate(spark, tables_dir, name).exists():
+    if locate_table(spark, tables_dir, name).exists():
         return read_table(spark, tables_dir, name)
     return small_table(spark, [], SCHEMAS[name])
 
@@ -69,7 +69,7 @@ def read_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     reported, where a declared schema would read it as null.
     """
     allow_small_splits(spark)
-    return spark.read.parquet(_locate(spark, tables_dir, name).path)
+    return spark.read.parquet(locate_table(spark, tables_dir, name).path)
 
 
 def stream_table(
@@ -77,7 +77,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream in which every new Parquet file is an arrival."""
     allow_small_splits(spark)
-    table = _locate(spark, tables_dir, name)
+    table = locate_table(spark, tables_dir, name)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     source = Location(spark, tables_dir) / f"{{{table.name}}}" if table.is_file() else table
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -99,5 +99,6 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None
         raise MissingColumnsError(f"{what} lacks the columns {missing}; it has {available}")
 
 
-def _locate(spark: SparkSession, tables_dir: str, name: str) -> Location:
+def locate_table(spark: SparkSession, tables_dir: str, name: str) -> Location:
+    """Where an input table lies."""
     return Location(spark, str(tables_dir)) / f"{name}.parquet"
