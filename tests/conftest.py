@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gridtide.tuning import BROADCAST_ROWS_SETTING, SEGMENT_ROWS_SETTING
+from gridtide.tuning import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.support import session_settings
 
 
@@ -14,14 +14,16 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -35,6 +37,6 @@ def data_dir():
 @pytest.fixture(params=["whole", "cut"])
 def any_plan(request, spark):
     """Runs a test as usual, and again with series cut into tiny segments and nothing broadcast."""
-    forced = {SEGMENT_ROWS_SETTING: 7, BROADCAST_ROWS_SETTING: -1}
+    forced = {HOT_KEY_ROWS_SETTING: 20, BROADCAST_ROWS_SETTING: -1}
     with session_settings(spark, forced if request.param == "cut" else {}):
         yield

@@ -1,32 +1,78 @@
 """Every query that has a DuckDB statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gridtide.catalog import find_all
-from gridtide.tuning import BROADCAST_ROWS_SETTING, SEGMENT_ROWS_SETTING
+from gridtide.errors import DataQualityError
+from gridtide.tuning import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import assert_same_rows, run_sql, session_settings, sql_of
 
 QUERIES = {name: query for name, query in find_all().items() if sql_of(query)}
 
 # The plans that large inputs get: long series are cut, and no join side is broadcast.
 LARGE_INPUT_PLANS = {
-    SEGMENT_ROWS_SETTING: 700,
+    HOT_KEY_ROWS_SETTING: 700,
     BROADCAST_ROWS_SETTING: -1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
 
-def check(spark, name, tables_dir):
-    query = QUERIES[name]
-    assert_same_rows(query(spark, str(tables_dir)), run_sql(sql_of(query), tables_dir))
+class Comparison:
+    """The selected queries on one folder, run side by side because each alone leaves cores idle."""
+
+    def __init__(self, request, spark, tables_dir):
+        self._tables_dir = str(tables_dir)
+        selected = [
+            item.callspec.params["name"]
+            for item in request.session.items
+            if request.fixturename in item.fixturenames
+        ]
+        with ThreadPoolExecutor(6) as pool:
+            self._results = {name: pool.submit(self._run, spark, name) for name in selected}
+
+    def check(self, name):
+        assert_same_rows(*self._results[name].result())
+
+    def _run(self, spark, name):
+        query = QUERIES[name]
+        return query(spark, self._tables_dir).toArrow(), run_sql(sql_of(query), self._tables_dir)
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_dir):
+    return Comparison(request, spark, data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, data_dir, tmp_path_factory):
+    folder = write_odd_tables(data_dir / "sf0.001", tmp_path_factory.mktemp("odd"))
+    with session_settings(spark, LARGE_INPUT_PLANS):
+        return Comparison(request, spark, folder)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, data_dir, tmp_path_factory):
+    folder = write_empty_tables(data_dir / "sf0.001", tmp_path_factory.mktemp("empty"))
+    return Comparison(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.01")
+def test_on_sample_tables(on_samples, name):
+    on_samples.check(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_with_the_plans_for_large_inputs(spark, data_dir, name):
-    with session_settings(spark, LARGE_INPUT_PLANS):
-        check(spark, name, data_dir / "odd")
+def test_on_odd_rows_with_the_plans_for_large_inputs(on_odd_rows, name):
+    on_odd_rows.check(name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_no_rows, name):
+    if name == "history_ingestion_job":
+        with pytest.raises(DataQualityError, match="empty"):
+            on_no_rows.check(name)
+    else:
+        on_no_rows.check(name)
