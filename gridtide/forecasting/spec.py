@@ -56,8 +56,9 @@ class FeatureSpec:
             object.__setattr__(self, name, value)
         if unknown := [name for name in self.date_features if name not in DATE_FEATURES]:
             raise ConfigError(f"Unknown date features {unknown}; known are {list(DATE_FEATURES)}")
-        if repeated := [name for name, n in Counter(self.names).items() if n > 1]:
-            raise ConfigError(f"The features {repeated} are configured more than once")
+        uses = Counter([*self.lags, *self.lag_transforms, *self.names])
+        if repeated := [feature for feature, n in uses.items() if n > 1]:
+            raise ConfigError(f"The lags or features {repeated} are configured more than once")
         if not self.names:
             raise ConfigError("A forecaster needs at least one feature")
         _parse_frequency(self.freq)

@@ -19,6 +19,9 @@ _FORMAT_OPTIONS = {
     "csv": {
         **_EXACT_TIMES,
         "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
