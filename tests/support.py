@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+import itertools
 import json
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -53,6 +55,15 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_close(frame, expected, n_keys, tolerance=1e-7):
+    """Compare rows with a mapping from their first columns to the numbers in the others."""
+    rows = frame.collect()
+    assert sorted(row[:n_keys] for row in rows) == sorted(expected)
+    for row in rows:
+        wanted = expected[row[:n_keys]]
+        np.testing.assert_allclose(row[n_keys:], wanted, tolerance, tolerance, err_msg=str(row))
+
+
 def stored(spark, folder):
     """The current rows of the stored table in a folder."""
     return StoredTable.open(Location(spark, str(folder))).read()
@@ -69,6 +80,24 @@ def last_report(output_dir, job):
     return json.loads((run_folders(output_dir, job)[-1] / "report.json").read_text())
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at_commit(number, path_part=""):
+    """Crash instead of creating the nth JSON document whose path contains the given text."""
+    create, calls = Location.create_json, itertools.count(1)
+
+    def create_or_stop(file, document):
+        if path_part in file.path and next(calls) == number:
+            raise Stop(file.path)
+        create(file, document)
+
+    with mock.patch.object(Location, "create_json", create_or_stop):
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for the length of a block."""
@@ -118,5 +147,5 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             )
         elif not got.equals(wanted):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
-            first, other = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
+            first, other = next((a, b) for a, b in pairs if a[field.name] != b[field.name])
             raise AssertionError(f"{field.name} differs: {first} != {other}")
