@@ -106,7 +106,7 @@ def connect(run: Run, settings: Settings) -> Database:
     elif url := spark.conf.get(URL_SETTING, None):
         database = Database(spark, url)
     else:
-        return Database.embedded(spark, run.home.path)
+        database = Database.embedded(spark, run.home.path)
     return replace(database, connections=configured.connections)
 
 
@@ -126,7 +126,7 @@ def series_status(database: Database, settings: Settings) -> DataFrame:
         .groupBy("unique_id")
         .agg(F.count("*").alias("n_forecasts"), F.max("forecast_origin_ts").alias("last_origin"))
     )
-    _, origin = database.time_range(settings.history.table)
+    origin = database.latest_time(settings.history.table)
     n_feature_hours = _count_feature_hours(database, origin, settings) if origin else 0
     return (
         load.join(forecasts, "unique_id", "full")
