@@ -26,7 +26,7 @@ _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestReg
 _LOTS = 1000
 
 # Every task ships statistics for all nodes of a tree level, which only this many rows outweigh.
-_FEWEST_TASK_ROWS = 100_000
+_FEWEST_TASK_ROWS = 25_000
 
 
 @dataclass(frozen=True)

@@ -66,10 +66,9 @@ def floor_hour(time: ColumnOrName) -> Column:
     return shift(day_of(time).cast("timestamp_ntz"), F.hour(time))
 
 
-def is_on_grid(time: ColumnOrName, step: timedelta = HOUR) -> Column:
-    """Whether the time is an exact multiple of a step that divides the hour."""
-    minutes = step // timedelta(minutes=1)
-    return (F.minute(time) % minutes == 0) & (F.extract(F.lit("SECOND"), time) == 0)
+def is_on_the_hour(time: ColumnOrName) -> Column:
+    """Whether the time is exactly the start of a clock hour."""
+    return column(time) == floor_hour(time)
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtide.errors import ConfigError
 from gridtide.functions.columns import ColumnOrName, any_null, first_label
-from gridtide.functions.numbers import is_finite, looks_numeric, parse_number
+from gridtide.functions.numbers import is_number
 from gridtide.operators.keys import join_lookup
 from gridtide.sources.snapshots import materialize
 
@@ -29,23 +29,19 @@ def energy_faults(text: Column) -> dict[str, Column]:
     """The ways in which an energy cell can be unusable, mildest first."""
     return {
         "null_energy": text.isNull() | F.trim(text).isin(*_NO_ENERGY_TEXTS),
-        "not_numeric": parse_number(text).isNull(),
+        "not_numeric": ~is_number(text),
     }
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
     """The rows with a meter, a time and a finite number, repeats included."""
-    return (
-        raw.where(~any_null(READING_KEY) & looks_numeric("energy_kwh"))
-        .withColumn("energy_kwh", F.col("energy_kwh").try_cast("double"))
-        .withColumnRenamed("energy_kwh", "kwh")
-        .where(is_finite("kwh"))
-    )
+    valid = raw.where(_is_valid()).withColumnRenamed("energy_kwh", "kwh")
+    return valid.withColumn("kwh", F.col("kwh").try_cast("double"))
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
     """The rows that ``valid_readings`` leaves out, with the ``reason``."""
-    return raw.withColumn("reason", _verdict()).where(F.col("reason") != "valid")
+    return raw.where(~_is_valid()).withColumn("reason", _verdict())
 
 
 def verdicts_per_file(raw: DataFrame) -> DataFrame:
@@ -83,7 +79,7 @@ def without_faulty_meters(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     faulty = materialize(
         raw.where(F.col("meter_id").isNotNull())
         .groupBy("meter_id")
-        .agg(F.count("*").alias("n_sent"), F.count(parse_number("energy_kwh")).alias("n_usable"))
+        .agg(F.count("*").alias("n_sent"), F.count_if(is_number("energy_kwh")).alias("n_usable"))
         .where(F.col("n_usable") < F.col("n_sent")),
         n_sent=F.coalesce(F.sum("n_sent"), F.lit(0)),
     )
@@ -91,10 +87,15 @@ def without_faulty_meters(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return kept, {"meters_dropped": faulty.n_rows, "rows_dropped": faulty.figures["n_sent"]}
 
 
+def _is_valid() -> Column:
+    return ~any_null(READING_KEY) & is_number("energy_kwh")
+
+
 def _verdict() -> Column:
-    faults = {
+    verdicts = {
+        "valid": _is_valid(),
         "no_meter": F.col("meter_id").isNull(),
         "no_time": F.col("tstp").isNull(),
         **energy_faults(F.col("energy_kwh")),
     }
-    return first_label(faults, otherwise="valid")
+    return first_label(verdicts)

@@ -10,8 +10,8 @@ from gridtide.functions.times import day_of
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LG_K = 14
 
-# An estimate is at most 1/5000 of the values away from the true rank.
-_QUANTILE_ACCURACY = 5000
+# An estimate is at most 1/1000 of the values away from the true rank.
+_QUANTILE_ACCURACY = 1000
 
 
 def active_meters(readings: DataFrame, trailing_days: int = 7) -> DataFrame:

@@ -4,13 +4,12 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtide.functions.times import floor_hour
 from gridtide.operators.calendar import weather_means, with_holiday_flag
 from gridtide.operators.meter_csv import RESEND_ORDER, newest_lines, parse_lines, rejected_lines
 from gridtide.operators.readings import READING_KEY, rejected_readings, valid_readings
-from gridtide.operators.rollup import hourly_load
+from gridtide.operators.rollup import hourly_load, total_load
 from gridtide.sources.locations import Location
 from gridtide.sources.runs import stream_folder
 from gridtide.sources.tables import read_table, stream_table
@@ -68,9 +67,8 @@ class TotalLoad(_HourlySums):
         self._temperatures = weather_means(weather.select("obs_time", "temperature"))
 
     def _summarize(self, readings: DataFrame) -> DataFrame:
-        per_hour = hourly_load(readings).groupBy("ds")
-        totals = per_hour.agg(F.sum("kwh").alias("y"), F.count("*").alias("n_meters"))
-        return with_holiday_flag(totals, self._holidays).join(self._temperatures, "ds", "left")
+        flagged = with_holiday_flag(total_load(readings), self._holidays)
+        return flagged.join(self._temperatures, "ds", "left")
 
 
 class ResentReadings(LiveTable):
