@@ -80,15 +80,16 @@ def _answer_with_frames(rows: DataFrame, ages: dict[str, int]) -> DataFrame:
 
 def _answer_in_order(rows: DataFrame, ages: dict[str, int]) -> DataFrame:
     """Event 0 of a row is the row itself; the others are its questions, moved back in time."""
-    events = materialize(
-        rows.select("*", F.posexplode(F.lit([0, *ages.values()])).alias("event", "age"))
+    events = (
+        materialize(rows)
+        .rows.select("*", F.posexplode(F.lit([0, *ages.values()])).alias("event", "age"))
         .withColumn("at", F.col("at") - F.col("age"))
         .drop("age")
     )
     state = _state(F.when(F.col("event") == 0, F.col("y")))
     answer = F.struct(*(F.col(f"state_{field}").alias(field) for field in state))
     return (
-        OrderedSeries.of(events.rows, ["unique_id"], ["at", "event"])
+        OrderedSeries.of(events, ["unique_id"], ["at", "event"])
         .running(**{f"state_{field}": tally for field, tally in state.items()})
         .rows()
         .groupBy(*SERIES_KEY)

@@ -17,24 +17,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.columns import ColumnOrName, column
-from gridtide.operators.keys import join_lookup, keep_last, rank_rows, take_census
+from gridtide.operators.keys import KeyCensus, join_lookup, keep_last, rank_rows, take_census
 from gridtide.tuning import hot_key_rows
 
+_RANK = "_rank"
 _SEGMENT = "_segment"
 _IS_OWN = "_is_own"
-_UNCUT = -1
 
 # Segments are hashed to partitions, and only several per partition even out.
-_SEGMENTS_PER_PARTITION = 4
+_SEGMENTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class Tally:
-    """An aggregate that skips nulls and whose results for adjacent segments can be merged."""
+    """An aggregate that skips nulls and whose results for adjacent segments can be merged.
+
+    Attributes:
+        value: What is aggregated.
+        aggregate: The aggregate of rows in order.
+        merge: Combines the results for earlier and for later rows.
+        pick: If order matters, the same aggregate for unordered rows that have a rank.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    pick: Callable[[Column, Column], Column] | None = None
 
     @classmethod
     def sum(cls, value: ColumnOrName) -> Tally:
@@ -59,23 +67,31 @@ class Tally:
     @classmethod
     def first(cls, value: ColumnOrName) -> Tally:
         """The earliest value that is not null."""
-        return cls(column(value), partial(F.first, ignorenulls=True), F.coalesce)
+        return cls(column(value), partial(F.first, ignorenulls=True), F.coalesce, F.min_by)
 
     @classmethod
     def last(cls, value: ColumnOrName) -> Tally:
         """The latest value that is not null."""
-        return cls(column(value), partial(F.last, ignorenulls=True), lambda a, b: F.coalesce(b, a))
+        latest = partial(F.last, ignorenulls=True)
+        return cls(column(value), latest, lambda a, b: F.coalesce(b, a), F.max_by)
+
+    def of_group(self, rank: Column) -> Column:
+        """The result as a plain ``groupBy`` aggregate, which needs no sort."""
+        if self.pick is None:
+            return self.aggregate(self.value)
+        return self.pick(self.value, F.when(self.value.isNotNull(), rank))
 
 
 @dataclass(frozen=True)
 class OrderedSeries:
     """Rows arranged for per-series window functions. Build it with ``of``, end with ``rows``."""
 
-    _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    n_input_rows: int | None = None
+    _whole: DataFrame
+    _segments: DataFrame | None = None
     _n_segments: int = 0
+    n_input_rows: int | None = None
 
     @classmethod
     def of(
@@ -92,16 +108,19 @@ class OrderedSeries:
 
         Args:
             rows: The rows of all series.
-            keys: The columns that name a series.
+            keys: The columns that name a series, never null.
             order: The columns that order it, never null.
             lookback: How many rows back the expressions on ``window`` reach in total.
             keep_highest: If rows can share their place in the order, the column whose highest
                 value decides which one stays.
             longest: A known bound on the rows of a series; a low one saves the count.
         """
-        series = cls(rows, tuple(keys), tuple(order))
+        series = cls(tuple(keys), tuple(order), rows)
         if longest is None or longest > hot_key_rows(rows.sparkSession):
-            series = series._cut_hot_series(lookback, keep_highest)
+            census = take_census(rows, keys)
+            series = replace(series, n_input_rows=census.n_rows)
+            if census.hot is not None:
+                series = series._cut(census, lookback, keep_highest)
         return series._without_repeats(keep_highest) if keep_highest else series
 
     @property
@@ -111,7 +130,8 @@ class OrderedSeries:
 
     def with_columns(self, **columns: Column) -> OrderedSeries:
         """Add or replace columns, which may use ``window``."""
-        return replace(self, _rows=self._rows.withColumns(columns))
+        segments = None if self._segments is None else self._segments.withColumns(columns)
+        return replace(self, _whole=self._whole.withColumns(columns), _segments=segments)
 
     def running(self, **tallies: Tally) -> OrderedSeries:
         """Add aggregates over the series up to and including each row."""
@@ -127,94 +147,78 @@ class OrderedSeries:
 
     def rows(self) -> DataFrame:
         """Every row once, with the columns added so far."""
-        if not self._n_segments:
-            return self._rows
-        return self._rows.where(_IS_OWN).drop(_SEGMENT, _IS_OWN)
+        if self._segments is None:
+            return self._whole
+        own = self._segments.where(_IS_OWN).drop(_RANK, _IS_OWN)
+        return self._whole.unionByName(own).drop(_SEGMENT)
 
     def apply_in_pandas(self, function: Callable, schema: str) -> DataFrame:
         """Map each series' rows, in order, to as many rows; only ``lookback`` rows are in sight."""
-        order = list(self.order)
+        order, whole = list(self.order), self._whole.drop(_SEGMENT)
+
+        def map_series(rows):
+            return function(rows.sort_values(order, ignore_index=True))
 
-        def apply(segment):
-            segment = segment.sort_values(order, ignore_index=True)
-            if _IS_OWN not in segment:
-                return function(segment)
-            result = function(segment.drop(columns=[_SEGMENT, _IS_OWN]))
-            return result[segment[_IS_OWN].to_numpy()]
+        def map_segment(rows):
+            result = map_series(rows.drop(columns=[_RANK, _SEGMENT, _IS_OWN]))
+            return result.tail(rows[_IS_OWN].sum())
 
-        return self._rows.groupBy(*self._partition).applyInPandas(apply, schema)
+        mapped = whole.groupBy(*self.keys).applyInPandas(map_series, schema)
+        if self._segments is None:
+            return mapped
+        segments = self._segments.groupBy(*self._partition)
+        return mapped.unionByName(segments.applyInPandas(map_segment, schema))
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, _SEGMENT] if self._n_segments else list(self.keys)
-
-    def _cut_hot_series(self, lookback: int, keep_highest: str | None) -> OrderedSeries:
-        census = take_census(self._rows, self.keys)
-        if census.hot is None:
-            return replace(self, n_input_rows=census.n_rows)
+        return list(self.keys) if self._segments is None else [*self.keys, _SEGMENT]
 
+    def _cut(self, census: KeyCensus, lookback: int, keep_highest: str | None) -> OrderedSeries:
         place = [*self.keys, *self.order]
         hot = keep_last(census.hot, place, [keep_highest]) if keep_highest else census.hot
-        ranked, n_hot_rows = rank_rows(hot, place, "_rank")
+        ranked, n_hot_rows = rank_rows(hot, place, _RANK)
         length = max(census.limit // _SEGMENTS_PER_PARTITION, lookback, 1)
-        own, reached = (F.floor((F.col("_rank") + ahead) / length) for ahead in (0, lookback))
-        segments = (
-            ranked.withColumn(_SEGMENT, F.explode(F.sequence(own, reached)))
-            .withColumn(_IS_OWN, F.col(_SEGMENT) == own)
-            .drop("_rank")
-        )
-        uncut = census.ordinary.withColumns({_SEGMENT: F.lit(_UNCUT), _IS_OWN: F.lit(True)})
+        own, reached = (F.floor((F.col(_RANK) + ahead) / length) for ahead in (0, lookback))
+        segments = ranked.withColumn(_SEGMENT, F.explode(F.sequence(own, reached)))
         return replace(
             self,
-            _rows=uncut.unionByName(segments),
-            n_input_rows=census.n_rows,
+            _whole=census.ordinary.withColumn(_SEGMENT, F.lit(0).cast("long")),
+            _segments=segments.withColumn(_IS_OWN, F.col(_SEGMENT) == own),
             _n_segments=n_hot_rows // length + census.n_hot_keys,
         )
 
     def _without_repeats(self, keep_highest: str) -> OrderedSeries:
-        """Drop repeats inside the window's own sort, which saves a shuffle."""
+        """Drop the repeats of uncut series inside the window's own sort, which saves a shuffle."""
         order = dict.fromkeys([*self.order, keep_highest])
         place = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
         following = F.lead(place).over(Window.partitionBy(*self._partition).orderBy(*order))
-        marked = self._rows.withColumn("_is_replaced", place.eqNullSafe(following))
-        return replace(self, _rows=marked.where(~F.col("_is_replaced")).drop("_is_replaced"))
+        marked = self._whole.withColumn("_is_replaced", place.eqNullSafe(following))
+        return replace(self, _whole=marked.where(~F.col("_is_replaced")).drop("_is_replaced"))
 
     def _tally(self, tallies: dict[str, Tally], frame_end: int) -> OrderedSeries:
         frame = self.window.rowsBetween(Window.unboundedPreceding, frame_end)
-        if not self._n_segments:
-            return self.with_columns(
-                **{name: t.aggregate(t.value).over(frame) for name, t in tallies.items()}
-            )
+        results = {name: t.aggregate(t.value).over(frame) for name, t in tallies.items()}
+        segments = None if self._segments is None else self._tally_segments(tallies, frame_end)
+        return replace(self, _whole=self._whole.withColumns(results), _segments=segments)
 
+    def _tally_segments(self, tallies: dict[str, Tally], frame_end: int) -> DataFrame:
+        """Summarise each segment, tally the summaries, and continue from them within segments."""
         is_overall = frame_end == Window.unboundedFollowing
-        carried = self._other_segments(tallies, frame_end if is_overall else -1)
-        joined = join_lookup(self._rows, carried, self._partition, "left", self._n_segments)
-        results = {}
-        for name, tally in tallies.items():
-            within = tally.aggregate(F.when(F.col(_IS_OWN), tally.value)).over(frame)
-            merge = F.coalesce if is_overall else tally.merge
-            results[name] = merge(F.col(f"_carried_{name}"), within)
-        names = dict.fromkeys([*self._rows.columns, *tallies])
-        return replace(self, _rows=joined.withColumns(results).select(*names))
-
-    def _other_segments(self, tallies: dict[str, Tally], frame_end: int) -> DataFrame:
-        """Per segment of a hot series, the tallies of the segments in the given frame."""
-        segment = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        summaries = (
-            self._rows.where((F.col(_SEGMENT) != _UNCUT) & F.col(_IS_OWN))
-            .select(
-                *self._partition,
-                (F.row_number().over(self.window) == 1).alias("_is_first"),
-                *(t.aggregate(t.value).over(segment).alias(name) for name, t in tallies.items()),
-            )
-            .where("_is_first")
-        )
+        carried = {name: f"_carried_{name}" for name in tallies}
         by_segment = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
-        frame = by_segment.rowsBetween(Window.unboundedPreceding, frame_end)
-        return summaries.select(
-            *self._partition,
-            *(
-                tally.aggregate(F.col(name)).over(frame).alias(f"_carried_{name}")
-                for name, tally in tallies.items()
-            ),
+        across = by_segment.rowsBetween(Window.unboundedPreceding, frame_end if is_overall else -1)
+        summaries = (
+            self._segments.where(_IS_OWN)
+            .groupBy(*self._partition)
+            .agg(*(t.of_group(F.col(_RANK)).alias(carried[name]) for name, t in tallies.items()))
+            .withColumns({c: tallies[n].aggregate(F.col(c)).over(across) for n, c in carried.items()})
         )
+
+        within = self.window.rowsBetween(Window.unboundedPreceding, frame_end)
+        results = {name: F.col(carried[name]) for name in tallies}
+        if not is_overall:
+            for name, tally in tallies.items():
+                own = tally.aggregate(F.when(F.col(_IS_OWN), tally.value)).over(within)
+                results[name] = tally.merge(results[name], own)
+        joined = join_lookup(self._segments, summaries, self._partition, "left", self._n_segments)
+        return joined.withColumns(results).drop(*carried.values())
