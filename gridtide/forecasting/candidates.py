@@ -25,6 +25,8 @@ _TYPE_SYNONYMS = {"lightgbm": "gbt", "gbr": "gbt", "rf": "forest"}
 _PARAMETER_SYNONYMS = {"random_state": "seed", "min_child_samples": "min_samples_leaf"}
 _IGNORED_PARAMETERS = ("verbosity", "verbose", "n_jobs")
 
+_TREES_PER_CHECKPOINT = 25
+
 
 def model_type(factory: RegressorFactory) -> RegressorFactory:
     """Decorator that makes a function's name a model type, and its arguments the parameters."""
@@ -74,6 +76,7 @@ def gbt(
         minInstancesPerNode=min_samples_leaf,
         maxBins=max_bins,
         validationTol=tol,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=seed,
     )
     return SparkRegressor(estimator, validation_fraction)

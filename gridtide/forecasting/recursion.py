@@ -71,7 +71,8 @@ def forecast_with_own_weights(starts: DataFrame, spec: FeatureSpec, alias: str)
     """Like ``forecast``, for start rows that bring their own ``intercept`` and ``weights``."""
 
     def assign(batch):
-        yield alias, batch, LinearPredictor(batch["intercept"].to_numpy(), _matrix(batch["weights"]))
+        intercepts, weights = batch["intercept"].to_numpy(), _matrix(batch["weights"])
+        yield alias, batch, LinearPredictor(intercepts, weights)
 
     return _forecast(starts, spec, assign, "intercept", "weights")
 

@@ -103,7 +103,10 @@ class FeatureSpec:
     def named_transforms(self) -> dict[str, LagTransform]:
         """The transforms by the name of their feature."""
         uses = Counter(transform.short_name for transform in self.lag_transforms)
-        return {t.full_name if uses[t.short_name] > 1 else t.short_name: t for t in self.lag_transforms}
+        return {
+            t.full_name if uses[t.short_name] > 1 else t.short_name: t
+            for t in self.lag_transforms
+        }
 
     @property
     def input_columns(self) -> list[str]:

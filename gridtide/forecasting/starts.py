@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridtide.forecasting.features import TARGET, date_columns
 from gridtide.forecasting.spec import FeatureSpec
 from gridtide.functions.columns import ColumnOrName, all_of, column, first_label
-from gridtide.functions.numbers import is_finite
+from gridtide.functions.numbers import finite_or_null, is_finite
 from gridtide.functions.times import shift, steps_between, time_literal
 from gridtide.operators.horizon import expected_features, with_future_steps, within_horizon
 from gridtide.operators.keys import join_lookup
@@ -105,7 +105,7 @@ def _summaries(
     """Fold the rows around each origin into one. Older rows are dropped before they fan out."""
     ds, origin, row, n_known = F.col("ds"), F.col("origin"), F.col("_row"), F.col("n_known")
     n_tail = _tail_length(spec)
-    static = {f"_static_{n}": Tally.last(F.when(is_finite(n), F.col(n))) for n in spec.static_features}
+    static = {f"_static_{name}": Tally.last(finite_or_null(name)) for name in spec.static_features}
     counts = {f"_known{i}": Tally.count(ds <= time) for i, time in enumerate(origins)}
     folds = (
         F.struct(F.lit(i + 1).alias("fold"), time.alias("origin"), F.col(count).alias("n_known"))

@@ -5,29 +5,56 @@ hours into a row does the same with a twelfth of the rows, and each row keeps a
 often a time is repeated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.times import HALF_HOUR, shift
+
 BLOCK_HOURS = 6
 
+_SLOTS = range(2 * BLOCK_HOURS)
+_BLOCK_KEY = ("meter_id", "block", "stray_time")
+
+# The aggregate of all values for one reading time. It must give null for none.
+Resolver = Callable[[Column], Column]
+
 
-def pack_blocks(readings: DataFrame, resolve: Callable[[Column], Column] = F.max) -> DataFrame:
+def pack_blocks(
+    readings: DataFrame, resolve: Resolver = F.max, per: Sequence[str] = ()
+) -> DataFrame:
     """Rows per meter and ``block`` start whose ``values`` have an entry for each half hour.
 
     A time off the half-hour grid gets a row of its own, marked with its ``stray_time``.
 
     Args:
         readings: Valid readings, repeats included.
-        resolve: The aggregate of all values for one time; it must give null for none.
+        resolve: What to keep of the values for one time.
+        per: Further columns to keep rows apart by.
     """
     slot = F.hour("tstp") % BLOCK_HOURS * 2 + (F.minute("tstp") >= 30).cast("int")
-    values = (resolve(F.when(F.col("slot") == n, F.col("kwh"))) for n in range(2 * BLOCK_HOURS))
+    values = (resolve(F.when(F.col("slot") == n, F.col("kwh"))) for n in _SLOTS)
     return (
         readings.withColumn("block", F.window("tstp", f"{BLOCK_HOURS} hours").start)
         .withColumn("slot_start", F.window("tstp", "30 minutes").start)
-        .withColumn("slot", slot)
-        .groupBy("meter_id", "block", F.nullif("tstp", "slot_start").alias("stray_time"))
+        .withColumns({"slot": slot, "stray_time": F.nullif("tstp", "slot_start")})
+        .groupBy(*_BLOCK_KEY, *per)
         .agg(F.array(*values).alias("values"))
     )
+
+
+def merge_blocks(blocks: DataFrame, resolve: Resolver = F.max) -> DataFrame:
+    """Combine rows that were packed separately, entry by entry."""
+    values = (resolve(F.col("values")[n]) for n in _SLOTS)
+    return blocks.groupBy(*_BLOCK_KEY).agg(F.array(*values).alias("values"))
+
+
+def unpack_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per entry that is not null, with ``meter_id``, ``tstp`` and the ``value``."""
+    time = F.coalesce("stray_time", shift("block", F.col("slot"), HALF_HOUR))
+    return (
+        blocks.select(*_BLOCK_KEY, F.posexplode("values").alias("slot", "value"))
+        .where(F.col("value").isNotNull())
+        .select("meter_id", time.alias("tstp"), "value")
+    )

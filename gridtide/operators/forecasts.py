@@ -61,7 +61,8 @@ def newest_of_series(forecasts: DataFrame, unique_id: str) -> DataFrame:
     origin, n_rows = own.agg(F.max("forecast_origin_ts"), F.count("*")).first()
     newest = own.where(F.col("forecast_origin_ts") == time_literal(origin))
     series = OrderedSeries.of(newest, ["unique_id"], ["ds"], longest=n_rows)
-    return series.running(place=Tally.count()).rows().withColumn("place", F.col("place").cast("int"))
+    numbered = series.running(place=Tally.count()).rows()
+    return numbered.withColumn("place", F.col("place").cast("int"))
 
 
 def _delivery_fault() -> Column:

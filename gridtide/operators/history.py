@@ -31,7 +31,8 @@ def as_history(
         time: to_utc(time, rows.schema[time].dataType),
         target: F.col(target).try_cast("double"),
     }
-    return rows.withColumns(typed).withColumnsRenamed(dict(zip(typed, HISTORY_COLUMNS, strict=True)))
+    new_names = dict(zip(typed, HISTORY_COLUMNS, strict=True))
+    return rows.withColumns(typed).withColumnsRenamed(new_names)
 
 
 def is_usable() -> Column:

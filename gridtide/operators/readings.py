@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridtide.errors import ConfigError
 from gridtide.functions.columns import ColumnOrName, any_null, first_label
 from gridtide.functions.numbers import is_number
+from gridtide.operators.blocks import merge_blocks, pack_blocks, unpack_blocks
 from gridtide.operators.keys import join_lookup
 from gridtide.sources.snapshots import materialize
 
@@ -53,14 +54,21 @@ def verdicts_per_file(raw: DataFrame) -> DataFrame:
 
 def resolve_repeats(readings: DataFrame) -> DataFrame:
     """One row per meter and time: the largest value, the first file with it and the copy count."""
-    winner = F.min(F.struct((-F.col("kwh")).alias("negated"), "file_name"))
-    # Time leads the key because ids share long prefixes, which slows the aggregate's sort.
-    grouped = readings.groupBy("tstp", "meter_id")
-    return grouped.agg(winner.alias("winner"), F.count("*").alias("n_copies")).select(
+
+    def within_file(kwh: Column) -> Column:
+        claim = F.struct((-F.max(kwh)).alias("negated"), "file_name")
+        return F.when(F.count(kwh) > 0, F.struct(claim.alias("claim"), F.count(kwh).alias("n")))
+
+    def across_files(entry: Column) -> Column:
+        winner = F.struct(F.min(entry["claim"]).alias("claim"), F.sum(entry["n"]).alias("n"))
+        return F.when(F.sum(entry["n"]) > 0, winner)
+
+    blocks = merge_blocks(pack_blocks(readings, within_file, per=["file_name"]), across_files)
+    return unpack_blocks(blocks).select(
         *READING_KEY,
-        (-F.col("winner.negated")).alias("kwh"),
-        "n_copies",
-        file_stem("winner.file_name"),
+        (-F.col("value.claim.negated")).alias("kwh"),
+        F.col("value.n").alias("n_copies"),
+        file_stem("value.claim.file_name"),
     )
 
 

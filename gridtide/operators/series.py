@@ -40,7 +40,7 @@ class Tally:
     """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[ColumnOrName], Column]
     merge: Callable[[Column, Column], Column]
     pick: Callable[[Column, Column], Column] | None = None
 
@@ -207,11 +207,12 @@ class OrderedSeries:
         carried = {name: f"_carried_{name}" for name in tallies}
         by_segment = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         across = by_segment.rowsBetween(Window.unboundedPreceding, frame_end if is_overall else -1)
+        continued = {carried[n]: t.aggregate(carried[n]).over(across) for n, t in tallies.items()}
         summaries = (
             self._segments.where(_IS_OWN)
             .groupBy(*self._partition)
             .agg(*(t.of_group(F.col(_RANK)).alias(carried[name]) for name, t in tallies.items()))
-            .withColumns({c: tallies[n].aggregate(F.col(c)).over(across) for n, c in carried.items()})
+            .withColumns(continued)
         )
 
         within = self.window.rowsBetween(Window.unboundedPreceding, frame_end)

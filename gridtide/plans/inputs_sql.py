@@ -39,8 +39,9 @@ weather AS (
     LEFT JOIN (SELECT obs_time AS ds, {means} FROM weather_hourly GROUP BY 1) m USING (ds))"""
 
 
-WEATHER_MEASURES = ("temperature", "humidity", "visibility", "wind_bearing", "wind_speed", "pressure")
+WEATHER_MEASURES = "temperature humidity visibility wind_bearing wind_speed pressure".split()
 
+DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
 ON_HALF_HOUR = "tstp = time_bucket(INTERVAL 30 MINUTE, tstp)"
 RMSE_AND_MAE = "sqrt(avg((y - y_pred) ** 2)) AS rmse, avg(abs(y - y_pred)) AS mae"
@@ -120,14 +121,15 @@ cells AS (
     WHERE line_no > 1 AND line <> ''),
 lines AS (
     SELECT *, {number("energy")} AS kwh,
-        CASE WHEN regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {CLOCK}:[0-5][0-9]')
+        CASE WHEN regexp_full_match(time_text, '{DATE} {CLOCK}:[0-5][0-9]')
              THEN TRY_CAST(time_text AS TIMESTAMP) END AS tstp,
         coalesce(fits AND meter_id <> '' AND tstp IS NOT NULL, false) AS has_key
     FROM cells),
 valid_lines AS (SELECT * FROM lines WHERE has_key AND kwh IS NOT NULL),
 resent AS (
     SELECT meter_id, tstp, kwh, received_at FROM valid_lines
-    QUALIFY row_number() OVER (PARTITION BY meter_id, tstp ORDER BY received_at DESC, kwh DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY meter_id, tstp ORDER BY received_at DESC, kwh DESC) = 1)"""
 
 HISTORY = """
 usable AS (
@@ -151,7 +153,7 @@ upload_lines AS (
     SELECT line_id, file_name, unique_id, ts, y AS y_text, trim(ts, ' ') AS t,
         {number("y")} AS load, {number("temperature")} AS degrees,
         CASE WHEN regexp_full_match(
-            t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]{CLOCK}:[0-5][0-9](Z|[+-]{CLOCK})?')
+            t, '{DATE}[ T]{CLOCK}:[0-5][0-9](Z|[+-]{CLOCK})?')
         THEN TRY_CAST(t[1:19] AS TIMESTAMP) - to_minutes(coalesce(
             TRY_CAST(t[20:22] AS INT) * 60 + TRY_CAST(t[20] || t[24:25] AS INT), 0)) END AS ds
     FROM load_uploads),

@@ -49,8 +49,8 @@ class SeriesAccuracy(LiveTable):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._forecasts = ArrivalLog(folder / "forecasts", FORECAST_KEY, "ds", prefer="id")
-        self._actuals = ArrivalLog(folder / "actuals", SERIES_KEY, "ds", prefer="id")
+        self._forecasts = ArrivalLog(folder / "forecasts", "ds", FORECAST_KEY)
+        self._actuals = ArrivalLog(folder / "actuals", "ds", SERIES_KEY)
         self._daily = self.table("daily_errors", self._DAY_KEY)
         schema = "unique_id string, n_points bigint, rmse double, mae double"
         self._accuracy = self.table("accuracy", ["unique_id"], schema=schema)

@@ -64,20 +64,27 @@ class LiveTable(ABC):
 
 
 class ArrivalLog:
-    """The winning row per key of all that has arrived, laid out for reading a few days of it."""
+    """All rows that have arrived, laid out for reading a few days of them.
 
-    def __init__(self, folder: Location, keys: Sequence[str], time: str, prefer: str):
-        self._keys, self._time, self._prefer = keys, time, prefer
-        self._table = StoredTable(folder, ["day", *keys], prefer=[prefer], cluster_by="day")
+    Args:
+        folder: Where the log lives.
+        time: The column that gives a row its ``day``.
+        keys: If given, only the row with the highest ``id`` is kept for each key.
+    """
+
+    def __init__(self, folder: Location, time: str, keys: Sequence[str] = ()):
+        self._time, self._keys = time, keys
+        identity = {"keys": ["day", *keys], "prefer": ["id"]} if keys else {}
+        self._table = StoredTable(folder, cluster_by="day", **identity)
 
     def stage(self, rows: DataFrame) -> Snapshot:
-        """Write a batch's own winners, with their ``day``, without adding them yet."""
-        winners = keep_last(rows, self._keys, [self._prefer])
+        """Write a batch's rows, with their ``day``, without adding them yet."""
+        winners = keep_last(rows, self._keys, ["id"]) if self._keys else rows
         dated = winners.withColumn("day", day_of(self._time))
         return self._table.stage(dated, days=F.collect_set("day"))
 
     def add(self, arrived: Snapshot) -> None:
-        """Add a staged batch. Adding it twice changes nothing."""
+        """Add a staged batch. With keys, adding it twice changes nothing."""
         self._table.upsert(arrived)
 
     def on_days_of(self, own: Snapshot, *others: Snapshot) -> DataFrame:

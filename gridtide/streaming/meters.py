@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.functions.times import floor_hour
+from gridtide.operators.blocks import merge_blocks, pack_blocks
 from gridtide.operators.calendar import weather_means, with_holiday_flag
 from gridtide.operators.meter_csv import RESEND_ORDER, newest_lines, parse_lines, rejected_lines
 from gridtide.operators.readings import READING_KEY, rejected_readings, valid_readings
-from gridtide.operators.rollup import hourly_load, total_load
+from gridtide.operators.rollup import hourly_load_of_blocks, total_load_of_blocks
 from gridtide.sources.locations import Location
 from gridtide.sources.runs import stream_folder
 from gridtide.sources.tables import read_table, stream_table
@@ -18,28 +18,27 @@ from gridtide.threads import side_by_side
 
 
 class _HourlySums(LiveTable):
-    """Sums of readings by hour. A touched hour is summed afresh, so repeats cannot inflate it."""
+    """Sums of readings by hour. A touched block is summed afresh, so repeats cannot inflate it."""
 
-    def __init__(self, folder: Location, keys: Sequence[str], schema: str):
+    def __init__(self, folder: Location, per: Sequence[str], schema: str):
         super().__init__(folder)
-        self._readings = ArrivalLog(folder / "readings", READING_KEY, "tstp", prefer="kwh")
-        self._sums = self.table("hourly", keys, schema=schema)
+        self._block_key = [*per, "block"]
+        self._readings = ArrivalLog(folder / "readings", "block")
+        self._sums = self.table("hourly", [*per, "ds"], schema=schema)
 
     @abstractmethod
-    def _summarize(self, readings: DataFrame) -> DataFrame:
-        """The table's rows, given all readings that belong to them."""
+    def _summarize(self, blocks: DataFrame) -> DataFrame:
+        """The table's rows, given all packed readings that belong to them."""
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         arrived, _ = side_by_side(
             self.spark,
-            lambda: self._readings.stage(valid_readings(batch).drop("file_name")),
+            lambda: self._readings.stage(pack_blocks(valid_readings(batch))),
             lambda: self.quarantine(rejected_readings(batch), tag),
         )
-        readings = arrived.rows.withColumn("ds", floor_hour("tstp"))
-        earlier = self._readings.on_days_of(arrived).withColumn("ds", floor_hour("tstp"))
-        touched = readings.select(self._sums.keys).distinct()
-        readings = readings.unionByName(earlier.join(touched, self._sums.keys, "left_semi"))
-        self._sums.upsert(self._summarize(readings))
+        touched = arrived.rows.select(self._block_key).distinct()
+        earlier = self._readings.on_days_of(arrived).join(touched, self._block_key, "left_semi")
+        self._sums.upsert(self._summarize(merge_blocks(arrived.rows.unionByName(earlier))))
         self._readings.add(arrived)
 
     def read(self) -> DataFrame:
@@ -51,10 +50,10 @@ class HourlyMeterLoad(_HourlySums):
 
     def __init__(self, folder: Location):
         schema = "meter_id string, ds timestamp_ntz, kwh double, n_readings bigint"
-        super().__init__(folder, ["meter_id", "ds"], schema)
+        super().__init__(folder, ["meter_id"], schema)
 
-    def _summarize(self, readings: DataFrame) -> DataFrame:
-        return hourly_load(readings)
+    def _summarize(self, blocks: DataFrame) -> DataFrame:
+        return hourly_load_of_blocks(blocks)
 
 
 class TotalLoad(_HourlySums):
@@ -62,12 +61,12 @@ class TotalLoad(_HourlySums):
 
     def __init__(self, folder: Location, holidays: DataFrame, weather: DataFrame):
         schema = "ds timestamp_ntz, y double, n_meters bigint, is_holiday int, temperature double"
-        super().__init__(folder, ["ds"], schema)
+        super().__init__(folder, [], schema)
         self._holidays = holidays
         self._temperatures = weather_means(weather.select("obs_time", "temperature"))
 
-    def _summarize(self, readings: DataFrame) -> DataFrame:
-        flagged = with_holiday_flag(total_load(readings), self._holidays)
+    def _summarize(self, blocks: DataFrame) -> DataFrame:
+        flagged = with_holiday_flag(total_load_of_blocks(blocks), self._holidays)
         return flagged.join(self._temperatures, "ds", "left")
 
 

@@ -87,7 +87,7 @@ class NextStepForecast(LiveTable):
             raise ConfigError("Streaming needs exactly one difference and no static features")
         self._forecaster, self._exog = forecaster, exog
         self._season, self._n_recent = spec.differences[0], spec.lookback
-        self._seen = ArrivalLog(folder / "seen", SERIES_KEY, "ds", prefer="id")
+        self._seen = ArrivalLog(folder / "seen", "ds", SERIES_KEY)
         edges = "array<struct<ds: timestamp_ntz, id: bigint, y: double>>"
         self._states = self.table(
             "states", ["unique_id"], schema=f"unique_id string, n_rows bigint, edges {edges}"
