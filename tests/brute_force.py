@@ -89,8 +89,8 @@ def current(history):
 def features(earlier, row, outside=USUAL):
     """The default features of a row, given the loads of all rows before it."""
     z = np.subtract(earlier[24:], earlier[:-24])
-    known = (getattr(row, name) for name in outside)
-    return [z[-1], z[-24], z[-168], z.mean(), z[-71:-23].mean(), row.ds.hour, row.ds.weekday(), *known]
+    known = [row.ds.hour, row.ds.weekday(), *(getattr(row, name) for name in outside)]
+    return [z[-1], z[-24], z[-168], z.mean(), z[-71:-23].mean(), *known]
 
 
 def training_matrix(all_series, outside=USUAL, required=USUAL):

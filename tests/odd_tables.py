@@ -89,14 +89,17 @@ def _variants(rows, column, values, random):
 
 
 def _add_hot_keys(tables, random):
-    for name, key, time in (("meter_readings", "meter_id", "tstp"), ("load_history", "unique_id", "ds")):
+    for name, key, time in (
+        ("meter_readings", "meter_id", "tstp"),
+        ("load_history", "unique_id", "ds"),
+    ):
         rows = tables[name]
         for row in random.choices([row for row in rows if row[time]], k=len(rows) // 2):
             earlier = timedelta(milliseconds=random.choice([0, 0, 1, random.randrange(3_600_000)]))
             rows.append(row | {key: "hot", time: row[time] - earlier})
-    for name, key in (("load_uploads", "unique_id"), ("forecast_batches", "unique_id")):
+    for name in ("load_uploads", "forecast_batches"):
         rows = tables[name]
-        rows += [row | {key: "hot"} for row in random.choices(rows, k=len(rows) // 2)]
+        rows += [row | {"unique_id": "hot"} for row in random.choices(rows, k=len(rows) // 2)]
     runs = tables["run_records"]
     runs += [run | {"model_name": "hot", "run_id": -n} for n, run in enumerate(runs[::2], start=1)]
 
@@ -116,7 +119,8 @@ def _add_odd_values(tables, random):
     for row, value in zip(tables["forecast_log"], [NAN, INF, -INF], strict=False):
         row["y_pred"] = value
     runs = tables["run_records"]
-    runs += [runs[0] | {"run_id": 10**9 + n, "metrics_json": d} for n, d in enumerate(ODD_DOCUMENTS)]
+    for run_id, document in enumerate(ODD_DOCUMENTS, start=10**9):
+        runs.append(runs[0] | {"run_id": run_id, "metrics_json": document})
 
     lines = [
         *(f"{number},M1,2021-03-01 00:00:00" for number in ODD_NUMBERS),
@@ -126,4 +130,5 @@ def _add_odd_values(tables, random):
     header = " energy_kwh , meter_id,tstp"
     contents = ["", "\n", header, "\r\n".join([header, *lines]), "\n".join(["", header, *lines])]
     files = tables["meter_files"]
-    files += [files[0] | {"file_name": f"odd.{n}.csv", "content": c} for n, c in enumerate(contents)]
+    for number, content in enumerate(contents):
+        files.append(files[0] | {"file_name": f"odd.{number}.csv", "content": content})

@@ -65,7 +65,7 @@ def test_wrong_features_are_refused(config, complaint):
         ({"history": {"hours": -1}}, "hours must be a whole number"),
         ({"history": {"strict": "no"}}, "true or false"),
         ({"models": {}}, "at least one"),
-        ({"models": {"m": {"type": "oracle", "params_list": [{}]}}}, "Unknown model type"),
+        ({"models": {"m": {"type": "knn", "params_list": [{}]}}}, "Unknown model type"),
         ({"models": {"m": {"type": "linear", "params_list": []}}}, "non-empty params_list"),
         ({"models": {"m": {"type": "linear", "params_list": [1]}}}, "must be a mapping"),
         ({"models": {"m": {"type": "linear", "params_list": [{"depth": 1}]}}}, "Wrong parameters"),

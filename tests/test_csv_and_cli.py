@@ -20,7 +20,8 @@ def write_lines(path, *lines):
 
 def test_exports_keep_bad_rows_and_are_taken_in_name_order(spark, tmp_path):
     write_lines(tmp_path / "e_2.csv", "id,time,kWh", "c,2024-03-04 00:00:00,3")
-    write_lines(tmp_path / "e_10.csv", "id,time,kWh", "a,2024-03-04 00:30:00.0000000, 1 ", "b,x,Null")
+    padded = "a,2024-03-04 00:30:00.0000000, 1 "
+    write_lines(tmp_path / "e_10.csv", "id,time,kWh", padded, "b,x,Null")
     assert rows_of(read_meter_exports(spark, tmp_path, n_files=1)) == [
         ("a", at(0, 30), " 1 ", "e_10.csv"),
         ("b", None, "Null", "e_10.csv"),

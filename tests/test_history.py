@@ -94,7 +94,8 @@ def test_a_draw_takes_whole_series_and_ignores_order_and_length(spark):
     assert drawn == [row for row in rows if row[0] in names]
 
     other_rows = [(None, at(), 1.0), *(row for row in reversed(rows) if row[1] == at())]
-    assert {row.unique_id for row in draw_series(history(spark, other_rows), 4, 0).collect()} == names
+    drawn_again = draw_series(history(spark, other_rows), 4, seed=0).collect()
+    assert {row.unique_id for row in drawn_again} == names
 
 
 def test_every_series_has_its_chance_across_seeds(spark):

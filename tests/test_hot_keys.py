@@ -51,7 +51,8 @@ def test_lags_and_tallies_continue_across_segments(spark, any_plan):
             running = (sum(through), through[-1]) if through else (None, None)
             overall = next(iter(seen[-1]), None), len(values)
             lagged = values[i - 9] if i >= 9 else None
-            expected.append((key, i, 1, value, lagged, *running, max(before, default=None), *overall))
+            highest = max(before, default=None)
+            expected.append((key, i, 1, value, lagged, *running, highest, *overall))
     assert rows_of(result) == expected
 
 
@@ -69,7 +70,8 @@ def test_no_task_gets_a_whole_hot_series(spark):
 
 
 def test_a_pandas_function_sees_its_lookback(spark, any_plan):
-    rows = [(name, at(hour), float(hour)) for name, n in (("hot", 60), ("cold", 2)) for hour in range(n)]
+    lengths = {"hot": 60, "cold": 2}
+    rows = [(name, at(hour), float(hour)) for name, n in lengths.items() for hour in range(n)]
     schema = "unique_id string, ds timestamp_ntz, y double"
 
     def sum_of_three(series):

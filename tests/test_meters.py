@@ -28,7 +28,8 @@ def slot(number):
 
 
 def days_of(spark, readings):
-    return meter_days(small_table(spark, readings, "meter_id string, tstp timestamp_ntz, kwh double"))
+    schema = "meter_id string, tstp timestamp_ntz, kwh double"
+    return meter_days(small_table(spark, readings, schema))
 
 
 def exports(meter, kwh, slots):
@@ -89,8 +90,10 @@ def test_spans_skip_dates_without_readings_and_ties_go_to_the_earliest(spark):
 def test_groups_follow_the_byte_order_of_ids(spark):
     ids = ["b", "B", "a ", "a", "\U0001f50c", "\uff5e", "10", "9", ""]
     groups, n_meters = assign_groups(small_table(spark, zip(ids * 2), "meter_id string"), 4)
-    in_order = sorted(ids, key=str.encode)
-    expected = [(m, f"group_{i // 4 + 1}", i % 4 + 1, 4 if i < 8 else 1) for i, m in enumerate(in_order)]
+    expected = [
+        (meter, f"group_{i // 4 + 1}", i % 4 + 1, 4 if i < 8 else 1)
+        for i, meter in enumerate(sorted(ids, key=str.encode))
+    ]
     assert (n_meters, rows_of(groups)) == (9, sorted(expected))
 
 
@@ -143,7 +146,9 @@ def test_one_unusable_value_drops_a_meter(spark, inputs, tmp_path):
 
 def test_the_number_of_files_is_a_setting(spark, inputs, tmp_path):
     tables = write_tables(spark, tmp_path, **inputs)
-    assert first_files_load(spark, tables, "all").count() == first_files_load(spark, tables, 1).count() + 1
+    for n_files, stems in ((1, {"export_1"}), ("all", {"export_1", "export_2"})):
+        loaded = first_files_load(spark, tables, n_files).collect()
+        assert {row.file_stem for row in loaded} == stems
     with pytest.raises(ConfigError, match="n_files"):
         first_files_load(spark, tables, 0)
 

@@ -24,7 +24,8 @@ def test_active_meters_per_day_and_trailing_week(spark, tmp_path):
     seen = {day: [f"m{n}" for n in range(1500 * day, 1500 * day + 4000)] for day in (0, 1, 6, 7)}
     seen[20] = ["", "m", "m", "M"]
     rows = [(meter, at(24 * day), "1", "f") for day, meters in seen.items() for meter in meters]
-    result = approx_active_meters(spark, write_tables(spark, tmp_path, meter_readings=rows + INVALID))
+    tables = write_tables(spark, tmp_path, meter_readings=rows + INVALID)
+    result = approx_active_meters(spark, tables)
 
     by_day = {(row.reading_date - at().date()) // timedelta(1): row for row in result.collect()}
     assert by_day.keys() == seen.keys()
@@ -46,7 +47,8 @@ def test_reading_quantiles_per_hour_of_the_day(spark, tmp_path):
 
 
 def test_error_quantiles_per_step(spark, tmp_path):
-    log, errors = [(0, "a", at(), at(-1), 3, NAN), (1, "b", at(), at(-1), 4, 1.0)], defaultdict(list)
+    log = [(0, "a", at(), at(-1), 3, NAN), (1, "b", at(), at(-1), 4, 1.0)]
+    errors = defaultdict(list)
     for n, y_pred in enumerate(np.random.default_rng(0).normal(size=20_000).tolist(), start=2):
         log.append((n, "a", at(), at(-n), n % 2 + 1, y_pred))
         errors[n % 2 + 1].append(5.0 - y_pred)

@@ -17,7 +17,7 @@ from gridtide.plans.stored_forecasts import origin_metrics_records
 from gridtide.sources.locations import Journal, Location, scratch_folder
 from gridtide.sources.snapshots import FILE_FORMATS, write_snapshot
 from gridtide.sources.stored import StoredTable
-from gridtide.sources.tables import small_table
+from gridtide.sources.tables import SCHEMAS, small_table
 from tests.support import NAN, at, last_report, rows_of, stored, write_tables
 
 
@@ -128,9 +128,8 @@ def test_merging_uploads_again_changes_no_value(spark, tmp_path):
         (2, "f", "a", "2024-03-04 02:00:00", "8", "3"),
         (3, "f", "a", "never", "9", "3"),
     ]
-    schema = "line_id long, file_name string, unique_id string, timestamp string, y string, temperature string"
     history = [load(1, "a", 0, 1.0), load(2, "a", 1, 2.0)]
-    uploads = small_table(spark, lines, schema)
+    uploads = small_table(spark, lines, SCHEMAS["load_uploads"].replace(" ts ", " timestamp "))
     tables = write_tables(spark, tmp_path, load_history=history, load_uploads=uploads)
     kept = [("a", at(), 7.0, 5.0, "updated"), ("a", at(1), 2.0, 5.0, "kept")]
     for outcome in ("inserted", "updated"):

@@ -40,6 +40,10 @@ def odd_tables(data_dir, tmp_path_factory):
     return write_odd_tables(data_dir / "sf0.001", tmp_path_factory.mktemp("odd"))
 
 
+def stream_stops():
+    return pytest.raises(StreamingQueryException, match="Stop")
+
+
 def deliver(tables_dir, name, rows):
     """Add a file to a table's folder."""
     folder = Path(tables_dir) / f"{name}.parquet"
@@ -60,7 +64,7 @@ def test_shuffled_arrivals_and_a_stop(spark, odd_tables, tmp_path, stream, arriv
         for name in arriving:
             deliver(tables_dir, name, tables[name].take(np.arange(third, len(tables[name]), 3)))
         if third == 1:
-            with stop_at_commit(1, last_table), pytest.raises(StreamingQueryException, match="Stop"):
+            with stop_at_commit(1, last_table), stream_stops():
                 stream(spark, tables_dir, output)
         else:
             assert_same_rows(stream(spark, tables_dir, output), run_sql(sql_of(stream), tables_dir))
@@ -69,7 +73,7 @@ def test_shuffled_arrivals_and_a_stop(spark, odd_tables, tmp_path, stream, arriv
 def test_a_repeated_batch_is_quarantined_once(spark, tmp_path):
     rows = [("m", at(), "1", "f"), ("m", at(1), "Null", "f")]
     deliver(tmp_path, "meter_readings", table(spark, "meter_readings", rows).toArrow())
-    with stop_at_commit(1, "/hourly/"), pytest.raises(StreamingQueryException, match="Stop"):
+    with stop_at_commit(1, "/hourly/"), stream_stops():
         meters.stream_hourly_meter_load(spark, str(tmp_path), tmp_path)
 
     load = meters.stream_hourly_meter_load(spark, str(tmp_path), tmp_path)
