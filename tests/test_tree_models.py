@@ -12,14 +12,17 @@ from pyspark.ml.regression import (
 )
 
 from gridtide.errors import ConfigError
+from gridtide.forecasting.candidates import gbt
 from gridtide.forecasting.forecaster import Forecaster
 from gridtide.forecasting.mllib import export_model
+from gridtide.forecasting.spec import DEFAULT_FEATURES
+from gridtide.forecasting.validation import Holdout
 from gridtide.plans.custom_hooks import custom_series_hooks
 from gridtide.plans.models import boosted_holdout_forecast, forest_holdout_forecast
 from gridtide.sources.locations import Location
 from gridtide.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import assert_close, at, rows_of, run_folders, write_tables
+from tests.support import assert_close, at, rows_of, run_folders, table, write_tables
 
 HISTORY = brute.odd_history()
 SERIES = brute.current(HISTORY).values()
@@ -75,6 +78,12 @@ def test_trees_forecast_as_saved_and_beat_repeating_yesterday(spark, tables, tmp
     assert brute.rmse(expected.values()) < 0.8 * brute.rmse(naive.values())
 
 
+def test_boosting_stops_early_when_the_validation_rows_gain_nothing(spark):
+    holdout = Holdout(table(spark, "load_history", HISTORY), DEFAULT_FEATURES, test_hours=24)
+    regressor = gbt(n_estimators=200, num_leaves=4, validation_fraction=0.2, tol=0.5)
+    assert len(regressor.fit(holdout.training).roots) < 5
+
+
 def test_trees_never_see_the_held_out_load(spark, tables, tmp_path):
     changed = [
         row._replace(y=1000.0) if row.ds is not None and row.ds > ORIGIN else row for row in HISTORY
