@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.columns import any_null, first_label
 from gridtide.functions.numbers import is_finite
-from gridtide.functions.times import time_literal
+from gridtide.functions.times import shift, time_literal
 from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, current_rows
 from gridtide.operators.keys import keep_last
 from gridtide.operators.series import OrderedSeries, Tally
@@ -31,13 +31,20 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def with_actuals(forecasts: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the measured ``y`` of each forecast's hour.
+    """Add the measured ``y`` of each forecast's hour."""
+    return forecasts.join(_load_around(forecasts, history), list(SERIES_KEY), how)
 
-    Forecasts cover a sliver of history, so the rest is dropped in the scan, before any shuffle.
+
+def with_baseline(forecasts: DataFrame, history: DataFrame, season_hours: int) -> DataFrame:
+    """The measured finite forecasts with ``y`` and, as ``y_naive``, the load a season earlier.
+
+    A forecast is left out unless that earlier load was already known at its origin.
     """
-    first, last = forecasts.agg(F.min("ds"), F.max("ds")).first()
-    covered = history.where(F.col("ds").between(time_literal(first), time_literal(last)))
-    return forecasts.join(current_rows(covered).select(*HISTORY_COLUMNS), list(SERIES_KEY), how)
+    load = _load_around(forecasts, history, season_hours)
+    naive = load.withColumn("ds", shift("ds", season_hours)).withColumnRenamed("y", "y_naive")
+    was_known = shift("ds", -season_hours) <= F.col("forecast_origin_ts")
+    comparable = forecasts.where(was_known & is_finite("y_pred"))
+    return comparable.join(load, list(SERIES_KEY)).join(naive, list(SERIES_KEY))
 
 
 def forecast_errors(forecasts: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,6 +72,13 @@ def newest_of_series(forecasts: DataFrame, unique_id: str) -> DataFrame:
     return numbered.withColumn("place", F.col("place").cast("int"))
 
 
+def _load_around(forecasts: DataFrame, history: DataFrame, hours_before: int = 0) -> DataFrame:
+    """Forecasts cover a sliver of history, so the rest is dropped in the scan."""
+    first, last = (time_literal(end) for end in forecasts.agg(F.min("ds"), F.max("ds")).first())
+    covered = history.where(F.col("ds").between(shift(first, -hours_before), last))
+    return current_rows(covered).select(*HISTORY_COLUMNS)
+
+
 def _delivery_fault() -> Column:
     faults = {
         "null_value": any_null([*FORECAST_COLUMNS, "delivery_id"]),

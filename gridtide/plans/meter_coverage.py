@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.config import DEFAULT_SETTINGS, Settings
-from gridtide.operators.impute import complete_grid
+from gridtide.operators.impute import complete_grid, fill_errors
 from gridtide.operators.meter_days import (
     daily_time_counts,
     grid_reconciliation,
@@ -68,6 +68,15 @@ def impute_meter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_grid(meter_days(read_readings(spark, tables_dir)))
 
 
+def imputation_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of filling from the week before and of interpolating, by length of the hole.
+
+    Every observed slot is in turn treated as missing, which shows from which length of outage on
+    last week's reading is the better guess.
+    """
+    return fill_errors(meter_days(read_readings(spark, tables_dir)), reaches=(1, 2, 6, 12, 24))
+
+
 def imputed_vs_raw_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter, what completing the grid keeps, changes, adds and leaves out."""
     return grid_reconciliation(read_readings(spark, tables_dir))

@@ -45,3 +45,18 @@ SELECT meter_id,
        count(DISTINCT tstp) FILTER (v.tstp IS NULL) AS n_only_grid,
        count(DISTINCT tstp) FILTER (g.tstp IS NULL) AS n_only_raw
 FROM grid g FULL JOIN valid v USING (meter_id, tstp) GROUP BY 1"""
+
+IMPUTATION_ACCURACY = f"""
+WITH {READINGS},
+slots AS (SELECT * FROM readings WHERE {ON_HALF_HOUR}),
+reaches AS (SELECT unnest([1, 2, 6, 12, 24]) AS reach),
+guesses AS (
+    SELECT reach, s.kwh, w.kwh AS week_back, (b.kwh + a.kwh) / 2 AS interpolated
+    FROM (SELECT *, unnest((SELECT list(reach) FROM reaches)) AS reach FROM slots) s
+    JOIN slots w ON w.meter_id = s.meter_id AND w.tstp = s.tstp - INTERVAL 7 DAY
+    JOIN slots b ON b.meter_id = s.meter_id AND b.tstp = s.tstp - to_minutes(30 * reach)
+    JOIN slots a ON a.meter_id = s.meter_id AND a.tstp = s.tstp + to_minutes(30 * reach))
+SELECT 2 * reach - 1 AS hole_slots, count(kwh) AS n_points,
+       sqrt(avg((kwh - week_back) ** 2)) AS rmse_week_back,
+       sqrt(avg((kwh - interpolated) ** 2)) AS rmse_interpolated
+FROM reaches LEFT JOIN guesses USING (reach) GROUP BY reach"""

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.metrics import ABSOLUTE_METRICS, bias, error_aggregates, mae, rmse
-from gridtide.operators.forecasts import forecast_errors, freshest, newest_of_series, with_actuals
+from gridtide.operators.forecasts import (
+    FORECAST_COLUMNS,
+    forecast_errors,
+    freshest,
+    newest_of_series,
+    with_actuals,
+    with_baseline,
+)
+from gridtide.operators.keys import join_lookup
 from gridtide.operators.sketches import approximate_quantiles
 from gridtide.sources.runs import Run
 from gridtide.sources.tables import read_table
@@ -27,6 +35,19 @@ def accuracy_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.groupBy("horizon_index").agg(F.count("*").alias("n_forecasts"), *errors)
 
 
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series, the share of the error of "same hour yesterday" that stored forecasts avoid.
+
+    A negative ``skill`` marks a series that the shared model serves worse than no model would.
+    """
+    compared = with_baseline(*_forecasts_and_history(spark, tables_dir), season_hours=24)
+    scores = compared.groupBy("unique_id").agg(
+        *error_aggregates(metrics={"rmse": rmse}),
+        rmse(F.col("y"), F.col("y_naive")).alias("rmse_naive"),
+    )
+    return scores.withColumn("skill", 1 - F.try_divide("rmse", "rmse_naive"))
+
+
 def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each series and hour, the forecast that was made last."""
     return freshest(read_table(spark, tables_dir, "forecast_log"))
@@ -61,6 +82,20 @@ def approx_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate_quantiles(pairs, "horizon_index", "error", quantiles, count_as="n_points")
 
 
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The freshest forecasts with the range that held 90% of past loads so many steps ahead.
+
+    The bounds are null for a step whose forecasts have never been measured.
+    """
+    forecasts = freshest(read_table(spark, tables_dir, "forecast_log"))
+    errors = approx_error_quantiles(spark, tables_dir)
+    return join_lookup(forecasts, errors, ["horizon_index"], "left").select(
+        *FORECAST_COLUMNS,
+        (F.col("y_pred") + F.col("p05")).alias("y_low"),
+        (F.col("y_pred") + F.col("p95")).alias("y_high"),
+    )
+
+
 def _forecasts_and_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     forecasts = read_table(spark, tables_dir, "forecast_log")
     return forecasts, read_table(spark, tables_dir, "load_history")

@@ -27,3 +27,10 @@ WITH {FORECAST_PAIRS}
 SELECT forecast_origin_ts, count(DISTINCT unique_id) AS n_series, count(*) AS n_points,
        sqrt(avg(error * error)) AS rmse_test, avg(abs(error)) AS mae_test
 FROM pairs GROUP BY 1"""
+
+FORECAST_SKILL = f"""
+WITH {FORECAST_PAIRS}
+SELECT p.unique_id, count(*) AS n_points, sqrt(avg(error ** 2)) AS rmse,
+       sqrt(avg((p.y - h.y) ** 2)) AS rmse_naive, 1 - rmse / nullif(rmse_naive, 0) AS skill
+FROM pairs p JOIN history h ON h.unique_id = p.unique_id AND h.ds = p.ds - INTERVAL 24 HOUR
+WHERE h.ds <= forecast_origin_ts GROUP BY 1"""

@@ -7,7 +7,7 @@ import numpy as np
 
 from gridtide.plans.meter_coverage import approx_active_meters
 from gridtide.plans.meter_load import approx_reading_quantiles
-from gridtide.plans.stored_forecasts import approx_error_quantiles
+from gridtide.plans.stored_forecasts import approx_error_quantiles, forecast_intervals
 from tests.support import NAN, at, write_tables
 
 INVALID = [(None, at(), "1", "f"), ("m", None, "1", "f"), ("m", at(24 * 30 + 5), "Null", "f")]
@@ -59,3 +59,17 @@ def test_error_quantiles_per_step(spark, tmp_path):
     assert sorted(row[:2] for row in result) == [(1, 10_000), (2, 10_000)]
     for row in result:
         assert_quantiles(row[2:], (0.05, 0.5, 0.95), errors[row.horizon_index], 0.01)
+
+
+def test_intervals_hold_nine_in_ten_loads_that_they_have_not_seen(spark, tmp_path):
+    loads = (10 + np.random.default_rng(0).exponential(size=(2, 4000))).tolist()
+    history = [(n, f"s{n}", at(1), y, 0, 0.0, 0.0, 1) for n, y in enumerate(loads[0])]
+    log = [(n, f"s{n}", at(1), at(0), 1, 10.0) for n in range(4000)]
+    log += [(-1, "new", at(2), at(0), 2, 0.0), (-2, "new", at(2), at(1), 1, 10.0)]
+    log += [(-3, "new", at(3), at(1), 2, 10.0)]
+    tables = write_tables(spark, tmp_path, forecast_log=log, load_history=history)
+
+    result = forecast_intervals(spark, tables).where("unique_id = 'new'").orderBy("ds")
+    next_hour, never_measured = result.collect()
+    assert 0.88 < np.mean([next_hour.y_low <= y <= next_hour.y_high for y in loads[1]]) < 0.92
+    assert (never_measured.y_low, never_measured.y_high) == (None, None)
