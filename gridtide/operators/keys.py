@@ -1,5 +1,6 @@
 """Deduplication, lookups and global ranks that stay balanced when one key holds many rows."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -78,7 +79,9 @@ def join_lookup(
         lookup, n_rows = measured.rows, measured.n_rows
     if n_rows <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)).cast("int"))
+    # A recomputed sum can differ in its last bit, and a retried task must salt each row alike.
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float", kind)]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*exact), F.lit(_SALTS)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -10,6 +10,9 @@ _BROADCAST_ROWS = 500_000
 # One task is through this many rows sooner than they could be spread over several.
 _NEVER_HOT_ROWS = 100_000
 
+# Up to this size, a key that is at most one core's share of the work holds up nothing.
+_SORTS_IN_MEMORY_ROWS = 4_000_000
+
 _SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 _SMALLEST_SPLIT_BYTES = 128 * 1024
 
@@ -25,11 +28,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
-    """The most rows of one key that go to one task: as many as an even partition holds."""
+    """The most rows of one key that go to one task: at least what an even partition holds."""
     configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    return max(total_rows // shuffle_partitions(spark), _NEVER_HOT_ROWS)
+    per_core = min(total_rows // spark.sparkContext.defaultParallelism, _SORTS_IN_MEMORY_ROWS)
+    return max(total_rows // shuffle_partitions(spark), per_core, _NEVER_HOT_ROWS)
 
 
 def allow_small_splits(spark: SparkSession) -> None:
