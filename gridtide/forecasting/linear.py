@@ -17,6 +17,9 @@ from gridtide.forecasting.training_set import TrainingSet
 # Directions weaker than this share of the strongest are rounding noise of collinear features.
 _RANK_TOLERANCE = 1e-12
 
+# A feature whose scatter is below this share of its sum of squares is constant but for rounding.
+_CONSTANT_TOLERANCE = 1e-10
+
 _LASSO_TOLERANCE = 1e-12
 _LASSO_SWEEPS = 100_000
 
@@ -72,9 +75,7 @@ class LinearRegressor:
 
         means = moments.sums / moments.n if self.fit_intercept else np.zeros_like(moments.sums)
         scatter = moments.products - moments.n * np.outer(means, means)
-        is_used = np.diag(scatter)[:-1] > 0
-        if self.fit_intercept:
-            is_used &= (moments.lowest < moments.highest)[:-1]
+        is_used = (np.diag(scatter) > _CONSTANT_TOLERANCE * np.diag(moments.products))[:-1]
         if self.features is not None:
             is_used &= np.isin(names, list(self.features))
 

@@ -20,15 +20,13 @@ def moment_aggregates(columns: Sequence[str]) -> list[Column]:
     values = [f"double(`{name}`)" for name in columns]
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(values, 2)]
 
-    def each(aggregate: str, expressions: list[str]) -> Column:
-        return F.expr(f"array({', '.join(f'{aggregate}({e})' for e in expressions)})")
+    def sum_each(expressions: list[str]) -> Column:
+        return F.expr(f"array({', '.join(f'sum({e})' for e in expressions)})")
 
     return [
         F.count("*").alias("n_train"),
-        each("sum", values).alias("sums"),
-        each("sum", products).alias("products"),
-        each("min", values).alias("lowest"),
-        each("max", values).alias("highest"),
+        sum_each(values).alias("sums"),
+        sum_each(products).alias("products"),
     ]
 
 
@@ -39,28 +37,19 @@ class Moments:
     n: int
     sums: np.ndarray
     products: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
 
     @classmethod
     def empty(cls, n_columns: int) -> Moments:
         """The moments of no rows."""
-        bound = np.full(n_columns, np.inf)
-        return cls(0, np.zeros(n_columns), np.zeros((n_columns, n_columns)), bound, -bound)
+        return cls(0, np.zeros(n_columns), np.zeros((n_columns, n_columns)))
 
     @classmethod
-    def from_aggregates(cls, n, sums, products, lowest, highest) -> Moments:
+    def from_aggregates(cls, n: int, sums: list[float], products: list[float]) -> Moments:
         """Build them from the values of ``moment_aggregates``."""
         upper = np.triu_indices(len(sums))
         matrix = np.zeros((len(sums), len(sums)))
         matrix[upper] = matrix[upper[::-1]] = products
-        return cls(n, np.asarray(sums), matrix, np.asarray(lowest), np.asarray(highest))
+        return cls(n, np.asarray(sums), matrix)
 
     def __add__(self, other: Moments) -> Moments:
-        return Moments(
-            self.n + other.n,
-            self.sums + other.sums,
-            self.products + other.products,
-            np.minimum(self.lowest, other.lowest),
-            np.maximum(self.highest, other.highest),
-        )
+        return Moments(self.n + other.n, self.sums + other.sums, self.products + other.products)

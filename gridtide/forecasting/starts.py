@@ -106,14 +106,14 @@ def _summaries(
     ds, origin, row, n_known = F.col("ds"), F.col("origin"), F.col("_row"), F.col("n_known")
     n_tail = _tail_length(spec)
     static = {f"_static_{name}": Tally.last(finite_or_null(name)) for name in spec.static_features}
-    counts = {f"_known{i}": Tally.count(ds <= time) for i, time in enumerate(origins)}
+    counts = {f"_known{i}": Tally.count_if(ds <= time) for i, time in enumerate(origins)}
     folds = (
         F.struct(F.lit(i + 1).alias("fold"), time.alias("origin"), F.col(count).alias("n_known"))
         for i, (time, count) in enumerate(zip(origins, counts, strict=True))
     )
     near_origin = (
-        series.running(_row=Tally.count(), _z_total=Tally.sum(TARGET), **static)
-        .overall(**counts)
+        series.overall(**counts)
+        .running(_row=Tally.count(), _z_total=Tally.sum(TARGET), **static)
         .rows()
         .where(row > F.col("_known0") - n_tail)
         .select("*", F.inline(F.array(*folds)))

@@ -13,10 +13,11 @@ from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.errors import ConfigError
+from gridtide.functions.numbers import by_magnitude
 from gridtide.operators.series import OrderedSeries, Tally
 
 DEFAULT_WINDOW_SIZE = 24
@@ -88,12 +89,11 @@ class ExpandingMean(LagTransform):
     """The mean of everything up to the lag."""
 
     def add_to(self, series: OrderedSeries, target: str, name: str) -> OrderedSeries:
-        lagged = F.col(name)
-        return (
-            series.with_columns(**{name: F.lag(target, self.lag).over(series.window)})
-            .running(_total=Tally.sum(lagged), _count=Tally.count(lagged.isNotNull()))
-            .with_columns(**{name: F.try_divide("_total", "_count")})
-        )
+        if self.lag > 1:
+            series = series.with_columns(_shifted=F.lag(target, self.lag - 1).over(series.window))
+            target = "_shifted"
+        earlier = series.preceding(_total=Tally.sum(target), _count=Tally.count(target))
+        return earlier.with_columns(**{name: F.try_divide("_total", "_count")})
 
     def next_value(self, past: Past) -> np.ndarray:
         too_new = past.recent[:, past.recent.shape[1] - self.lag + 1 :]
@@ -115,17 +115,16 @@ class RollingWindow(LagTransform):
         return self.lag + self.window_size - 1
 
     @abstractmethod
-    def of_rows(self, value: Column) -> Column:
-        """The statistic as a Spark aggregate."""
+    def of_rows(self, value: Column, series: WindowSpec) -> Column:
+        """The statistic as a window expression over the rows from ``-reach`` to ``-lag``."""
 
     @abstractmethod
     def of_arrays(self, values: np.ndarray) -> np.ndarray:
         """The statistic of each row of a matrix."""
 
     def add_to(self, series: OrderedSeries, target: str, name: str) -> OrderedSeries:
-        frame = series.window.rowsBetween(-self.reach, -self.lag)
         is_full = F.lag(target, self.reach).over(series.window).isNotNull()
-        statistic = self.of_rows(F.col(target)).over(frame)
+        statistic = self.of_rows(F.col(target), series.window)
         return series.with_columns(**{name: F.when(is_full, statistic)})
 
     def next_value(self, past: Past) -> np.ndarray:
@@ -136,8 +135,15 @@ class RollingWindow(LagTransform):
 class RollingMean(RollingWindow):
     """The mean of a window."""
 
-    def of_rows(self, value: Column) -> Column:
-        return F.avg(value)
+    def of_rows(self, value: Column, series: WindowSpec) -> Column:
+        # Spark sums a sliding frame anew for every row, but a growing frame only adds to its sum.
+        through = series.rowsBetween(Window.unboundedPreceding, -self.lag)
+        before = series.rowsBetween(Window.unboundedPreceding, -self.reach - 1)
+        ordinary, outsized = (
+            F.sum(part).over(through) - F.coalesce(F.sum(part).over(before), F.lit(0.0))
+            for part in by_magnitude(value)
+        )
+        return (ordinary + outsized) / self.window_size
 
     def of_arrays(self, values: np.ndarray) -> np.ndarray:
         return values.mean(axis=1)

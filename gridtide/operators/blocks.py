@@ -21,6 +21,11 @@ _BLOCK_KEY = ("meter_id", "block", "stray_time")
 Resolver = Callable[[Column], Column]
 
 
+def block_start() -> Column:
+    """The start of the block that holds a reading."""
+    return F.window("tstp", f"{BLOCK_HOURS} hours").start
+
+
 def pack_blocks(
     readings: DataFrame, resolve: Resolver = F.max, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,7 +41,7 @@ def pack_blocks(
     slot = F.hour("tstp") % BLOCK_HOURS * 2 + (F.minute("tstp") >= 30).cast("int")
     values = (resolve(F.when(F.col("slot") == n, F.col("kwh"))) for n in _SLOTS)
     return (
-        readings.withColumn("block", F.window("tstp", f"{BLOCK_HOURS} hours").start)
+        readings.withColumn("block", block_start())
         .withColumn("slot_start", F.window("tstp", "30 minutes").start)
         .withColumns({"slot": slot, "stray_time": F.nullif("tstp", "slot_start")})
         .groupBy(*_BLOCK_KEY, *per)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtide.functions.numbers import by_magnitude
 from gridtide.functions.times import EPOCH, micros_between, time_literal
 from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, current_rows, usable_rows
 from gridtide.operators.keys import take_census
@@ -42,6 +43,7 @@ def clock_lags(
         near, far = (F.coalesce(F.col(end)[field], F.lit(0)) for end in ("near", "far"))
         return near - far
 
+    total = in_window("ordinary") + in_window("outsized")
     return answered.select(
         *HISTORY_COLUMNS,
         *(
@@ -49,7 +51,7 @@ def clock_lags(
             for name, age in lags.items()
         ),
         in_window("n").alias("n_window"),
-        F.try_divide(in_window("total"), in_window("n")).alias("window_mean"),
+        F.try_divide(total, in_window("n")).alias("window_mean"),
     )
 
 
@@ -59,11 +61,13 @@ def _timed(history: DataFrame) -> DataFrame:
 
 
 def _state(y: Column) -> dict[str, Tally]:
+    ordinary, outsized = by_magnitude(y)
     return {
         "at": Tally.max(F.when(y.isNotNull(), F.col("at"))),
         "y": Tally.last(y),
-        "n": Tally.count(y.isNotNull()),
-        "total": Tally.sum(y),
+        "n": Tally.count(y),
+        "ordinary": Tally.sum(ordinary),
+        "outsized": Tally.sum(outsized),
     }
 
 

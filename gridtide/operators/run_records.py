@@ -101,7 +101,7 @@ def replay_promotions(scores: OrderedSeries) -> DataFrame:
     return (
         scores.preceding(incumbent=Tally.min(F.struct("score", "run_id")))
         .with_columns(accepted=incumbent.isNull() | (F.col("score") < incumbent["score"]))
-        .running(model_version=Tally.count(F.col("accepted")))
+        .running(model_version=Tally.count_if(F.col("accepted")))
         .rows()
         .select(
             "run_id",

@@ -37,12 +37,14 @@ class Tally:
         aggregate: The aggregate of rows in order.
         merge: Combines the results for earlier and for later rows.
         pick: If order matters, the same aggregate for unordered rows that have a rank.
+        of_results: The aggregate of several segments' results, if it is not ``aggregate`` itself.
     """
 
     value: Column
     aggregate: Callable[[ColumnOrName], Column]
     merge: Callable[[Column, Column], Column]
     pick: Callable[[Column, Column], Column] | None = None
+    of_results: Callable[[ColumnOrName], Column] | None = None
 
     @classmethod
     def sum(cls, value: ColumnOrName) -> Tally:
@@ -50,9 +52,15 @@ class Tally:
         return cls(column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
     @classmethod
-    def count(cls, condition: Column | None = None) -> Tally:
-        """The number of rows, or of those that meet a condition."""
-        return cls.sum(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
+    def count(cls, value: ColumnOrName | None = None) -> Tally:
+        """The number of rows, or of values that are not null."""
+        counted = F.lit(1) if value is None else value
+        return replace(cls.sum(counted), aggregate=F.count, of_results=F.sum)
+
+    @classmethod
+    def count_if(cls, condition: Column) -> Tally:
+        """The number of rows that meet a condition."""
+        return cls.count(F.when(condition, 1))
 
     @classmethod
     def min(cls, value: ColumnOrName) -> Tally:
@@ -138,7 +146,7 @@ class OrderedSeries:
         return self._tally(tallies, Window.currentRow)
 
     def preceding(self, **tallies: Tally) -> OrderedSeries:
-        """Add aggregates over the rows before each row; they are null in the first."""
+        """Add aggregates over the rows before each row."""
         return self._tally(tallies, -1)
 
     def overall(self, **tallies: Tally) -> OrderedSeries:
@@ -207,7 +215,10 @@ class OrderedSeries:
         carried = {name: f"_carried_{name}" for name in tallies}
         by_segment = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         across = by_segment.rowsBetween(Window.unboundedPreceding, frame_end if is_overall else -1)
-        continued = {carried[n]: t.aggregate(carried[n]).over(across) for n, t in tallies.items()}
+        continued = {
+            carried[name]: (tally.of_results or tally.aggregate)(carried[name]).over(across)
+            for name, tally in tallies.items()
+        }
         summaries = (
             self._segments.where(_IS_OWN)
             .groupBy(*self._partition)

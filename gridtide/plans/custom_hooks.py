@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.forecasting.candidates import LINEAR, Candidate, model_type
@@ -36,8 +36,8 @@ def add_felt_temperature(series: pd.DataFrame) -> pd.DataFrame:
 class RollingMax(RollingWindow):
     """A lag transform: the peak of a window."""
 
-    def of_rows(self, value: Column) -> Column:
-        return F.max(value)
+    def of_rows(self, value: Column, series: WindowSpec) -> Column:
+        return F.max(value).over(series.rowsBetween(-self.reach, -self.lag))
 
     def of_arrays(self, values: np.ndarray) -> np.ndarray:
         return values.max(axis=1)

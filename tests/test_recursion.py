@@ -13,11 +13,12 @@ from gridtide.forecasting.spec import DEFAULT_FEATURES, FeatureSpec
 from gridtide.forecasting.transforms import ExpandingMean, RollingMean
 from gridtide.forecasting.validation import Holdout
 from gridtide.functions.times import time_literal
+from gridtide.operators.clock_lags import clock_lags
 from gridtide.plans.custom_hooks import RollingMax
 from gridtide.sources.locations import Location
 from gridtide.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import at, rows_of, table
+from tests.support import assert_close, at, rows_of, table
 
 LAG_ONLY = FeatureSpec((), (1,), (), (), ())
 RICH = FeatureSpec(
@@ -80,6 +81,18 @@ def test_no_feature_depends_on_its_own_or_a_later_load(spark):
     assert before[211 - 192] != after[211 - 192]
 
 
+def test_window_means_recover_from_a_huge_glitch(spark, any_plan):
+    ys = [1e18 if hour == 5 else hour / 7 for hour in range(40)]
+    history = loads(spark, [("a", at(hour), y) for hour, y in enumerate(ys)])
+    expected = {(at(hour),): sum(ys[hour - 4 : hour - 1]) / 3 for hour in range(4, 40)}
+
+    spec = replace(LAG_ONLY, lag_transforms=(RollingMean(2, 3),))
+    by_rows = training_rows(target_series(history, spec), spec)
+    assert_close(by_rows.select("ds", "rolling_mean"), expected, n_keys=1, tolerance=1e-12)
+    by_clock = clock_lags(history, [1], window_hours=(2, 4)).where("n_window = 3")
+    assert_close(by_clock.select("ds", "window_mean"), expected, n_keys=1, tolerance=1e-12)
+
+
 def test_untestable_series_are_told_apart(spark):
     holdout = Holdout(table(spark, "load_history", brute.odd_history()), DEFAULT_FEATURES, 24)
     assert dict(rows_of(holdout.starts, "unique_id", "problem")) == {
