@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from gridtide.sources.snapshots import FILE_FORMATS, write_snapshot
 from gridtide.sources.stored import StoredTable
 
 _EXPECTED_ERRORS = (
+    AnalysisException,
     ConcurrentWriteError,
     ConfigError,
     DataQualityError,

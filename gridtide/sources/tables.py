@@ -5,9 +5,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from gridtide.errors import MissingColumnsError
+from gridtide.functions.times import to_utc
 from gridtide.sources.locations import Location
 from gridtide.tuning import allow_small_splits
 
@@ -69,7 +70,7 @@ def read_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     reported, where a declared schema would read it as null.
     """
     allow_small_splits(spark)
-    return spark.read.parquet(locate_table(spark, tables_dir, name).path)
+    return with_utc_times(spark.read.parquet(locate_table(spark, tables_dir, name).path))
 
 
 def stream_table(
@@ -84,6 +85,12 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(source.path)
 
 
+def with_utc_times(rows: DataFrame) -> DataFrame:
+    """Turn every timestamp column that has a zone into the plain UTC time that the library uses."""
+    zoned = [field for field in rows.schema if isinstance(field.dataType, TimestampType)]
+    return rows.withColumns({field.name: to_utc(field.name, field.dataType) for field in zoned})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as model weights or a verdict."""
     fields = StructType.fromDDL(schema)
