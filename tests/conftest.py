@@ -10,11 +10,12 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone has daylight saving and a half-hour offset, to expose zone bugs."""
+    """A session and a JVM in two different zones with half-hour offsets, to expose zone bugs."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-Duser.timezone=Asia/Kolkata")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
