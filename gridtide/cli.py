@@ -75,6 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("folder")
     show.set_defaults(command=_show)
 
+    compact = commands.add_parser("compact", help="rewrite a stored table for faster reading")
+    compact.add_argument("folder")
+    compact.set_defaults(command=_compact)
+
     models = commands.add_parser("models", parents=[result], help="print the logged training runs")
     models.add_argument("output", help="the output folder of the training jobs")
     models.set_defaults(command=_models)
@@ -112,6 +116,11 @@ def _show(arguments: argparse.Namespace) -> None:
     _present(StoredTable.open(Location(_session(), arguments.folder)).read(), arguments)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    compacted = StoredTable.open(Location(_session(), arguments.folder)).compact()
+    print(f"{compacted.n_rows} rows in {compacted.folder.path}")
+
+
 def _models(arguments: argparse.Namespace) -> None:
     records = ModelRegistry(Location(_session(), arguments.output)).records()
     _present(flatten_runs(current_runs(records)).orderBy(F.desc("run_id")), arguments)

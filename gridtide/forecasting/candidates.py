@@ -152,7 +152,7 @@ def _own_parameters(params: Any) -> dict[str, Any]:
 
 
 # Every level of every tree is a pass over all rows. Spark gives the first tree full weight rather
-# than the learning rate, so a useful model needs far fewer rounds than boosting from the mean.
+# than the learning rate, so a useful model needs far fewer trees than boosting from the mean.
 _BOOSTING = {"learning_rate": 0.05, "n_estimators": 20}
 
 BOOSTED = Candidate("gbt_0", "gbt", {**_BOOSTING, "num_leaves": 128})

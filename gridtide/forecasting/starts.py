@@ -133,7 +133,8 @@ def _summaries(
         _doubles([at_last_row(name) for name in static]).alias("static"),
     ]
     if horizon:
-        aggregates.append(_future(spec, F.col("horizon_index") % 1 == 0, F.col("y")))
+        is_whole_step = F.col("horizon_index") == F.floor("horizon_index")
+        aggregates.append(_future(spec, is_whole_step, F.col("y")))
     return near_origin.groupBy("unique_id", "fold", "origin").agg(*aggregates)
 
 

@@ -1,7 +1,8 @@
 """Parsing meter CSV files that each bring a header of their own.
 
 Spark's CSV reader applies one column order to all files and keeps no line numbers, so the text
-is split with array functions instead. Cells are not quoted.
+is split with array functions instead. Cells are not quoted. A file is one row here, which suits
+resent files; bulk exports go through ``read_meter_exports``, which splits them across tasks.
 """
 
 from pyspark.sql import Column, DataFrame

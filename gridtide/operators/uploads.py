@@ -38,7 +38,7 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     return keep_last(valid_uploads(uploads), SERIES_KEY, ["line_id"]).drop("line_id", "file_name")
 
 
-def judge_files(uploads: DataFrame, rule: GapRule = HOURLY_GAPS) -> DataFrame:
+def validate_files(uploads: DataFrame, rule: GapRule = HOURLY_GAPS) -> DataFrame:
     """Per file, its count of each fault and the first fault that would stop training on it."""
     faults = (
         _parsed(uploads)

@@ -8,9 +8,9 @@ from gridtide.operators.compare import compare_tables
 from gridtide.operators.history import SERIES_KEY, current_rows
 from gridtide.operators.uploads import (
     current_uploads,
-    judge_files,
     rejected_uploads,
     valid_uploads,
+    validate_files,
 )
 from gridtide.sources.runs import Run
 from gridtide.sources.tables import read_as_stored, read_table
@@ -28,7 +28,7 @@ def upload_normalize(
 
 def upload_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each uploaded file, its faults and whether training would accept it."""
-    return judge_files(read_as_stored(spark, tables_dir, "load_uploads"))
+    return validate_files(read_as_stored(spark, tables_dir, "load_uploads"))
 
 
 def upload_history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ def test_from_csv_files_to_forecasts_on_the_command_line(spark, tmp_path, capsys
     run("run meter_etl_job --tables {0}/in --output {0}/out --config {0}/settings.json")
     run("run training_job --tables {0}/out/tables --output {0}/out --config {0}/settings.json")
     run("run batch_scoring_job --tables {0}/out/tables --output {0}/out --config {0}/settings.json")
+    run("compact {0}/out/tables/forecasts")
     run("show {0}/out/tables/forecasts --save {0}/export")
     exported = spark.read.parquet(str(tmp_path / "export"))
     assert rows_of(exported, "ds", "y_pred") == [(at(16 * 24 + n), 2.0 * n) for n in range(3)]
