@@ -6,6 +6,8 @@ often a time is repeated.
 """
 
 from collections.abc import Callable, Sequence
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,13 @@ BLOCK_HOURS = 6
 _SLOTS = range(2 * BLOCK_HOURS)
 _BLOCK_KEY = ("meter_id", "block", "stray_time")
 
-# The aggregate of all values for one reading time. It must give null for none.
-Resolver = Callable[[Column], Column]
+
+class Sent(NamedTuple):
+    """Aggregates of the values that a meter sent for one time."""
+
+    largest: Column
+    smallest: Column
+    n_copies: Column
 
 
 def block_start() -> Column:
@@ -27,7 +34,9 @@ def block_start() -> Column:
 
 
 def pack_blocks(
-    readings: DataFrame, resolve: Resolver = F.max, per: Sequence[str] = ()
+    readings: DataFrame,
+    keep: Callable[[Sent], Column] = attrgetter("largest"),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Rows per meter and ``block`` start whose ``values`` have an entry for each half hour.
 
@@ -35,23 +44,27 @@ def pack_blocks(
 
     Args:
         readings: Valid readings, repeats included.
-        resolve: What to keep of the values for one time.
+        keep: The entry for one time, which must be null if nothing was sent.
         per: Further columns to keep rows apart by.
     """
+
+    def sent(n: int) -> Sent:
+        aggregates = ("max", "min", "count")
+        return Sent(*(F.expr(f"{name}(kwh) FILTER (WHERE slot = {n})") for name in aggregates))
+
     slot = F.hour("tstp") % BLOCK_HOURS * 2 + (F.minute("tstp") >= 30).cast("int")
-    values = (resolve(F.when(F.col("slot") == n, F.col("kwh"))) for n in _SLOTS)
     return (
         readings.withColumn("block", block_start())
         .withColumn("slot_start", F.window("tstp", "30 minutes").start)
         .withColumns({"slot": slot, "stray_time": F.nullif("tstp", "slot_start")})
         .groupBy(*_BLOCK_KEY, *per)
-        .agg(F.array(*values).alias("values"))
+        .agg(F.array(*(keep(sent(n)) for n in _SLOTS)).alias("values"))
     )
 
 
-def merge_blocks(blocks: DataFrame, resolve: Resolver = F.max) -> DataFrame:
+def merge_blocks(blocks: DataFrame, aggregate: Callable[[Column], Column] = F.max) -> DataFrame:
     """Combine rows that were packed separately, entry by entry."""
-    values = (resolve(F.col("values")[n]) for n in _SLOTS)
+    values = (aggregate(F.col("values")[n]) for n in _SLOTS)
     return blocks.groupBy(*_BLOCK_KEY).agg(F.array(*values).alias("values"))
 
 

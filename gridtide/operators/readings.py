@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridtide.errors import ConfigError
 from gridtide.functions.columns import ColumnOrName, any_null, first_label
 from gridtide.functions.numbers import is_number
-from gridtide.operators.blocks import merge_blocks, pack_blocks, unpack_blocks
+from gridtide.operators.blocks import Sent, merge_blocks, pack_blocks, unpack_blocks
 from gridtide.operators.keys import join_lookup
 from gridtide.sources.snapshots import materialize
 
@@ -55,9 +55,9 @@ def verdicts_per_file(raw: DataFrame) -> DataFrame:
 def resolve_repeats(readings: DataFrame) -> DataFrame:
     """One row per meter and time: the largest value, the first file with it and the copy count."""
 
-    def within_file(kwh: Column) -> Column:
-        claim = F.struct((-F.max(kwh)).alias("negated"), "file_name")
-        return F.when(F.count(kwh) > 0, F.struct(claim.alias("claim"), F.count(kwh).alias("n")))
+    def within_file(sent: Sent) -> Column:
+        claim = F.struct((-sent.largest).alias("negated"), "file_name")
+        return F.when(sent.n_copies > 0, F.struct(claim.alias("claim"), sent.n_copies.alias("n")))
 
     def across_files(entry: Column) -> Column:
         winner = F.struct(F.min(entry["claim"]).alias("claim"), F.sum(entry["n"]).alias("n"))
