@@ -6,6 +6,7 @@ form, which gives the next value for many series at once during a forecast.
 
 from __future__ import annotations
 
+import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -13,11 +14,10 @@ from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.errors import ConfigError
-from gridtide.functions.numbers import by_magnitude
 from gridtide.operators.series import OrderedSeries, Tally
 
 DEFAULT_WINDOW_SIZE = 24
@@ -133,17 +133,23 @@ class RollingWindow(LagTransform):
 
 @lag_transform
 class RollingMean(RollingWindow):
-    """The mean of a window."""
+    """The mean of a window.
+
+    Spark sums a sliding frame anew for every row, so the window is put together from the sums of
+    short blocks. Nothing is subtracted, and so no value outside the window can affect it.
+    """
+
+    def add_to(self, series: OrderedSeries, target: str, name: str) -> OrderedSeries:
+        block = series.window.rowsBetween(1 - math.isqrt(self.window_size), 0)
+        summed = series.with_columns(_block_sum=F.sum(target).over(block))
+        return super().add_to(summed, target, name)
 
     def of_rows(self, value: Column, series: WindowSpec) -> Column:
-        # Spark sums a sliding frame anew for every row, but a growing frame only adds to its sum.
-        through = series.rowsBetween(Window.unboundedPreceding, -self.lag)
-        before = series.rowsBetween(Window.unboundedPreceding, -self.reach - 1)
-        ordinary, outsized = (
-            F.sum(part).over(through) - F.coalesce(F.sum(part).over(before), F.lit(0.0))
-            for part in by_magnitude(value)
-        )
-        return (ordinary + outsized) / self.window_size
+        block = math.isqrt(self.window_size)
+        rest_from = self.lag + self.window_size // block * block
+        blocks = (F.lag("_block_sum", back) for back in range(self.lag, rest_from, block))
+        rest = (F.lag(value, back) for back in range(rest_from, self.reach + 1))
+        return sum(part.over(series) for part in (*blocks, *rest)) / self.window_size
 
     def of_arrays(self, values: np.ndarray) -> np.ndarray:
         return values.mean(axis=1)

@@ -11,8 +11,6 @@ from gridtide.functions.columns import ColumnOrName, column
 # "0x1p3" and tabs; ruling those out by their characters costs half as much as a pattern.
 _NUMBER_CHARACTERS = "0.123456789+-eE "
 
-_OUTSIZED = 1e5
-
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for null, NaN and infinity, otherwise true."""
@@ -35,17 +33,6 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(is_number(text), column(text).try_cast("double"))
 
 
-def by_magnitude(value: ColumnOrName) -> tuple[Column, Column]:
-    """The value as an ordinary and an outsized part, of which at least one is 0.
-
-    Running totals are kept for each part, so that one glitch such as an overflowed register does
-    not cost all later differences of totals their precision.
-    """
-    value = column(value)
-    is_outsized = F.abs(value) >= _OUTSIZED
-    return F.when(~is_outsized, value).otherwise(0.0), F.when(is_outsized, value).otherwise(0.0)
-
-
 def interpolate(start: Column, end: Column, fraction: Column) -> Column:
     """The value that lies the given fraction of the way from start to end."""
     return start + (end - start) * fraction

@@ -1,13 +1,13 @@
 """Lags and a trailing window measured on the clock, so that gaps cannot shift them."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.numbers import by_magnitude
 from gridtide.functions.times import EPOCH, micros_between, time_literal
-from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, current_rows, usable_rows
+from gridtide.operators.history import HISTORY_COLUMNS, current_rows, usable_rows
 from gridtide.operators.keys import take_census
 from gridtide.operators.series import OrderedSeries, Tally
 from gridtide.sources.snapshots import materialize
@@ -20,39 +20,23 @@ def clock_lags(
 ) -> DataFrame:
     """Per current row, ``y`` exactly so many hours earlier, and the count and mean of a window.
 
-    Every feature is a question about the series as it stood some time ago: its last row then, and
-    its running count and sum. Ordinary series answer with growing frames. A hot series may be
-    dense enough that no slice of time bounds it, so there the questions are sorted in between its
-    rows and answered by running aggregates, which can be cut anywhere.
+    Only the values inside a window are ever added up, so none outside can affect its mean.
 
     Args:
         history: Stored load history.
         lag_hours: The lags; each gives a column such as ``y_24h``.
         window_hours: The nearest and the farthest age in the window, both included.
     """
-    nearest, farthest = window_hours
     lags = {f"y_{hours}h": hours * _MICROS_PER_HOUR for hours in lag_hours}
-    ages = {**lags, "near": nearest * _MICROS_PER_HOUR, "far": farthest * _MICROS_PER_HOUR + 1}
+    nearest, farthest = (hours * _MICROS_PER_HOUR for hours in window_hours)
 
     census = take_census(usable_rows(history), ["unique_id"])
-    answered = _answer_with_frames(_timed(census.ordinary.repartition("unique_id")), ages)
+    ordinary = _timed(census.ordinary.repartition("unique_id"))
+    features = _with_frames(ordinary, lags, nearest, farthest)
     if census.hot is not None:
-        answered = answered.unionByName(_answer_in_order(_timed(census.hot), ages))
-
-    def in_window(field: str) -> Column:
-        near, far = (F.coalesce(F.col(end)[field], F.lit(0)) for end in ("near", "far"))
-        return near - far
-
-    total = in_window("ordinary") + in_window("outsized")
-    return answered.select(
-        *HISTORY_COLUMNS,
-        *(
-            F.when(F.col(name)["at"] == F.col("at") - age, F.col(name)["y"]).alias(name)
-            for name, age in lags.items()
-        ),
-        in_window("n").alias("n_window"),
-        F.try_divide(total, in_window("n")).alias("window_mean"),
-    )
+        hot = materialize(_timed(census.hot)).rows
+        features = features.unionByName(_without_frames(hot, lags, nearest, farthest))
+    return features.drop("at")
 
 
 def _timed(history: DataFrame) -> DataFrame:
@@ -60,49 +44,60 @@ def _timed(history: DataFrame) -> DataFrame:
     return current_rows(history).select(*HISTORY_COLUMNS, at)
 
 
-def _state(y: Column) -> dict[str, Tally]:
-    ordinary, outsized = by_magnitude(y)
-    return {
-        "at": Tally.max(F.when(y.isNotNull(), F.col("at"))),
-        "y": Tally.last(y),
-        "n": Tally.count(y),
-        "ordinary": Tally.sum(ordinary),
-        "outsized": Tally.sum(outsized),
-    }
+def _with_frames(rows: DataFrame, lags: dict[str, int], nearest: int, farthest: int) -> DataFrame:
+    in_order = Window.partitionBy("unique_id").orderBy("at")
+    window = in_order.rangeBetween(-farthest, -nearest)
+    lagged = {name: F.max("y").over(in_order.rangeBetween(-age, -age)) for name, age in lags.items()}
+    return rows.withColumns(
+        {**lagged, "n_window": F.count("y").over(window), "window_mean": F.avg("y").over(window)}
+    )
 
 
-def _answer_with_frames(rows: DataFrame, ages: dict[str, int]) -> DataFrame:
-    in_order = Window.partitionBy("unique_id").orderBy("at")
-    state = _state(F.col("y"))
-    answers = {}
-    for name, age in ages.items():
-        frame = in_order.rangeBetween(Window.unboundedPreceding, -age)
-        fields = (t.aggregate(t.value).over(frame).alias(field) for field, t in state.items())
-        answers[name] = F.struct(*fields)
-    return rows.withColumns(answers)
-
-
-def _answer_in_order(rows: DataFrame, ages: dict[str, int]) -> DataFrame:
-    """Event 0 of a row is the row itself; the others are its questions, moved back in time."""
-    events = (
-        materialize(rows)
-        .rows.select("*", F.posexplode(F.lit([0, *ages.values()])).alias("event", "age"))
-        .withColumn("at", F.col("at") - F.col("age"))
-        .drop("age")
+def _without_frames(
+    rows: DataFrame, lags: dict[str, int], nearest: int, farthest: int
+) -> DataFrame:
+    """For series too long for one task: each value is sent to the time at which it is a feature."""
+    sent_ahead = (
+        rows.select("unique_id", (F.col("at") + age).alias("at"), F.col("y").alias(name))
+        for name, age in lags.items()
     )
-    state = _state(F.when(F.col("event") == 0, F.col("y")))
-    answer = F.struct(*(F.col(f"state_{field}").alias(field) for field in state))
+    parts = (rows, _window_halves(rows, nearest, farthest), *sent_ahead)
     return (
-        OrderedSeries.of(events, ["unique_id"], ["at", "event"])
-        .running(**{f"state_{field}": tally for field, tally in state.items()})
-        .rows()
-        .groupBy(*SERIES_KEY)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("unique_id", "at")
         .agg(
-            F.max("y").alias("y"),
-            F.max("at").alias("at"),
-            *(
-                F.max(F.when(F.col("event") == event, answer)).alias(name)
-                for event, name in enumerate(ages, start=1)
-            ),
+            *(F.max(name).alias(name) for name in ("ds", "y", *lags)),
+            F.sum("n").alias("n_window"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("window_mean"),
         )
+        .where(F.col("y").isNotNull())
+    )
+
+
+def _window_halves(rows: DataFrame, nearest: int, farthest: int) -> DataFrame:
+    """Two rows for each given one, whose ``n`` and ``total`` add up to those of its window.
+
+    Time is cut into blocks as long as the window, which so covers the end of one block and the
+    start of the next. Its edges are sorted in between the rows of those blocks, backwards and
+    forwards, and pick up running sums. Those can be cut anywhere, however dense a series is.
+    """
+    at, block_length = F.col("at"), farthest - nearest + 1
+
+    def event(time: Column, direction: int, is_edge: bool) -> Column:
+        return F.struct(
+            F.lit(direction).alias("direction"),
+            (time - F.pmod(time, F.lit(block_length))).alias("block"),
+            ((2 * time + int(is_edge)) * direction).alias("place"),
+            F.when(F.lit(not is_edge), F.col("y")).alias("value"),
+        )
+
+    values = event(at, 1, is_edge=False), event(at, -1, is_edge=False)
+    edges = event(at - nearest, 1, is_edge=True), event(at - farthest - 1, -1, is_edge=True)
+    events = rows.select("unique_id", "at", F.inline(F.array(*values, *edges)))
+    return (
+        OrderedSeries.of(events, ["unique_id", "direction", "block"], ["place"])
+        .running(n=Tally.count("value"), total=Tally.sum("value"))
+        .rows()
+        .where(F.col("value").isNull())
+        .select("unique_id", "at", "n", "total")
     )

@@ -81,15 +81,18 @@ def test_no_feature_depends_on_its_own_or_a_later_load(spark):
     assert before[211 - 192] != after[211 - 192]
 
 
-def test_window_means_recover_from_a_huge_glitch(spark, any_plan):
-    ys = [1e18 if hour == 5 else hour / 7 for hour in range(40)]
+@pytest.mark.parametrize(
+    ("level", "glitches"), [(0, {5: 1e18}), (1, {5: 3.4e38, 45: 999_999.0}), (200_000, {5: 1e18})]
+)
+def test_window_means_recover_from_a_huge_glitch(spark, any_plan, level, glitches):
+    ys = [glitches.get(hour, level + hour / 7) for hour in range(70)]
     history = loads(spark, [("a", at(hour), y) for hour, y in enumerate(ys)])
-    expected = {(at(hour),): sum(ys[hour - 4 : hour - 1]) / 3 for hour in range(4, 40)}
+    expected = {(at(hour),): sum(ys[hour - 24 : hour - 1]) / 23 for hour in range(24, 70)}
 
-    spec = replace(LAG_ONLY, lag_transforms=(RollingMean(2, 3),))
+    spec = replace(LAG_ONLY, lag_transforms=(RollingMean(2, 23),))
     by_rows = training_rows(target_series(history, spec), spec)
     assert_close(by_rows.select("ds", "rolling_mean"), expected, n_keys=1, tolerance=1e-12)
-    by_clock = clock_lags(history, [1], window_hours=(2, 4)).where("n_window = 3")
+    by_clock = clock_lags(history, [1], window_hours=(2, 24)).where("n_window = 23")
     assert_close(by_clock.select("ds", "window_mean"), expected, n_keys=1, tolerance=1e-12)
 
 
