@@ -74,11 +74,19 @@ class HistorySettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How candidates are compared: the held-out hours, the folds and the steps in each fold."""
+    """How candidates are compared.
+
+    Attributes:
+        test_hours: The newest hours, which are held out for the final test.
+        n_folds: The number of cross-validation folds.
+        horizon: The steps in each fold.
+        concurrent_fits: How many fits run at once. Each tree fit caches its own copy of the rows.
+    """
 
     test_hours: int = 24
     n_folds: int = 4
     horizon: int = 24
+    concurrent_fits: int = 8
 
 
 @dataclass(frozen=True)

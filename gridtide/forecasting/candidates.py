@@ -25,7 +25,8 @@ _TYPE_SYNONYMS = {"lightgbm": "gbt", "gbr": "gbt", "rf": "forest"}
 _PARAMETER_SYNONYMS = {"random_state": "seed", "min_child_samples": "min_samples_leaf"}
 _IGNORED_PARAMETERS = ("verbosity", "verbose", "n_jobs")
 
-_TREES_PER_CHECKPOINT = 25
+# Every task carries all trees since the last checkpoint, so long intervals cost more than they save.
+_TREES_PER_CHECKPOINT = 3
 
 
 def model_type(factory: RegressorFactory) -> RegressorFactory:
@@ -151,9 +152,7 @@ def _own_parameters(params: Any) -> dict[str, Any]:
     }
 
 
-# Every level of every tree is a pass over all rows. Spark gives the first tree full weight rather
-# than the learning rate, so a useful model needs far fewer trees than boosting from the mean.
-_BOOSTING = {"learning_rate": 0.05, "n_estimators": 20}
+_BOOSTING = {"learning_rate": 0.05, "n_estimators": 200}
 
 BOOSTED = Candidate("gbt_0", "gbt", {**_BOOSTING, "num_leaves": 128})
 BOOSTED_DEEP = Candidate("gbt_1", "gbt", {**_BOOSTING, "num_leaves": 512})
@@ -161,6 +160,6 @@ LINEAR = Candidate("lin_reg_0", "linear", {"fit_intercept": True})
 LINEAR_THROUGH_ZERO = Candidate("lin_reg_1", "linear", {"fit_intercept": False})
 RIDGE = Candidate("ridge", "ridge")
 LASSO = Candidate("lasso", "lasso")
-FOREST = Candidate("forest", "forest", {"n_estimators": 32, "max_depth": 10})
+FOREST = Candidate("forest", "forest", {"n_estimators": 200, "max_depth": 10})
 
 DEFAULT_CANDIDATES = (BOOSTED, BOOSTED_DEEP, LINEAR, LINEAR_THROUGH_ZERO)

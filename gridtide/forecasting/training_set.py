@@ -19,10 +19,6 @@ from gridtide.sources.snapshots import Snapshot, materialize
 
 _FIRST_FOLD = "_first_fold"
 
-# A tree task ships statistics for all nodes of a level, which only this many rows outweigh. Fits
-# that run side by side keep the cores busy with fewer tasks each.
-_FEWEST_TASK_ROWS = 25_000
-
 
 class Regressor(Protocol):
     """A way of fitting. Users can supply their own."""
@@ -67,14 +63,10 @@ class TrainingSet:
     _shared: _SharedRows
     _fold: int
     target: str = TARGET
-    n_concurrent_fits: int = 1
 
     def rows(self) -> DataFrame:
         """The feature and target columns with the row's key, cheap to scan repeatedly."""
-        written = self._shared.written()
-        n_tasks = max(written.n_rows // (_FEWEST_TASK_ROWS * self.n_concurrent_fits), 1)
-        visible = written.rows.where(F.col(_FIRST_FOLD) <= self._fold)
-        return visible.drop(_FIRST_FOLD).coalesce(n_tasks)
+        return self._shared.written().rows.where(F.col(_FIRST_FOLD) <= self._fold).drop(_FIRST_FOLD)
 
     def moments(self) -> Moments:
         """The sums and cross-products of the features and the target."""

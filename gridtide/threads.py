@@ -7,11 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_MOST_THREADS = 8
 
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run the actions concurrently in the caller's job group; return their results in order."""
-    with ThreadPoolExecutor(_MOST_THREADS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
