@@ -11,7 +11,7 @@ text with any SentencePiece decoder, but are not always those that merging would
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -58,11 +58,16 @@ class PieceModel:
             scores = [-math.log(rank * harmonic) for rank in range(1, len(ids) + 1)]
         return {stock.id_to_piece(i): (i, score) for i, score in zip(ids, scores, strict=True)}
 
-    def encode(self, text: str) -> np.ndarray:
+    def new_memo(self) -> WordMemo:
+        """A memory of segmented words, to be passed to many calls of ``encode``."""
+        return WordMemo(self._segment)
+
+    def encode(self, text: str, memo: WordMemo | None = None) -> np.ndarray:
         """The ids of the most probable segmentation; of equal ones, that with longer last pieces."""
         normalized = self._stock.normalize(text)
         words = [normalized] if self._pieces_span_words else _WORD.findall(normalized)
-        return np.frombuffer(self._memo.encode(words), "<i4")
+        memo = self.new_memo() if memo is None else memo
+        return np.frombuffer(memo.encode(words), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids. Control ids and ids outside the vocabulary stand for nothing."""
@@ -108,10 +113,6 @@ class PieceModel:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._segment)
-
     @cached_property
     def _unknown(self) -> bytes:
         return pack_ids([self._stock.unk_id()])
@@ -143,19 +144,22 @@ class PieceModel:
         return np.array([surface(piece_id) for piece_id in range(len(stock))], object)
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, keep: Iterable = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every row, and the ``ids`` of its whole ``text``.
+def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """For every row its ``doc_id``, the ``ids`` of its whole text, and ``round_trip``.
 
-    A null or empty text has no ids. Characters outside the vocabulary become byte pieces, or the
-    unknown id if the model has none. Every row gets a result, whatever its id and however often it
-    is repeated; other columns are ignored; an empty table gives no rows.
+    That tells whether decoding the ids restores the text exactly. A null or empty text has no ids.
+    Characters outside the vocabulary become byte pieces, or the unknown id if the model has none.
+    Every row gets a result, whatever its id and however often it is repeated; other columns are
+    ignored; an empty table gives no rows.
     """
+    memo = model.new_memo()
 
-    def encode(texts: list[bytes]) -> Iterator[tuple[np.ndarray]]:
+    def encode(texts: list[bytes]) -> Iterator[tuple[np.ndarray, bool]]:
         for text in texts:
-            yield (model.encode(text.decode(errors="replace")),)
+            ids = model.encode(text.decode(errors="replace"), memo)
+            yield ids, model.decode(ids).encode() == text
 
-    return map_texts(docs, encode, "ids array<int>", keep=list(keep))
+    return map_texts(docs, encode, "ids array<int>, round_trip boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

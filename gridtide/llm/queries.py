@@ -11,7 +11,7 @@ from gridtide.llm.language import identify_languages, train_languages
 from gridtide.llm.main_text import extract_main_text, train_labeller
 from gridtide.llm.neighbours import nearest_neighbours
 from gridtide.llm.packing import Limits, cut_examples, exchanges, pack_pieces
-from gridtide.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from gridtide.llm.pieces import PieceModel, encode_pieces
 from gridtide.llm.prefix_filter import Similarity
 from gridtide.llm.sharding import build_directory, write_shards
 from gridtide.llm.tokens import vocabulary_file
@@ -88,15 +88,8 @@ def piece_encoding(
 ) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them restores its text."""
     model = PieceModel.load(vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    docs = read_corpus(spark, tables_dir, "documents")
-    encoded = encode_pieces(docs, model, keep=["doc_id", digest.alias("text_sha256")])
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        (digest == F.col("text_sha256")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_corpus(spark, tables_dir, "documents"), model)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
