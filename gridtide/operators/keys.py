@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from gridtide.sources.snapshots import materialize
 from gridtide.tuning import broadcast_rows, hot_key_rows, shuffle_partitions
 
-_SALTS = 16
-
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_NUMBER_BITS = 33
 
@@ -23,7 +21,7 @@ class KeyCensus:
 
     ordinary: DataFrame
     hot: DataFrame | None
-    n_hot_keys: int
+    hot_keys: list[int]
     n_rows: int
     limit: int
 
@@ -46,9 +44,9 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
     limit = hot_key_rows(spark, n_rows)
     hot_keys = [key_hash for key_hash, size in largest if size > limit]
     if not hot_keys:
-        return KeyCensus(rows, None, 0, n_rows, limit)
+        return KeyCensus(rows, None, [], n_rows, limit)
     is_hot = key.isin(hot_keys)
-    return KeyCensus(rows.where(~is_hot), rows.where(is_hot), len(hot_keys), n_rows, limit)
+    return KeyCensus(rows.where(~is_hot), rows.where(is_hot), hot_keys, n_rows, limit)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,18 +69,25 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a table with one row per key, without piling a hot key on one task.
 
-    The lookup is broadcast if it is small enough; otherwise each key is spread over several
-    salts. Its size is ``n_rows`` where the caller knows a bound, and is measured if not.
+    The lookup is broadcast if it is small enough; its size is ``n_rows`` where the caller knows a
+    bound, and is measured if not. Otherwise the rows are counted by key, and only the hot keys are
+    salted, each over all partitions.
     """
     if n_rows is None:
         measured = materialize(lookup)
         lookup, n_rows = measured.rows, measured.n_rows
     if n_rows <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    hot_keys = take_census(rows, keys).hot_keys
+    if not hot_keys:
+        return rows.join(lookup, list(keys), how)
+
+    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot_keys)
+    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     # A recomputed sum can differ in its last bit, and a retried task must salt each row alike.
-    exact = [name for name, kind in rows.dtypes if not re.search("double|float", kind)]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*exact), F.lit(_SALTS)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*exact), n_salts).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

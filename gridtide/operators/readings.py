@@ -79,7 +79,8 @@ def first_files(raw: DataFrame, n_files: int | str) -> DataFrame:
     if not isinstance(n_files, int) or n_files < 1:
         raise ConfigError(f"n_files must be a positive number or 'all', not {n_files!r}")
     names = raw.select("file_name").distinct().orderBy("file_name").limit(n_files)
-    return join_lookup(raw, names, ["file_name"], "left_semi", n_rows=n_files)
+    # As a constant, the last name reaches the scan, which then skips the later files' row groups.
+    return raw.where(F.col("file_name") <= F.lit(names.agg(F.max("file_name")).first()[0]))
 
 
 def without_faulty_meters(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -192,7 +192,7 @@ class OrderedSeries:
             self,
             _whole=census.ordinary.withColumn(_SEGMENT, F.lit(0).cast("long")),
             _segments=segments.withColumn(_IS_OWN, F.col(_SEGMENT) == own),
-            _n_segments=n_hot_rows // length + census.n_hot_keys,
+            _n_segments=n_hot_rows // length + len(census.hot_keys),
         )
 
     def _without_repeats(self, keep_highest: str) -> OrderedSeries:

@@ -9,7 +9,7 @@ from gridtide.operators.keys import join_lookup, rank_rows, take_census
 from gridtide.operators.per_series import transform_series
 from gridtide.operators.series import OrderedSeries, Tally
 from gridtide.sources.tables import small_table
-from gridtide.tuning import HOT_KEY_ROWS_SETTING
+from gridtide.tuning import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.support import at, rows_of, session_settings
 
 VALUES = {
@@ -62,7 +62,7 @@ def test_no_task_gets_a_whole_hot_series(spark):
     settings = {HOT_KEY_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_settings(spark, settings):
         census = take_census(rows, ["key"])
-        assert (census.n_rows, census.n_hot_keys, census.hot.count()) == (9000, 1, 6000)
+        assert (census.n_rows, len(census.hot_keys), census.hot.count()) == (9000, 1, 6000)
         numbered = OrderedSeries.of(rows, ["key"], ["id"]).running(n=Tally.count()).rows()
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
     assert max(highest for _, _, highest in tasks) == 6000
@@ -89,6 +89,23 @@ def test_a_lookup_neither_loses_nor_repeats_rows(spark, any_plan):
     assert join_lookup(shuffled_rows(spark), lookup, ["key"], "left_anti").count() == 56
 
 
+def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(spark):
+    rows = spark.range(9000).withColumn("key", F.greatest(F.col("id") - 6000, F.lit(0)))
+    lookup = spark.range(3000).select(F.col("id").cast("int").alias("key"))
+    settings = {
+        HOT_KEY_ROWS_SETTING: 1000,
+        BROADCAST_ROWS_SETTING: 10,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+    }
+    with session_settings(spark, settings):
+        joined = join_lookup(rows, lookup, ["key"], n_rows=3000)
+        sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000
+    assert max(sizes) < 600
+
+
 def test_ranks_are_dense_across_partitions(spark):
     rows = spark.range(1000).select((F.col("id") * 337 % 1000).alias("value"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
