@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType, TimestampType
 from gridtide.errors import MissingColumnsError
 from gridtide.functions.times import to_utc
 from gridtide.sources.locations import Location
-from gridtide.tuning import allow_small_splits
 
 FORECAST_SCHEMA = (
     "unique_id string, ds timestamp_ntz, forecast_origin_ts timestamp_ntz, "
@@ -52,7 +51,6 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder of files, with its declared schema."""
-    allow_small_splits(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(locate_table(spark, tables_dir, name).path)
 
 
@@ -69,7 +67,6 @@ def read_as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
     This is for tables whose feature or prediction columns vary. It also lets an absent column be
     reported, where a declared schema would read it as null.
     """
-    allow_small_splits(spark)
     return with_utc_times(spark.read.parquet(locate_table(spark, tables_dir, name).path))
 
 
@@ -77,7 +74,6 @@ def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_bytes_per_batch: int = 256 * 1024**3
 ) -> DataFrame:
     """Read a table as a stream in which every new Parquet file is an arrival."""
-    allow_small_splits(spark)
     table = locate_table(spark, tables_dir, name)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     source = Location(spark, tables_dir) / f"{{{table.name}}}" if table.is_file() else table

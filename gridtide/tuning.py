@@ -13,9 +13,6 @@ _NEVER_HOT_ROWS = 100_000
 # Up to this size, a key that is at most one core's share of the work holds up nothing.
 _SORTS_IN_MEMORY_ROWS = 4_000_000
 
-_SMALLEST_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
-_SMALLEST_SPLIT_BYTES = 128 * 1024
-
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a join side may have and still be broadcast."""
@@ -34,13 +31,3 @@ def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
         return int(configured)
     per_core = min(total_rows // spark.sparkContext.defaultParallelism, _SORTS_IN_MEMORY_ROWS)
     return max(total_rows // shuffle_partitions(spark), per_core, _NEVER_HOT_ROWS)
-
-
-def allow_small_splits(spark: SparkSession) -> None:
-    """Lower Spark's smallest file split, unless the session has a value of its own.
-
-    A megabyte of Parquet holds over half a million readings, so the stock 4 MB floor would leave
-    most cores idle on moderate inputs. Large inputs are still split by ``maxPartitionBytes``.
-    """
-    if spark.conf.get(_SMALLEST_SPLIT_SETTING, None) is None:
-        spark.conf.set(_SMALLEST_SPLIT_SETTING, str(_SMALLEST_SPLIT_BYTES))

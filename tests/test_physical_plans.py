@@ -2,10 +2,12 @@
 
 import pytest
 
+from gridtide.operators.rollup import revised_hours
 from gridtide.plans.features import feature_frame
 from gridtide.plans.history_quality import series_gap_report
+from gridtide.plans.inputs import read_readings
 from gridtide.plans.meter_coverage import impute_meter_grid
-from gridtide.plans.meter_intake import meter_day_lookup, meters_per_file
+from gridtide.plans.meter_intake import first_files_load, meter_day_lookup, meters_per_file
 from gridtide.plans.meter_load import future_weather_grid, group_hourly_load, hourly_meter_load
 from gridtide.plans.models import saved_model_backtest, seasonal_naive_holdout
 from gridtide.tuning import BROADCAST_ROWS_SETTING
@@ -44,6 +46,22 @@ def test_filters_and_column_lists_reach_the_scan(plan_of):
     assert "ReadSchema: struct<meter_id:string,file_name:string>" in plan_of(meters_per_file)
 
 
+def test_only_the_first_files_and_the_resent_times_are_scanned(plan_of):
+    def revise_one_reading(spark, tables_dir):
+        readings = read_readings(spark, tables_dir)
+        return revised_hours(readings, readings.limit(1), readings.limit(1))
+
+    assert "LessThanOrEqual(file_name," in plan_of(first_files_load)
+    revision = plan_of(revise_one_reading)
+    assert "GreaterThanOrEqual(tstp," in revision and "LessThan(tstp," in revision
+    assert "LeftSemi, BuildRight" in revision
+
+
+def test_reading_changes_no_setting_of_the_session(spark, data_dir):
+    feature_frame(spark, str(data_dir / "sf0.001"))
+    assert not [name for name in spark.conf.getAll if name.startswith("spark.sql.files.")]
+
+
 def test_grids_are_built_without_a_cross_join(plan_of):
     plan = plan_of(future_weather_grid)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
