@@ -23,6 +23,7 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _PLAIN_PATTERN = rf"\A{_DATE} {_HOUR_MINUTE}:[0-5][0-9]\z"
 _ZONED_PATTERN = rf"\A{_DATE}[ T]{_HOUR_MINUTE}:[0-5][0-9](?:Z|[+-]{_HOUR_MINUTE})?\z"
+_ANY_ZONE_PATTERN = r":[0-9.]+\s*[A-Za-z+-]"
 
 
 class DateFeature(NamedTuple):
@@ -100,6 +101,14 @@ def parse_zoned_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ZONED_PATTERN), shift(local, -offset, timedelta(minutes=1)))
 
 
+def parse_any_time(text: ColumnOrName) -> Column:
+    """The UTC time of any ISO-like text, with optional fractions and zone; otherwise null."""
+    text = column(text)
+    with_seconds = F.regexp_replace(text, r"([ T][0-9]+:[0-9]+)(?![0-9:])", "$1:00")
+    zoned = to_utc(with_seconds.try_cast("timestamp"), TimestampType())
+    return F.when(text.rlike(_ANY_ZONE_PATTERN), zoned).otherwise(text.try_cast("timestamp_ntz"))
+
+
 def to_utc(time: ColumnOrName, data_type: DataType) -> Column:
     """A text, date or timestamp column as UTC. Values without a zone are taken to be UTC."""
     if isinstance(data_type, StringType):

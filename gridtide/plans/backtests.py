@@ -10,8 +10,7 @@ from gridtide.operators.backtests import (
     newest_fold_in_context,
     pooled_scores,
 )
-from gridtide.plans.inputs import read_backtest
-from gridtide.sources.tables import read_table
+from gridtide.plans.inputs import read_backtest, read_history
 
 
 def backtest_pooled_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,5 +40,5 @@ def forecast_horizon_cut(spark: SparkSession, tables_dir: str, horizon: int = 12
 
 def last_cutoff_view(spark: SparkSession, tables_dir: str, context_rows: int = 168) -> DataFrame:
     """What to plot for the newest fold: its forecasts and the week of load that led up to it."""
-    history = read_table(spark, tables_dir, "load_history")
+    history = read_history(spark, tables_dir)
     return newest_fold_in_context(read_backtest(spark, tables_dir), history, context_rows)

@@ -23,7 +23,6 @@ from gridtide.operators.splits import feature_gate, fold_layout, holdout_origin
 from gridtide.plans.inputs import read_expected, read_history, read_readings
 from gridtide.sources.runs import Run
 from gridtide.sources.snapshots import materialize
-from gridtide.sources.tables import read_table
 
 # Half an hour, a day and a week back, and the mean of the two days before yesterday's slot.
 _HOUSEHOLD_FEATURES = FeatureSpec(
@@ -49,7 +48,7 @@ def feature_frame(
 def seasonal_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load with its daily pattern differenced away, and then its weekly one too."""
     differences = {"diff24": 24, "diff24_168": 168}
-    history = read_table(spark, tables_dir, "load_history")
+    history = read_history(spark, tables_dir)
     series = current_series(history, lookback=sum(differences.values()))
     rows = with_differences(series, "y", differences).rows()
     return rows.where(F.col("diff24").isNotNull()).select(*HISTORY_COLUMNS, *differences)
@@ -67,13 +66,13 @@ def meter_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clock_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load exactly an hour, a day and a week earlier, and its mean over two earlier days."""
-    history = read_table(spark, tables_dir, "load_history").select("id", *HISTORY_COLUMNS)
+    history = read_history(spark, tables_dir).select("id", *HISTORY_COLUMNS)
     return clock_lags(history, lag_hours=(1, 24, 168), window_hours=(24, 71))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every date feature that a forecaster can be given, for each series and time."""
-    times = usable_rows(read_table(spark, tables_dir, "load_history")).select(*SERIES_KEY)
+    times = usable_rows(read_history(spark, tables_dir)).select(*SERIES_KEY)
     return times.distinct().withColumns(date_columns(list(DATE_FEATURES)))
 
 

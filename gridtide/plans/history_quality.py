@@ -19,7 +19,7 @@ from gridtide.operators.history import (
 from gridtide.operators.impute import fill_nearest, regularize
 from gridtide.operators.quality import missing_counts, validation_report
 from gridtide.plans.inputs import read_history
-from gridtide.sources.tables import read_as_stored, read_table
+from gridtide.sources.tables import read_as_stored
 
 
 def history_validation_report(
@@ -42,7 +42,7 @@ def column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hours that were stored more than once, with their first value and the one that counts."""
-    return repeated_hours(read_table(spark, tables_dir, "load_history"))
+    return repeated_hours(read_history(spark, tables_dir))
 
 
 def series_gap_report(
@@ -63,13 +63,13 @@ def worst_gap_series(
 
 def regularize_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series on an unbroken hourly grid, so that a lag in rows is a lag in hours."""
-    return regularize(current_series(read_table(spark, tables_dir, "load_history"), lookback=1))
+    return regularize(current_series(read_history(spark, tables_dir), lookback=1))
 
 
 def series_feature_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history with missing weather taken from the nearest rows of the same series."""
     weather = ["temperature", "humidity"]
-    series = current_series(read_table(spark, tables_dir, "load_history"))
+    series = current_series(read_history(spark, tables_dir))
     return fill_nearest(series, weather).select(*HISTORY_COLUMNS, *weather)
 
 
@@ -83,5 +83,5 @@ def sample_series(
     spark: SparkSession, tables_dir: str, n_series: int = 4, seed: int = 0
 ) -> DataFrame:
     """A few whole series to look at, drawn at random but the same for the same seed."""
-    history = read_table(spark, tables_dir, "load_history")
+    history = read_history(spark, tables_dir)
     return draw_series(history, n_series, seed).select(*HISTORY_COLUMNS)

@@ -10,13 +10,9 @@ from gridtide.operators.history import as_history
 from gridtide.operators.readings import valid_readings
 from gridtide.sources.locations import Location
 from gridtide.sources.stored import StoredTable
-from gridtide.sources.tables import (
-    SCHEMAS,
-    locate_table,
-    read_as_stored,
-    read_table,
-    require_columns,
-)
+from gridtide.sources.tables import SCHEMAS, read_as_stored, read_table, require_columns
+
+FORECAST_TABLE = "forecasts"
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +24,9 @@ def read_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station's own set of measures. Those that the declared schema knows get its types."""
     stored = read_as_stored(spark, tables_dir, "weather_hourly")
     require_columns(stored, ["obs_time"], "The weather table")
-    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["weather_hourly"])}
-    schema = StructType([declared.get(field.name, field) for field in stored.schema])
-    return spark.read.schema(schema).parquet(locate_table(spark, tables_dir, "weather_hourly").path)
+    declared = StructType.fromDDL(SCHEMAS["weather_hourly"])
+    known = (field for field in declared if field.name in stored.columns)
+    return stored.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in known})
 
 
 def read_history(
@@ -57,6 +53,17 @@ def read_expected(
     return read_as_stored(spark, tables_dir, name) if rows is None else rows
 
 
+def read_forecasts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The forecasts that scoring has stored; where it has not run yet, ``forecast_log``."""
+    folders = [f"{output_dir}/tables", tables_dir] if output_dir else [tables_dir]
+    for folder in folders:
+        if (rows := _job_output(spark, folder, FORECAST_TABLE)) is not None:
+            return rows
+    return read_table(spark, tables_dir, "forecast_log")
+
+
 def read_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored backtest with whatever candidates it has, each point once."""
     rows = read_as_stored(spark, tables_dir, "backtest_rows")

@@ -12,8 +12,9 @@ from gridtide.operators.uploads import (
     valid_uploads,
     validate_files,
 )
+from gridtide.plans.inputs import read_history
 from gridtide.sources.runs import Run
-from gridtide.sources.tables import read_as_stored, read_table
+from gridtide.sources.tables import read_as_stored
 
 
 def upload_normalize(
@@ -34,6 +35,6 @@ def upload_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series, how many hours the uploads repeat, change, add and leave alone."""
     uploaded = current_uploads(read_as_stored(spark, tables_dir, "load_uploads"))
-    stored = current_rows(read_table(spark, tables_dir, "load_history"))
+    stored = current_rows(read_history(spark, tables_dir))
     stored = stored.withColumn("temperature", finite_or_null("temperature"))
     return compare_tables({"upload": uploaded, "history": stored}, SERIES_KEY, per=["unique_id"])

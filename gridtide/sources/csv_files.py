@@ -2,32 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType, TimestampType
 
 from gridtide.errors import MissingColumnsError
-from gridtide.functions.times import parse_zoned_time, to_utc
+from gridtide.functions.columns import any_null
+from gridtide.functions.times import parse_any_time, to_utc
+from gridtide.operators.keys import join_lookup, rank_rows
 from gridtide.sources.locations import Location
+from gridtide.sources.snapshots import materialize
+from gridtide.sources.tables import SCHEMAS
+
+# An empty cell is null, but a quoted one is empty text, as in the library's own CSV snapshots.
+_DIALECT = {"header": True, "escape": '"', "nullValue": "\\N"}
+
+# What exports call their columns, in lower case and with letters only.
+_EXPORT_HEADERS = {
+    "meter_id": "meterid|meter|lclid|id",
+    "tstp": "tstp|ts|time|timestamp|datetime",
+    "energy_kwh": "(energy|kwh).*",
+}
 
 
 def read_meter_exports(spark: SparkSession, folder: str, n_files: int | None = None) -> DataFrame:
-    """Bulk exports whose three columns are meter, time and energy, as ``meter_readings``.
+    """Bulk exports with a meter, a time and an energy column, as ``meter_readings``.
 
-    Header names are ignored, and large files are split across tasks. Energy stays text and an
-    unreadable time becomes null, so that one bad row never costs a whole file. ``n_files``
-    takes only the first files by name.
+    Each file's header says which column is which; a file where that is unclear fails the read.
+    Large files are split across tasks. Times are converted to UTC. Energy stays text and an
+    unreadable time becomes null, so that one bad row never costs a whole file. ``n_files`` takes
+    only the first files by name.
     """
     location = Location(spark, str(folder))
     paths = [location.path]
     if n_files is not None:
         paths = [(location / name).path for name in location.names()[:n_files]]
-    cells = spark.read.csv(paths, "meter_id string, tstp string, energy_kwh string", header=True)
-    return cells.select(
-        "meter_id",
-        F.col("tstp").try_cast("timestamp_ntz"),
-        "energy_kwh",
-        F.col("_metadata.file_name"),
+
+    layouts = materialize(
+        _layouts(spark.read.text(paths)),
+        width=F.max(F.greatest(*_EXPORT_HEADERS)) + 1,
+        unclear=F.min(F.when(any_null(_EXPORT_HEADERS), F.col("file_path"))),
+    )
+    if unclear := layouts.figures["unclear"]:
+        raise MissingColumnsError(f"{unclear} does not name each of {list(_EXPORT_HEADERS)} once")
+
+    schema = ", ".join(f"cell{n} string" for n in range(layouts.figures["width"] or 1))
+    lines = spark.read.options(**_DIALECT).csv(paths, schema)
+    cells = lines.select(F.array("*").alias("cells"), "_metadata.file_path", "_metadata.file_name")
+    return (
+        join_lookup(cells, layouts.rows, ["file_path"], n_rows=layouts.n_rows)
+        .select(*(F.get("cells", F.col(name)).alias(name) for name in _EXPORT_HEADERS), "file_name")
+        .withColumn("tstp", parse_any_time("tstp"))
     )
 
 
@@ -49,23 +74,64 @@ def read_holiday_file(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weather_file(spark: SparkSession, path: str) -> DataFrame:
     """A file of observations with any set of measures, as ``weather_hourly``."""
-    return _read_timed(spark, path, ["obs_time", "time"])
+    cells = spark.read.options(**_DIALECT).csv(str(path), enforceSchema=False)
+    return _typed(cells, SCHEMAS["weather_hourly"], ["obs_time", "time"])
 
 
 def read_hourly_file(spark: SparkSession, path: str) -> DataFrame:
-    """A file of load or of expected features, as ``load_history`` or ``exog_hours``."""
-    return _read_timed(spark, path, ["ds", "ts", "timestamp"])
+    """A file of load or of expected features, as ``load_history`` or ``exog_hours``.
+
+    Without an ``id`` column, rows are numbered by file name and line, so a later line corrects an
+    earlier one.
+    """
+    cells = spark.read.options(**_DIALECT).csv(str(path), enforceSchema=False)
+    rows = _typed(cells, SCHEMAS["load_history"], ["ds", "ts", "timestamp"])
+    if "id" in rows.columns:
+        return rows
+    line = F.monotonically_increasing_id()
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", line).alias("_place")
+    numbered, _ = rank_rows(rows.select("*", place), ["_place"], "id")
+    return numbered.select("id", *(f"`{name}`" for name in rows.columns))
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file, the index of each needed column; null unless exactly one name fits it."""
+    headers = (
+        lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+        .groupBy("file_path")
+        .agg(F.first("value").alias("header"))
+    )
+    names = F.split(F.regexp_replace(F.lower("header"), "[^a-z,]", ""), ",")
+
+    def index(pattern: str) -> Column:
+        fitting = F.transform(names, lambda name, n: F.when(name.rlike(f"^(?:{pattern})$"), n))
+        return F.when(F.array_min(fitting) == F.array_max(fitting), F.array_min(fitting))
+
+    indexes = {name: index(pattern) for name, pattern in _EXPORT_HEADERS.items()}
+    return headers.withColumns(indexes).drop("header")
 
 
-def _read_timed(spark: SparkSession, path: str, time_names: Sequence[str]) -> DataFrame:
-    """The time column may have any of the names; it gets the first and is converted to UTC.
+def _typed(cells: DataFrame, schema: str, time_names: Sequence[str]) -> DataFrame:
+    """Give text cells their types; one that does not fit its column becomes null.
 
-    The other types are inferred, because every numeric column can become a feature.
+    The time column may have any of the names; it gets the first and is converted to UTC. Columns
+    that the schema does not know are numeric if most of their cells are, so they can be features.
     """
-    inferred = spark.read.csv(str(path), header=True, inferSchema=True).schema
-    time = next((name for name in time_names if name in inferred.names), None)
+    time = next((name for name in time_names if name in cells.columns), None)
     if time is None:
-        raise MissingColumnsError(f"{path} has none of {list(time_names)}, only {inferred.names}")
-    fields = [StructField(time, StringType()) if f.name == time else f for f in inferred]
-    cells = spark.read.csv(str(path), StructType(fields), header=True)
-    return cells.withColumn(time, parse_zoned_time(time)).withColumnRenamed(time, time_names[0])
+        raise MissingColumnsError(f"The file has none of {list(time_names)}, only {cells.columns}")
+    text = {name: F.col(f"`{name}`") for name in cells.columns if name != time}
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    if unknown := [name for name in text if name not in types]:
+        votes = (2 * F.count(text[n].try_cast("double")) > F.count(text[n]) for n in unknown)
+        is_numeric = dict(zip(unknown, cells.agg(*votes).first(), strict=True))
+        types |= {name: DoubleType() for name in unknown if is_numeric[name]}
+    typed = {name: _cast(cell, types[name]) for name, cell in text.items() if name in types}
+    timed = cells.withColumns({**typed, time: parse_any_time(time)})
+    return timed.withColumnRenamed(time, time_names[0])
+
+
+def _cast(cell: Column, data_type: DataType) -> Column:
+    """Whole numbers are often exported as "1.0"."""
+    return (cell.try_cast("double") if data_type == IntegerType() else cell).try_cast(data_type)

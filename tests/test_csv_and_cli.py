@@ -8,8 +8,12 @@ import pytest
 from gridtide.cli import main
 from gridtide.errors import ConfigError, MissingColumnsError
 from gridtide.jobs.csv_import import import_csv
+from gridtide.plans.history_quality import sample_series
+from gridtide.plans.meter_load import weather_hourly_fill
 from gridtide.sources.csv_files import read_hourly_file, read_meter_exports, read_meter_files
-from tests.support import at, rows_of
+from gridtide.sources.locations import Location
+from gridtide.sources.snapshots import write_snapshot
+from tests.support import at, rows_of, session_settings, table
 
 
 def write_lines(path, *lines):
@@ -29,6 +33,50 @@ def test_exports_keep_bad_rows_and_are_taken_in_name_order(spark, tmp_path):
     assert read_meter_exports(spark, tmp_path).count() == 3
 
 
+def test_each_export_is_read_by_its_own_header_and_in_utc(spark, tmp_path):
+    times = ["2024-03-04 05:30:00+05:30", "2024-03-03T23:00:00.000-0100", "2024-03-04T00:00Z"]
+    write_lines(tmp_path / "a.csv", "LCLid,tstp,energy(kWh/hh)", *(f'"",{t},1' for t in times))
+    write_lines(tmp_path / "b.csv", "energy_kwh,note,tstp,meter_id", *[f"0.5,,{at()},1001"] * 40)
+    write_lines(tmp_path / "c.csv", "", "meter_id,tstp,energy_kwh", f",{at()},")
+    write_lines(tmp_path / "empty.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        assert rows_of(read_meter_exports(spark, tmp_path)) == [
+            (None, at(), None, "c.csv"),
+            *[("", at(), "1", "a.csv")] * 3,
+            *[("1001", at(), "0.5", "b.csv")] * 40,
+        ]
+
+
+@pytest.mark.parametrize("header", ["who,tstp,kwh", "id,meter_id,tstp,kwh"])
+def test_an_export_with_an_unclear_header_is_rejected(spark, tmp_path, header):
+    write_lines(tmp_path / "unclear.csv", header, f"m,{at()},1")
+    with pytest.raises(MissingColumnsError, match="unclear.csv"):
+        read_meter_exports(spark, tmp_path)
+
+
+def test_imported_load_without_ids_is_corrected_by_its_later_lines(spark, tmp_path):
+    write_lines(tmp_path / "in/1.csv", "unique_id,ds,y", f"007,{at()},9", f"007,{at(1)},2")
+    later = [f"007,{at()},8", f"007,{at()},1", f"007,{at(1)},Null"]
+    write_lines(tmp_path / "in/2.csv", "unique_id,ds,y", *later)
+    import_csv(spark, tmp_path / "in", tmp_path, "load_history")
+    assert rows_of(sample_series(spark, tmp_path)) == [("007", at(), 1.0), ("007", at(1), 2.0)]
+
+
+def test_a_csv_snapshot_can_be_imported_again(spark, tmp_path):
+    rows = [(5, "", at(0, 0, 1e-6), 0.1, 1, None, 0.5, 3), (6, None, at(1), None, 0, 2.0, 0.5, 3)]
+    folder = Location(spark, str(tmp_path / "snapshot"))
+    write_snapshot(table(spark, "load_history", rows), folder, file_format="csv")
+    assert rows_of(import_csv(spark, folder.path, tmp_path, "load_history")) == rows
+
+
+def test_a_weather_cell_that_is_no_number_is_filled_like_a_missing_one(spark, tmp_path):
+    lines = [f"{at()},4,1,sun", f"{at(1)},Null,Null,rain", f"{at(2)},6.5,3,sun"]
+    path = write_lines(tmp_path / "w.csv", "time,temperature,dew_point,icon", *lines)
+    import_csv(spark, path, tmp_path, "weather_hourly")
+    filled = rows_of(weather_hourly_fill(spark, tmp_path), "ds", "temperature", "dew_point")
+    assert filled == [(at(), 4.0, 1.0), (at(1), 4.0, 1.0), (at(2), 6.5, 3.0)]
+
+
 def test_resent_files_are_read_whole_with_their_arrival_in_utc(spark, tmp_path):
     seconds = 1709510400
     os.utime(write_lines(tmp_path / "r.csv", "a", "", "b"), (seconds, seconds))
@@ -37,7 +85,7 @@ def test_resent_files_are_read_whole_with_their_arrival_in_utc(spark, tmp_path):
 
 def test_an_hourly_file_may_name_its_time_differently(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", "timestamp,y", "2024-03-04T05:30:00+05:30,1.5")
-    assert read_hourly_file(spark, path).first().asDict() == {"ds": at(), "y": 1.5}
+    assert read_hourly_file(spark, path).first().asDict() == {"id": 0, "ds": at(), "y": 1.5}
     with pytest.raises(MissingColumnsError, match="when"):
         read_hourly_file(spark, write_lines(tmp_path / "b.csv", "when,y", "1,2"))
 
