@@ -1,8 +1,12 @@
-"""Serving stored forecasts and measuring them against the load that followed."""
+"""Serving stored forecasts and measuring them against the load that followed.
+
+Given the output folder of the scoring jobs, these queries read the table that those jobs wrote.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.config import DEFAULT_SETTINGS, Settings
 from gridtide.functions.metrics import ABSOLUTE_METRICS, bias, error_aggregates, mae, rmse
 from gridtide.operators.forecasts import (
     FORECAST_COLUMNS,
@@ -14,33 +18,47 @@ from gridtide.operators.forecasts import (
 )
 from gridtide.operators.keys import join_lookup
 from gridtide.operators.sketches import approximate_quantiles
+from gridtide.plans.inputs import read_forecasts, read_history
 from gridtide.sources.runs import Run
-from gridtide.sources.tables import read_table
 
 
 def forecast_vs_actual(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write and return every stored forecast whose hour was measured, with its error."""
+    errors = forecast_errors(*_inputs(spark, tables_dir, output_dir, settings))
     with Run(spark, "forecast_vs_actual", output_dir) as run:
-        pairs = run.snapshot("pairs", forecast_errors(*_forecasts_and_history(spark, tables_dir)))
+        pairs = run.snapshot("pairs", errors)
         run.report(pairs=pairs.n_rows, nothing_overlaps=not pairs.n_rows)
     return pairs.rows
 
 
-def accuracy_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accuracy_by_horizon(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Error and bias for each step ahead, and how many of its forecasts could be judged."""
     errors = error_aggregates(metrics={**ABSOLUTE_METRICS, "bias": bias})
-    judged = with_actuals(*_forecasts_and_history(spark, tables_dir), how="left")
+    judged = with_actuals(*_inputs(spark, tables_dir, output_dir, settings), how="left")
     return judged.groupBy("horizon_index").agg(F.count("*").alias("n_forecasts"), *errors)
 
 
-def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_skill(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Per series, the share of the error of "same hour yesterday" that stored forecasts avoid.
 
     A negative ``skill`` marks a series that the shared model serves worse than no model would.
     """
-    compared = with_baseline(*_forecasts_and_history(spark, tables_dir), season_hours=24)
+    compared = with_baseline(*_inputs(spark, tables_dir, output_dir, settings), season_hours=24)
     scores = compared.groupBy("unique_id").agg(
         *error_aggregates(metrics={"rmse": rmse}),
         rmse(F.col("y"), F.col("y_naive")).alias("rmse_naive"),
@@ -48,23 +66,28 @@ def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.withColumn("skill", 1 - F.try_divide("rmse", "rmse_naive"))
 
 
-def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_forecasts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each series and hour, the forecast that was made last."""
-    return freshest(read_table(spark, tables_dir, "forecast_log"))
+    return freshest(read_forecasts(spark, tables_dir, output_dir))
 
 
 def series_forecast_lookup(
-    spark: SparkSession, tables_dir: str, unique_id: str = "feeder_1"
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, unique_id: str = "feeder_1"
 ) -> DataFrame:
     """The newest forecast of one series, hour by hour."""
-    return newest_of_series(read_table(spark, tables_dir, "forecast_log"), unique_id)
+    return newest_of_series(read_forecasts(spark, tables_dir, output_dir), unique_id)
 
 
 def origin_metrics_records(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Keep one JSON record of accuracy per scoring run; a rerun replaces the records it redoes."""
-    pairs = forecast_errors(*_forecasts_and_history(spark, tables_dir))
+    pairs = forecast_errors(*_inputs(spark, tables_dir, output_dir, settings))
     records = pairs.groupBy("forecast_origin_ts").agg(
         F.count_distinct("unique_id").alias("n_series"),
         *error_aggregates(metrics={"rmse_test": rmse, "mae_test": mae}),
@@ -75,20 +98,30 @@ def origin_metrics_records(
     return table.read()
 
 
-def approx_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_error_quantiles(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """For each step ahead, the estimated median error and the range that holds 90% of errors."""
-    pairs = forecast_errors(*_forecasts_and_history(spark, tables_dir))
+    pairs = forecast_errors(*_inputs(spark, tables_dir, output_dir, settings))
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return approximate_quantiles(pairs, "horizon_index", "error", quantiles, count_as="n_points")
 
 
-def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_intervals(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """The freshest forecasts with the range that held 90% of past loads so many steps ahead.
 
     The bounds are null for a step whose forecasts have never been measured.
     """
-    forecasts = freshest(read_table(spark, tables_dir, "forecast_log"))
-    errors = approx_error_quantiles(spark, tables_dir)
+    forecasts = freshest(read_forecasts(spark, tables_dir, output_dir))
+    errors = approx_error_quantiles(spark, tables_dir, output_dir, settings)
     return join_lookup(forecasts, errors, ["horizon_index"], "left").select(
         *FORECAST_COLUMNS,
         (F.col("y_pred") + F.col("p05")).alias("y_low"),
@@ -96,6 +129,7 @@ def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _forecasts_and_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    forecasts = read_table(spark, tables_dir, "forecast_log")
-    return forecasts, read_table(spark, tables_dir, "load_history")
+def _inputs(
+    spark: SparkSession, tables_dir: str, output_dir: str | None, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    return read_forecasts(spark, tables_dir, output_dir), read_history(spark, tables_dir, settings)
