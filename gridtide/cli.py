@@ -107,8 +107,11 @@ def _run(arguments: argparse.Namespace) -> None:
             options[name] = value
     if unknown := [name for name in options if name not in parameters]:
         raise ConfigError(f"{arguments.name} takes {list(parameters)}, not {unknown}")
-    if "settings" in options:
-        options["settings"] = parameters["settings"].default.with_file(options["settings"])
+    if "settings" in parameters:
+        # A scheduler sees only the exit status, so a run that stores nothing has to fail.
+        settings = parameters["settings"].default.with_config({"runs": {"fail_on_refusal": True}})
+        file = options.get("settings")
+        options["settings"] = settings.with_file(file) if file else settings
     _present(function(_session(), arguments.tables, **options), arguments)
 
 

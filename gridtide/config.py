@@ -104,6 +104,22 @@ class ScoringSettings:
     feature_table: str = "exog_hours"
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """How runs end and recur.
+
+    Attributes:
+        fail_on_refusal: Whether a result that is unfit to store raises an error. Otherwise the job
+            warns, stores nothing and returns the result for inspection.
+        catch_up: Whether a recurring job replays every missed run, not only the newest due one.
+        lease_minutes: How long a recurring run that died keeps others out. A live one renews it.
+    """
+
+    fail_on_refusal: bool = False
+    catch_up: bool = True
+    lease_minutes: int = 15
+
+
 @dataclass(frozen=True)
 class DatabaseSettings:
     """The PostgreSQL database of the database jobs. Its password is never a setting.
@@ -135,6 +151,7 @@ class Settings:
     models: tuple[Candidate, ...] = DEFAULT_CANDIDATES
     training: TrainingSettings = TrainingSettings()
     scoring: ScoringSettings = ScoringSettings()
+    runs: RunSettings = RunSettings()
     database: DatabaseSettings = DatabaseSettings()
 
     def with_config(self, config: Mapping[str, Any]) -> Settings:

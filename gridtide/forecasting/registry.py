@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.errors import NoModelError
 from gridtide.forecasting.forecaster import Forecaster
-from gridtide.forecasting.saved_models import SavedModel
+from gridtide.forecasting.saved_models import SavedModel, best_saved_model
 from gridtide.sources.locations import Journal, Location
 from gridtide.sources.tables import SCHEMAS, small_table
 
@@ -38,15 +38,16 @@ class ModelRegistry:
         self._folder = output_folder / "registry"
         self._model_name = model_name
         self._promotions = Journal(self._folder / "promotions")
+        self._saved_bests = Journal(self._folder / "saved_bests")
         self._records = Journal(self._folder / "records")
 
     def champion(self) -> Champion | None:
-        """The model in use, if there is one."""
+        """The model that was promoted or adopted last, if there is one."""
         version = self._promotions.length()
         return self.version(version) if version else None
 
     def require_champion(self) -> Champion:
-        """The model in use."""
+        """Like ``champion``, but fails without a model."""
         champion = self.champion()
         if champion is None:
             raise NoModelError(f"No model has been promoted in {self._folder.path}")
@@ -68,14 +69,28 @@ class ModelRegistry:
         version = self._promotions.append(entry, after=beats.version if beats else 0)
         return Champion(version, forecaster, metrics)
 
-    def start_from(self, model: SavedModel | None) -> Champion | None:
-        """Adopt an existing model if nothing was promoted yet; return the model in use."""
-        champion = self.champion()
-        if champion is None and model is not None:
-            metrics = self.log({"model_version": model.version})
-            return self.promote(model.forecaster, metrics, beats=None)
+    def in_use(self, tables_dir: str) -> Champion | None:
+        """The model in use, which every job and stream resolves here.
+
+        It is the newer of two decisions: the last promotion, or the best of ``saved_models``, which
+        is adopted whenever that table names another version than it did before.
+        """
+        best, champion = self._new_best(tables_dir), self.champion()
+        if best is not None:
+            metrics = self.log({"model_version": best.version})
+            champion = self.promote(best.forecaster, metrics, beats=champion)
+            self._saved_bests.append({"model_version": best.version})
         return champion
 
+    def require_in_use(self, tables_dir: str) -> Champion:
+        """Like ``in_use``, but fails without a model."""
+        return self.in_use(tables_dir) or self.require_champion()
+
+    def pass_over_saved(self, tables_dir: str) -> None:
+        """Note the current best of ``saved_models`` as known, without putting it into use."""
+        if best := self._new_best(tables_dir):
+            self._saved_bests.append({"model_version": best.version})
+
     def log(self, metrics: Mapping[str, Any]) -> dict[str, Any]:
         """Log a run's metrics and return them with a ``run_id``; logging those again amends it."""
         n_records = self._records.length()
@@ -98,3 +113,9 @@ class ModelRegistry:
         as_text = schema.replace("timestamp_ntz", "string")
         records = spark.read.json((self._folder / "records").path, as_text)
         return records.withColumn("logged_at", F.col("logged_at").cast("timestamp_ntz"))
+
+    def _new_best(self, tables_dir: str) -> SavedModel | None:
+        best, n_seen = best_saved_model(self._folder.spark, tables_dir), self._saved_bests.length()
+        if best and n_seen and self._saved_bests.entry(n_seen)["model_version"] == best.version:
+            return None
+        return best

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from gridtide.config import DEFAULT_SETTINGS, Settings
 from gridtide.errors import DataQualityError
+from gridtide.forecasting.registry import ModelRegistry
 from gridtide.functions.numbers import finite_or_null
 from gridtide.jobs.meter_etl import build_group_load
 from gridtide.jobs.scoring import score
-from gridtide.jobs.training import adopt_saved_model, train
+from gridtide.jobs.training import train
 from gridtide.operators.calendar import numeric_columns
+from gridtide.operators.compare import with_outcome
 from gridtide.operators.forecasts import FORECAST_KEY, current_deliveries, rejected_deliveries
 from gridtide.operators.history import SERIES_KEY, as_history, current_rows, latest_time
 from gridtide.operators.horizon import expected_features
@@ -44,8 +46,8 @@ def database_table_io(
     with Run(spark, "database_sync", output_dir) as run:
         database = connect(run, settings)
         run.quarantine("deliveries", rejected_deliveries(deliveries))
-        _replace_inputs(run, database, load, features, settings)
-        _upsert_forecasts(run, database, forecasts, settings)
+        replace_inputs(run, database, load, features, settings)
+        upsert_forecasts(run, database, forecasts, settings)
         return run.snapshot("series_status", series_status(database, settings)).rows
 
 
@@ -56,10 +58,10 @@ def database_etl_job(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Build group load and its feature calendar from meter exports, and load the database."""
-    with Run(spark, "database_etl", output_dir) as run:
+    with Run(spark, "database_etl", output_dir, settings.runs.fail_on_refusal) as run:
         load, calendar = build_group_load(run, tables_dir, settings.meters)
         if not run.is_refused:
-            _replace_inputs(run, connect(run, settings), load, calendar, settings)
+            replace_inputs(run, connect(run, settings), load, calendar, settings)
     return load
 
 
@@ -70,8 +72,8 @@ def database_training_job(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run training on the database's recent load, and return the forecasts of the test day."""
-    with Run(spark, "database_training", output_dir) as run:
-        adopt_saved_model(run, tables_dir)
+    with Run(spark, "database_training", output_dir, settings.runs.fail_on_refusal) as run:
+        ModelRegistry(run.home).in_use(tables_dir)
         return train(run, _extract_history(run, connect(run, settings), settings), settings)
 
 
@@ -81,10 +83,13 @@ def database_scoring_job(
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Forecast from the database's recent load and coming features, and upsert into it."""
+    """Forecast from the database's recent load and coming features, and upsert into it.
+
+    Returns the database's forecast table, with what happened to each row.
+    """
     with Run(spark, "database_scoring", output_dir) as run:
-        step = adopt_saved_model(run, tables_dir).require_champion().forecaster.spec.step
-        database = connect(run, settings)
+        step = ModelRegistry(run.home).require_in_use(tables_dir).forecaster.spec.step
+        database, table = connect(run, settings), settings.database.forecast_table
         history = _extract_history(run, database, settings)
         origin = latest_time(history)
         if origin is None:
@@ -92,8 +97,12 @@ def database_scoring_job(
         end = origin + settings.scoring.horizon * step
         exog = database.read_after(settings.scoring.feature_table, origin, end)
         forecasts = score(run, history, exog, origin, settings)
-        _upsert_forecasts(run, database, forecasts, settings)
-    return forecasts
+
+        before = forecasts.limit(0)
+        if database.has_table(table):
+            before = run.snapshot("earlier_forecasts", database.read_after(table, origin, end)).rows
+        upsert_forecasts(run, database, forecasts, settings)
+    return with_outcome(database.read(table), before, forecasts, FORECAST_KEY)
 
 
 def connect(run: Run, settings: Settings) -> Database:
@@ -110,6 +119,21 @@ def connect(run: Run, settings: Settings) -> Database:
     return replace(database, connections=configured.connections)
 
 
+def replace_inputs(
+    run: Run, database: Database, load: DataFrame, features: DataFrame, settings: Settings
+) -> None:
+    """Replace the database's load and feature tables by rows that hold each key once."""
+    n_load = database.replace(settings.history.table, _finite_only(load), SERIES_KEY, ["y"])
+    n_features = database.replace(settings.scoring.feature_table, _finite_only(features), ["ds"])
+    run.report(load_rows=n_load, feature_rows=n_features)
+
+
+def upsert_forecasts(run: Run, database: Database, rows: DataFrame, settings: Settings) -> None:
+    """Merge forecasts into the database's forecast table, all or nothing."""
+    table, values = settings.database.forecast_table, ["horizon_index", "y_pred"]
+    run.report(forecast_rows=database.upsert(table, rows, FORECAST_KEY, values))
+
+
 def series_status(database: Database, settings: Settings) -> DataFrame:
     """Per series: its recent load, its stored forecasts and the coming hours that have features."""
     load = (
@@ -148,18 +172,6 @@ def _extract_history(run: Run, database: Database, settings: Settings) -> DataFr
     return run.snapshot("extract", as_history(recent, *names.role_columns)).rows
 
 
-def _replace_inputs(
-    run: Run, database: Database, load: DataFrame, features: DataFrame, settings: Settings
-) -> None:
-    n_load = database.replace(settings.history.table, _finite_only(load), SERIES_KEY)
-    n_features = database.replace(settings.scoring.feature_table, _finite_only(features), ["ds"])
-    run.report(load_rows=n_load, feature_rows=n_features)
-
-
-def _upsert_forecasts(run: Run, database: Database, rows: DataFrame, settings: Settings) -> None:
-    run.report(forecast_rows=database.upsert(settings.database.forecast_table, rows, FORECAST_KEY))
-
-
 def _finite_only(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null, since not every database can store them."""
     doubles = [name for name, data_type in rows.dtypes if data_type == "double"]

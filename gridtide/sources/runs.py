@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> Location:
-    """The named output folder, or a new scratch folder for a trial run."""
+    """The named output folder, or else a new scratch folder."""
     return scratch_folder(spark, job) if output_dir is None else Location(spark, str(output_dir))
 
 
@@ -34,10 +34,16 @@ class Run:
     alone goes to a new folder in ``<output_dir>/runs``, which ends up with a ``report.json``.
     """
 
-    def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: str,
+        output_dir: str | None = None,
+        fail_on_refusal: bool = False,
+    ):
         self.spark = spark
         self.job = job
-        self.is_trial = output_dir is None
+        self.fail_on_refusal = fail_on_refusal
         self.home = output_folder(spark, job, output_dir)
         started = datetime.now(timezone.utc)
         self.folder = (self.home / "runs").fresh(f"{job}-{started:%Y%m%dT%H%M%S}")
@@ -57,9 +63,7 @@ class Run:
 
     def child(self, job: str) -> Run:
         """A further run on the same output folder."""
-        child = Run(self.spark, job, self.home.path)
-        child.is_trial = self.is_trial
-        return child
+        return Run(self.spark, job, self.home.path, self.fail_on_refusal)
 
     def table(self, name: str, keys: Sequence[str] = (), **options: Any) -> StoredTable:
         """A lasting table of the output folder."""
@@ -81,12 +85,8 @@ class Run:
         self.figures.update(figures)
 
     def refuse(self, reason: str) -> None:
-        """Declare the result unfit to store.
-
-        This fails a real run. A trial run has no readers to mislead, so it only warns, and the
-        job returns what it found for inspection.
-        """
+        """Declare the result unfit to store: fail if the run was told to, and otherwise warn."""
         self.report(refused=reason)
-        if not self.is_trial:
+        if self.fail_on_refusal:
             raise DataQualityError(f"{self.job} stored nothing: {reason}")
         logger.warning("%s stored nothing: %s", self.job, reason)

@@ -22,6 +22,8 @@ from gridtide.sources.tables import small_table
 from gridtide.tuning import broadcast_rows
 
 _MOST_PARTS = 8
+_MOST_REWRITTEN_PER_ROW = 32
+_SMALLEST_WRITE_ROWS = 10_000
 
 
 class StoredTable:
@@ -33,7 +35,6 @@ class StoredTable:
         prefer: Columns whose highest value decides between versions of a row. Without them, or
             on ties, the later write wins.
         schema: What ``read`` returns before the first write.
-        cluster_by: A column to sort each file by, so that filters on it skip data.
         file_format: ``parquet``, ``json`` or ``csv``.
     """
 
@@ -44,14 +45,12 @@ class StoredTable:
         *,
         prefer: Sequence[str] = (),
         schema: str | None = None,
-        cluster_by: str | None = None,
         file_format: str = "parquet",
     ):
         self.folder = folder
         self.keys = list(keys)
         self.prefer = list(prefer)
         self._schema = schema
-        self._cluster_by = cluster_by
         self._file_format = file_format
         self._journal = Journal(folder / "journal")
 
@@ -61,13 +60,14 @@ class StoredTable:
         _, entry = cls(folder)._current()
         if entry is None:
             raise FileNotFoundError(f"No table is stored in {folder.path}")
-        return cls(folder, **entry["layout"])
+        layout = entry["layout"]
+        return cls(folder, **{name: layout[name] for name in ("keys", "prefer", "file_format")})
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self._journal.length() > 0
 
-    def last_tag(self) -> str | None:
+    def last_tag(self) -> int | None:
         """The tag of the newest commit, by which a retried writer sees that it got through."""
         _, entry = self._current()
         return entry and entry["tag"]
@@ -83,16 +83,14 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, **figures: Column) -> Snapshot:
         """Write rows, at most one per key, without making them visible yet."""
-        if self._cluster_by:
-            rows = rows.sortWithinPartitions(self._cluster_by)
         folder = self.folder.fresh("part")
         return write_snapshot(rows, folder, file_format=self._file_format, **figures)
 
-    def replace(self, rows: DataFrame | Snapshot) -> Snapshot:
+    def replace(self, rows: DataFrame | Snapshot, tag: int | None = None) -> Snapshot:
         """Make these rows, or this staged snapshot, the whole table."""
         version = self._journal.length()
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
-        self._commit(version, [_describe(staged)], staged.rows.schema, tag=None)
+        self._commit(version, [_describe(staged)], staged.rows.schema, tag)
         return staged
 
     def create_if_absent(self, rows: DataFrame) -> None:
@@ -101,7 +99,7 @@ class StoredTable:
             staged = self.stage(rows)
             self._commit(0, [_describe(staged)], staged.rows.schema, tag=None)
 
-    def upsert(self, rows: DataFrame | Snapshot, tag: str | None = None) -> Snapshot:
+    def upsert(self, rows: DataFrame | Snapshot, tag: int | None = None) -> Snapshot:
         """Insert or update these rows, or this staged snapshot, which hold each key once."""
         version, entry = self._current()
         staged = rows if isinstance(rows, Snapshot) else self.stage(rows)
@@ -128,24 +126,23 @@ class StoredTable:
         version = self._journal.length()
         return version, self._journal.entry(version) if version else None
 
-    def _commit(self, version: int, parts: list[dict], schema: StructType, tag: str | None) -> None:
-        layout = {
-            "keys": self.keys,
-            "prefer": self.prefer,
-            "cluster_by": self._cluster_by,
-            "file_format": self._file_format,
-        }
+    def _commit(self, version: int, parts: list[dict], schema: StructType, tag: int | None) -> None:
+        layout = {"keys": self.keys, "prefer": self.prefer, "file_format": self._file_format}
         entry = {"parts": parts, "schema": schema.jsonValue(), "layout": layout, "tag": tag}
         self._journal.append(entry, after=version)
 
     def _fold(self, parts: list[dict], schema: StructType) -> list[dict]:
-        """Keep the list short; a large part is rewritten only once later ones outweigh it."""
-        if len(parts) <= _MOST_PARTS:
-            return parts
+        """Keep the list short, at a cost in proportion to the newest part.
+
+        A part is rewritten once later ones outweigh it, unless that is far more work than the write
+        itself. Merging such large parts is left to ``compact``.
+        """
         sizes = [part["n_rows"] for part in parts]
-        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-        first = next(outweighed, len(parts) - 2)
-        return [*parts[:first], _describe(self.stage(self._combine(parts[first:], schema)))]
+        affordable = _MOST_REWRITTEN_PER_ROW * max(sizes[-1], _SMALLEST_WRITE_ROWS)
+        for first, size in enumerate(sizes[:-1] if len(parts) > _MOST_PARTS else []):
+            if 2 * size <= sum(sizes[first:]) <= affordable:
+                return [*parts[:first], _describe(self.stage(self._combine(parts[first:], schema)))]
+        return parts
 
     def _combine(self, parts: list[dict], schema: StructType) -> DataFrame:
         """One row per key. Few changes are applied without shuffling the full load."""

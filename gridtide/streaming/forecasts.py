@@ -1,6 +1,6 @@
 """Streams on arriving forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import is_finite
@@ -13,8 +13,9 @@ from gridtide.operators.forecasts import (
 from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, usable_rows
 from gridtide.sources.locations import Location
 from gridtide.sources.runs import stream_folder
+from gridtide.sources.snapshots import Snapshot, materialize
 from gridtide.sources.tables import read_optional, stream_table
-from gridtide.streaming.live_table import ArrivalLog, LiveTable
+from gridtide.streaming.live_table import DayLog, LiveTable
 from gridtide.threads import side_by_side
 
 
@@ -27,7 +28,7 @@ class DeliveredForecasts(LiveTable):
         undelivered = initial.withColumn("delivery_id", F.lit(None).cast("long"))
         self._forecasts.create_if_absent(undelivered)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: int) -> None:
         side_by_side(
             self.spark,
             lambda: self._forecasts.upsert(current_deliveries(batch)),
@@ -42,17 +43,21 @@ class SeriesAccuracy(LiveTable):
     """Each series' forecast errors, from one stream that carries forecasts and actual load.
 
     Errors are summed per series and day. A batch pairs only the days that it touches again, so a
-    corrected actual replaces the old one in all its pairs, and then adds up the series' days.
+    corrected actual replaces the old one in all its pairs, and then updates the series' totals.
     """
 
     _DAY_KEY = ("unique_id", "day")
+    _SUMS = ("n_points", "squared", "absolute")
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._forecasts = ArrivalLog(folder / "forecasts", "ds", FORECAST_KEY)
-        self._actuals = ArrivalLog(folder / "actuals", "ds", SERIES_KEY)
-        self._daily = self.table("daily_errors", self._DAY_KEY)
-        schema = "unique_id string, n_points bigint, rmse double, mae double"
+        self._forecasts = DayLog(folder / "forecasts", "ds", FORECAST_KEY)
+        self._actuals = DayLog(folder / "actuals", "ds", SERIES_KEY)
+        self._daily = DayLog(folder / "daily_errors", "day", self._DAY_KEY)
+        schema = (
+            "unique_id string, n_points bigint, squared double, absolute double, peak double, "
+            "rmse double, mae double"
+        )
         self._accuracy = self.table("accuracy", ["unique_id"], schema=schema)
 
     @staticmethod
@@ -62,7 +67,7 @@ class SeriesAccuracy(LiveTable):
         measured = usable_rows(history).select("id", *HISTORY_COLUMNS)
         return predicted.unionByName(measured, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: int) -> None:
         is_actual = F.col("y").isNotNull()
         predicted, measured = side_by_side(
             self.spark,
@@ -72,32 +77,56 @@ class SeriesAccuracy(LiveTable):
         self._forecasts.add(predicted)
         self._actuals.add(measured)
 
+        # Totals add up, so a batch must enter them only once.
+        if self._accuracy.last_tag() != tag:
+            days = self._daily.stage(self._pair(predicted, measured).withColumn("id", F.lit(tag)))
+            self._daily.add(days)
+            self._accuracy.upsert(self._totals(days, tag), tag)
+
+    def read(self) -> DataFrame:
+        return self._accuracy.read().select("unique_id", "n_points", "rmse", "mae")
+
+    def _pair(self, predicted: Snapshot, measured: Snapshot) -> DataFrame:
+        """The error sums of each series and day that a batch touches."""
         key, error = list(self._DAY_KEY), F.col("y") - F.col("y_pred")
         touched = predicted.rows.select(key).union(measured.rows.select(key)).distinct()
-        days = self._daily.upsert(
+        return (
             self._forecasts.on_days_of(predicted, measured)
             .join(touched, key, "left_semi")
             .join(self._actuals.on_days_of(measured, predicted), [*key, "ds"])
             .groupBy(key)
-            .agg(
-                F.count("*").alias("n"),
-                F.sum(error * error).alias("squared"),
-                F.sum(F.abs(error)).alias("absolute"),
-            )
-        )
-        self._accuracy.upsert(
-            self._daily.read()
-            .join(days.rows, "unique_id", "left_semi")
-            .groupBy("unique_id")
-            .agg(
-                F.sum("n").alias("n_points"),
-                F.sqrt(F.sum("squared") / F.sum("n")).alias("rmse"),
-                (F.sum("absolute") / F.sum("n")).alias("mae"),
-            )
+            .agg(F.count("*"), F.sum(error * error), F.sum(F.abs(error)))
+            .toDF(*key, *self._SUMS)
         )
 
-    def read(self) -> DataFrame:
-        return self._accuracy.read()
+    def _totals(self, days: Snapshot, tag: int) -> DataFrame:
+        """The touched series' totals, with the days' earlier sums exchanged for the new ones.
+
+        Taking out a huge error would leave mostly rounding noise. A series whose total has fallen
+        far below its ``peak`` is therefore summed afresh from all its days.
+        """
+        earlier = self._daily.on_days_of(days, where=F.col("id") < tag)
+        replaced = earlier.join(days.rows, list(self._DAY_KEY), "left_semi")
+        changes = days.rows.unionByName(replaced.withColumns({s: -F.col(s) for s in self._SUMS}))
+        stored = self._accuracy.read().join(days.rows, "unique_id", "left_semi")
+        is_precise = ~F.isnan("squared") & (F.col("squared") >= F.col("peak") * 1e-4)
+        totals = materialize(
+            self._summed(stored.unionByName(changes, allowMissingColumns=True), F.max("peak")),
+            n_precise=F.count_if(is_precise),
+        )
+        if totals.figures["n_precise"] == totals.n_rows:
+            return totals.rows
+        all_days = self._daily.on_all_days(days.rows.schema)
+        their_days = all_days.join(totals.rows.where(~is_precise), "unique_id", "left_semi")
+        return totals.rows.where(is_precise).unionByName(self._summed(their_days, F.lit(0.0)))
+
+    def _summed(self, rows: DataFrame, earlier_peak: Column) -> DataFrame:
+        return rows.groupBy("unique_id").agg(
+            *(F.sum(name).alias(name) for name in self._SUMS),
+            F.greatest(earlier_peak, F.sum("squared")).alias("peak"),
+            F.sqrt(F.sum("squared") / F.sum("n_points")).alias("rmse"),
+            (F.sum("absolute") / F.sum("n_points")).alias("mae"),
+        )
 
 
 def stream_forecast_upsert(

@@ -1,8 +1,8 @@
 """The frame shared by all streams.
 
 Late rows must count however late they are, so no watermark could ever release Spark's state
-store. State is kept in stored tables instead, and a micro-batch reads and rewrites only the keys
-that it touches. Every step can be repeated, which makes a restart from the checkpoint exact.
+store. State is kept in files instead, and a micro-batch reads only the days and series that it
+touches. Every step can be repeated, which makes a restart from the checkpoint exact.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridtide.functions.times import day_of
 from gridtide.operators.keys import keep_last
 from gridtide.sources.locations import Location
-from gridtide.sources.snapshots import Snapshot
+from gridtide.sources.snapshots import Snapshot, materialize
 from gridtide.sources.stored import StoredTable
 
 
@@ -30,7 +31,7 @@ class LiveTable(ABC):
         self.spark = folder.spark
 
     @abstractmethod
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: int) -> None:
         """Take in a micro-batch. After a stop, the last one may come again under the same tag."""
 
     @abstractmethod
@@ -41,7 +42,7 @@ class LiveTable(ABC):
         """Start the stream: at an interval such as ``"1 minute"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            source.writeStream.foreachBatch(lambda batch, n: self.apply(batch, f"batch-{n}"))
+            source.writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -56,40 +57,55 @@ class LiveTable(ABC):
         """One of this stream's tables."""
         return StoredTable(self.folder / name, keys, **options)
 
-    def quarantine(self, rows: DataFrame, tag: str) -> None:
+    def quarantine(self, rows: DataFrame, tag: int) -> None:
         """Append a batch's rejected rows to the table ``quarantine``, once."""
         table = self.table("quarantine")
         if table.last_tag() != tag:
             table.upsert(rows, tag)
 
 
-class ArrivalLog:
-    """All rows that have arrived, laid out for reading a few days of them.
+class DayLog:
+    """Rows in one Parquet folder per day, so that a batch lists and opens only its own days.
+
+    Files are only ever added. A batch that is repeated after a stop may thus be there twice, in
+    whole or in part, and whoever reads the log must not mind repeats.
 
     Args:
         folder: Where the log lives.
         time: The column that gives a row its ``day``.
-        keys: If given, only the row with the highest ``id`` is kept for each key.
+        keys: If given, only the row with the highest ``id`` counts for each key.
     """
 
     def __init__(self, folder: Location, time: str, keys: Sequence[str] = ()):
-        self._time, self._keys = time, keys
-        identity = {"keys": ["day", *keys], "prefer": ["id"]} if keys else {}
-        self._table = StoredTable(folder, cluster_by="day", **identity)
+        self.folder, self._time, self._keys = folder, time, keys
 
     def stage(self, rows: DataFrame) -> Snapshot:
-        """Write a batch's rows, with their ``day``, without adding them yet."""
-        winners = keep_last(rows, self._keys, ["id"]) if self._keys else rows
-        dated = winners.withColumn("day", day_of(self._time))
-        return self._table.stage(dated, days=F.collect_set("day"))
+        """Compute a batch's rows, with their ``day``, without adding them yet."""
+        dated = self._winners(rows).withColumn("day", day_of(self._time))
+        return materialize(dated, days=F.collect_set(F.col("day").cast("string")))
 
     def add(self, arrived: Snapshot) -> None:
-        """Add a staged batch. With keys, adding it twice changes nothing."""
-        self._table.upsert(arrived)
+        """Add a staged batch. A day gets one file, or several if it has many rows."""
+        by_day = arrived.rows.hint("rebalance", "day")
+        by_day.write.parquet(self.folder.path, mode="append", partitionBy="day")
 
-    def on_days_of(self, own: Snapshot, *others: Snapshot) -> DataFrame:
+    def on_days_of(
+        self, own: Snapshot, *others: Snapshot, where: Column | None = None
+    ) -> DataFrame:
         """The logged rows of the days that a batch of this log, or of other logs, touches."""
-        if not self._table.exists():
-            return own.rows.limit(0)
         days = {day for arrived in (own, *others) for day in arrived.figures["days"]}
-        return self._table.read().where(F.col("day").isin(sorted(days)))
+        folders = (self.folder / f"day={day}" for day in sorted(days))
+        paths = [folder.path for folder in folders if folder.exists()]
+        rows = self._read(own.rows.schema, paths) if paths else own.rows.limit(0)
+        return self._winners(rows if where is None else rows.where(where))
+
+    def on_all_days(self, schema: StructType) -> DataFrame:
+        """The whole log, once a batch has been added to it."""
+        return self._winners(self._read(schema, [self.folder.path]))
+
+    def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(schema)
+        return reader.option("basePath", self.folder.path).parquet(*paths)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self._keys, ["id"]) if self._keys else rows

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.operators.blocks import merge_blocks, pack_blocks
 from gridtide.operators.calendar import weather_means, with_holiday_flag
+from gridtide.operators.keys import join_lookup
 from gridtide.operators.meter_csv import RESEND_ORDER, newest_lines, parse_lines, rejected_lines
 from gridtide.operators.readings import READING_KEY, rejected_readings, valid_readings
 from gridtide.operators.rollup import hourly_load_of_blocks, total_load_of_blocks
 from gridtide.sources.locations import Location
 from gridtide.sources.runs import stream_folder
 from gridtide.sources.tables import read_table, stream_table
-from gridtide.streaming.live_table import ArrivalLog, LiveTable
+from gridtide.streaming.live_table import DayLog, LiveTable
 from gridtide.threads import side_by_side
 
 
@@ -23,21 +24,23 @@ class _HourlySums(LiveTable):
     def __init__(self, folder: Location, per: Sequence[str], schema: str):
         super().__init__(folder)
         self._block_key = [*per, "block"]
-        self._readings = ArrivalLog(folder / "readings", "block")
+        self._readings = DayLog(folder / "readings", "block")
         self._sums = self.table("hourly", [*per, "ds"], schema=schema)
 
     @abstractmethod
     def _summarize(self, blocks: DataFrame) -> DataFrame:
         """The table's rows, given all packed readings that belong to them."""
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: int) -> None:
         arrived, _ = side_by_side(
             self.spark,
             lambda: self._readings.stage(pack_blocks(valid_readings(batch))),
             lambda: self.quarantine(rejected_readings(batch), tag),
         )
         touched = arrived.rows.select(self._block_key).distinct()
-        earlier = self._readings.on_days_of(arrived).join(touched, self._block_key, "left_semi")
+        earlier = join_lookup(
+            self._readings.on_days_of(arrived), touched, self._block_key, "left_semi"
+        )
         self._sums.upsert(self._summarize(merge_blocks(arrived.rows.unionByName(earlier))))
         self._readings.add(arrived)
 
@@ -59,15 +62,17 @@ class HourlyMeterLoad(_HourlySums):
 class TotalLoad(_HourlySums):
     """The energy of all meters per clock hour, with the holiday flag and the temperature."""
 
-    def __init__(self, folder: Location, holidays: DataFrame, weather: DataFrame):
+    def __init__(self, folder: Location, tables_dir: str):
         schema = "ds timestamp_ntz, y double, n_meters bigint, is_holiday int, temperature double"
         super().__init__(folder, [], schema)
-        self._holidays = holidays
-        self._temperatures = weather_means(weather.select("obs_time", "temperature"))
+        self._tables_dir = tables_dir
 
     def _summarize(self, blocks: DataFrame) -> DataFrame:
-        flagged = with_holiday_flag(total_load_of_blocks(blocks), self._holidays)
-        return flagged.join(self._temperatures, "ds", "left")
+        # Both tables are listed anew for each batch, since they grow while the stream runs.
+        holidays = read_table(self.spark, self._tables_dir, "bank_holidays")
+        weather = read_table(self.spark, self._tables_dir, "weather_hourly")
+        flagged = with_holiday_flag(total_load_of_blocks(blocks), holidays)
+        return flagged.join(weather_means(weather.select("obs_time", "temperature")), "ds", "left")
 
 
 class ResentReadings(LiveTable):
@@ -78,7 +83,7 @@ class ResentReadings(LiveTable):
         schema = "meter_id string, tstp timestamp_ntz, kwh double, received_at timestamp_ntz"
         self._readings = self.table("readings", READING_KEY, prefer=RESEND_ORDER, schema=schema)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: int) -> None:
         lines = parse_lines(batch)
         side_by_side(
             self.spark,
@@ -102,11 +107,7 @@ def stream_total_load_with_weather(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the hourly load of the whole fleet current, next to holiday flag and temperature."""
-    total = TotalLoad(
-        stream_folder(spark, "total_load", output_dir),
-        read_table(spark, tables_dir, "bank_holidays"),
-        read_table(spark, tables_dir, "weather_hourly"),
-    )
+    total = TotalLoad(stream_folder(spark, "total_load", output_dir), tables_dir)
     return total.run(stream_table(spark, tables_dir, "meter_readings"), every)
 
 

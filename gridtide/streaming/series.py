@@ -1,21 +1,25 @@
 """Streams on arriving load history."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.errors import ConfigError
+from gridtide.config import DEFAULT_SETTINGS, Settings
 from gridtide.forecasting.forecaster import Forecaster
-from gridtide.forecasting.saved_models import model_in_use
+from gridtide.forecasting.registry import Champion, ModelRegistry
+from gridtide.forecasting.spec import FeatureSpec
 from gridtide.forecasting.starts import with_own_futures
 from gridtide.functions.times import shift
 from gridtide.operators.gaps import HOURLY_GAPS, GapRule, merge_stretches
-from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, unusable_rows, usable_rows
+from gridtide.operators.history import SERIES_KEY, unusable_rows, usable_rows
 from gridtide.operators.series import OrderedSeries, Tally
+from gridtide.plans.inputs import read_expected
 from gridtide.sources.locations import Location
-from gridtide.sources.runs import stream_folder
-from gridtide.sources.snapshots import Snapshot
-from gridtide.sources.tables import read_table, stream_table
-from gridtide.streaming.live_table import ArrivalLog, LiveTable
+from gridtide.sources.runs import output_folder, stream_folder
+from gridtide.sources.snapshots import materialize
+from gridtide.sources.tables import stream_table
+from gridtide.streaming.live_table import DayLog, LiveTable
 from gridtide.threads import side_by_side
 
 
@@ -37,7 +41,7 @@ class OpenGaps(LiveTable):
         )
         self._stretches = self.table("stretches", self._KEY, schema=schema)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: int) -> None:
         side_by_side(
             self.spark,
             lambda: self._stretches.upsert(self._changes(usable_rows(batch))),
@@ -72,89 +76,146 @@ class OpenGaps(LiveTable):
 
 
 class NextStepForecast(LiveTable):
-    """Each series' forecast for the step after its last row.
+    """Each series' forecast for the step after its last row, by the model in use.
 
     With one seasonal difference, the sum of all past targets telescopes to the last season's loads
     minus the first season's. A series' state is therefore its row count and its ``edges``: its
     first season and the last rows that features reach. A late row in between changes only the
-    count, and history is never read again except to tell new times from repeated ones.
+    count, and history is never read again except to tell new times from repeated ones. Models with
+    other differences or with static features work too, but read the whole past of touched series.
+
+    The model and the expected features are looked up for every batch. After a promotion, all series
+    are forecast again.
     """
 
-    def __init__(self, folder: Location, forecaster: Forecaster, exog: DataFrame):
+    def __init__(
+        self,
+        folder: Location,
+        registry: ModelRegistry,
+        tables_dir: str,
+        settings: Settings = DEFAULT_SETTINGS,
+    ):
         super().__init__(folder)
-        spec = forecaster.spec
-        if len(spec.differences) != 1 or spec.static_features:
-            raise ConfigError("Streaming needs exactly one difference and no static features")
-        self._forecaster, self._exog = forecaster, exog
-        self._season, self._n_recent = spec.differences[0], spec.lookback
-        self._seen = ArrivalLog(folder / "seen", "ds", SERIES_KEY)
+        self._model = partial(registry.require_in_use, tables_dir)
+        self._exog = partial(read_expected, self.spark, tables_dir, settings)
+        self._seen = DayLog(folder / "seen", "ds", SERIES_KEY)
         edges = "array<struct<ds: timestamp_ntz, id: bigint, y: double>>"
         self._states = self.table(
             "states", ["unique_id"], schema=f"unique_id string, n_rows bigint, edges {edges}"
         )
+        # This table's tag is the version of the model that made its rows.
         self._forecasts = self.table(
             "forecasts", ["unique_id"], schema="unique_id string, ds timestamp_ntz, y_pred double"
         )
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        arrived, _ = side_by_side(
+    def apply(self, batch: DataFrame, tag: int) -> None:
+        model, arrived, _ = side_by_side(
             self.spark,
-            lambda: self._seen.stage(usable_rows(batch).select("id", *HISTORY_COLUMNS)),
+            self._model,
+            lambda: self._seen.stage(usable_rows(batch)),
             lambda: self.quarantine(unusable_rows(batch), tag),
         )
+        spec, touched = model.forecaster.spec, arrived.rows.select("unique_id").distinct()
+        if self._is_new(model) or not _telescopes(spec):
+            self._seen.add(arrived)
+            history = self._seen.on_all_days(arrived.rows.schema)
+            if not self._is_new(model):
+                history = history.join(touched, "unique_id", "left_semi")
+            self._start_over(model, history, tag)
+            return
         # Counts add up, so a batch must enter the states once, and before it is marked as seen.
         if self._states.last_tag() != tag:
-            states = self._states.stage(self._advanced_states(arrived))
-            self._forecasts.upsert(self._forecast(states.rows))
-            self._states.upsert(states, tag)
+            stored = self._states.read().join(touched, "unique_id", "left_semi")
+            unseen = arrived.rows.join(self._seen.on_days_of(arrived), list(SERIES_KEY), "anti")
+            self._store(model, _advanced(stored, arrived.rows, unseen, spec), tag)
         self._seen.add(arrived)
 
+    def run(self, source: DataFrame, every: str | None = None) -> DataFrame:
+        """Like ``LiveTable.run``; a promotion takes effect even if no load has arrived since."""
+        self._model()
+        self.follow(source, every).awaitTermination()
+        if self._is_new(model := self._model()):
+            self._start_over(model, self._seen.on_all_days(source.schema), self._states.last_tag())
+        return self.read()
+
     def read(self) -> DataFrame:
         return self._forecasts.read()
 
-    def _advanced_states(self, arrived: Snapshot) -> DataFrame:
-        touched = arrived.rows.select("unique_id").distinct()
-        stored = self._states.read().join(touched, "unique_id", "left_semi")
-        new_times = arrived.rows.join(self._seen.on_days_of(arrived), list(SERIES_KEY), "left_anti")
-        counts = (
-            stored.select("unique_id", "n_rows")
-            .unionByName(new_times.select("unique_id", F.lit(1).alias("n_rows")))
-            .groupBy("unique_id")
-            .agg(F.sum("n_rows").alias("n_rows"))
-        )
-        rows = stored.select("unique_id", F.inline("edges")).unionByName(arrived.rows.drop("day"))
-        place = F.col("place")
-        edges = (
-            OrderedSeries.of(rows, ["unique_id"], ["ds"], keep_highest="id")
-            .running(place=Tally.count())
-            .overall(length=Tally.count())
-            .rows()
-            .where((place <= self._season) | (place > F.col("length") - self._n_recent))
-            .groupBy("unique_id")
-            .agg(F.sort_array(F.collect_list(F.struct("ds", "id", "y"))).alias("edges"))
-        )
-        return counts.join(edges, "unique_id")
+    def _is_new(self, model: Champion) -> bool:
+        return self._forecasts.last_tag() not in (None, model.version)
 
-    def _forecast(self, states: DataFrame) -> DataFrame:
-        loads, last_ds = F.col("edges.y"), F.element_at("edges", -1)["ds"]
+    def _start_over(self, model: Champion, history: DataFrame, tag: int | None) -> None:
+        """Forecast series from their whole past. The forecasts go last, to mark that as done."""
+        forecaster, spec = model.forecaster, model.forecaster.spec
+        if _telescopes(spec):
+            rows = materialize(history).rows
+            rebuilt = _advanced(self._states.read().limit(0), rows, rows, spec)
+            starts = _starts(self._states.upsert(rebuilt, tag).rows, spec, self._exog())
+        else:
+            starts = forecaster.starts_at_own_end(history, self._exog(), horizon=1)
+        forecasts = self._forecasts.stage(_next_steps(forecaster, starts))
+        write = self._forecasts.replace if self._is_new(model) else self._forecasts.upsert
+        write(forecasts, model.version)
 
-        def season_total(first: int) -> Column:
-            return F.aggregate(F.slice(loads, first, self._season), F.lit(0.0), lambda a, b: a + b)
+    def _store(self, model: Champion, states: DataFrame, tag: int) -> None:
+        staged = self._states.stage(states)
+        starts = _starts(staged.rows, model.forecaster.spec, self._exog())
+        self._forecasts.upsert(_next_steps(model.forecaster, starts), model.version)
+        self._states.upsert(staged, tag)
+
+
+def _telescopes(spec: FeatureSpec) -> bool:
+    return len(spec.differences) == 1 and not spec.static_features
+
+
+def _advanced(
+    states: DataFrame, arrived: DataFrame, new_times: DataFrame, spec: FeatureSpec
+) -> DataFrame:
+    """The states after some rows have arrived, of which ``new_times`` are no corrections."""
+    counts = (
+        states.select("unique_id", "n_rows")
+        .unionByName(new_times.select("unique_id", F.lit(1).alias("n_rows")))
+        .groupBy("unique_id")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    kept, place = states.select("unique_id", F.inline("edges")), F.col("place")
+    rows = kept.unionByName(arrived.select(kept.columns))
+    edges = (
+        OrderedSeries.of(rows, ["unique_id"], ["ds"], keep_highest="id")
+        .running(place=Tally.count())
+        .overall(length=Tally.count())
+        .rows()
+        .where((place <= spec.differences[0]) | (place > F.col("length") - spec.lookback))
+        .groupBy("unique_id")
+        .agg(F.sort_array(F.collect_list(F.struct("ds", "id", "y"))).alias("edges"))
+    )
+    return counts.join(edges, "unique_id")
 
-        spec = self._forecaster.spec
-        ready = states.where(F.col("n_rows") >= self._n_recent).select(
-            "unique_id",
-            F.lit(1).alias("fold"),
-            last_ds.alias("origin"),
-            last_ds.alias("last_known_ds"),
-            F.slice(loads, -self._n_recent, self._n_recent).alias("recent"),
-            (season_total(-self._season) - season_total(1)).alias("z_total"),
-            (F.col("n_rows") - self._season).alias("z_count"),
-            F.array().cast("array<double>").alias("static"),
-        )
-        predicted = self._forecaster.forecast(with_own_futures(ready, spec, self._exog, horizon=1))
-        next_steps = ready.select("unique_id", shift("origin", 1, spec.step).alias("ds"))
-        return next_steps.join(predicted.select("unique_id", "y_pred"), "unique_id", "left")
+
+def _starts(states: DataFrame, spec: FeatureSpec, exog: DataFrame) -> DataFrame:
+    loads, last_ds, season = F.col("edges.y"), F.element_at("edges", -1)["ds"], spec.differences[0]
+
+    def season_total(first: int) -> Column:
+        return F.aggregate(F.slice(loads, first, season), F.lit(0.0), lambda a, b: a + b)
+
+    ready = states.where(F.col("n_rows") >= spec.lookback).select(
+        "unique_id",
+        F.lit(1).alias("fold"),
+        last_ds.alias("origin"),
+        last_ds.alias("last_known_ds"),
+        F.slice(loads, -spec.lookback, spec.lookback).alias("recent"),
+        (season_total(-season) - season_total(1)).alias("z_total"),
+        (F.col("n_rows") - season).alias("z_count"),
+        F.array().cast("array<double>").alias("static"),
+    )
+    return with_own_futures(ready, spec, exog, horizon=1)
+
+
+def _next_steps(forecaster: Forecaster, starts: DataFrame) -> DataFrame:
+    """A row for each series that is long enough; ``y_pred`` is null where features are missing."""
+    ready = starts.where(~F.col("problem").eqNullSafe("short_history"))
+    times = ready.select("unique_id", shift("origin", 1, forecaster.spec.step).alias("ds"))
+    return times.join(forecaster.forecast(ready).select("unique_id", "y_pred"), "unique_id", "left")
 
 
 def stream_gap_alerts(
@@ -166,12 +227,14 @@ def stream_gap_alerts(
 
 
 def stream_next_hour_forecast(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Refresh a series' forecast of its next hour whenever any of its load arrives."""
-    forecasts = NextStepForecast(
-        stream_folder(spark, "next_hour_forecast", output_dir),
-        model_in_use(read_table(spark, tables_dir, "saved_models")),
-        read_table(spark, tables_dir, "exog_hours"),
-    )
+    home = output_folder(spark, "next_hour_forecast", output_dir)
+    folder = stream_folder(spark, "next_hour_forecast", home.path)
+    forecasts = NextStepForecast(folder, ModelRegistry(home), tables_dir, settings)
     return forecasts.run(stream_table(spark, tables_dir, "load_history"), every)

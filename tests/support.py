@@ -5,6 +5,7 @@ import importlib.util
 import itertools
 import json
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -18,6 +19,7 @@ import pyarrow.parquet as pq
 from gridtide.sources.locations import Location
 from gridtide.sources.stored import StoredTable
 from gridtide.sources.tables import SCHEMAS, small_table
+from gridtide.streaming.live_table import DayLog
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2024, 3, 4)
@@ -49,6 +51,14 @@ def write_tables(spark, folder, **tables):
     return str(folder)
 
 
+def deliver(tables_dir, name, rows):
+    """Add a file to a table's folder, so that a running stream sees it whole or not at all."""
+    folder = Path(tables_dir) / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
@@ -86,15 +96,27 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_commit(number, path_part=""):
-    """Crash instead of creating the nth JSON document whose path contains the given text."""
-    create, calls = Location.create_json, itertools.count(1)
+    """Crash at the nth commit whose path contains the given text.
+
+    A JSON document is not created. A day log gets half of its rows.
+    """
+    create, add, calls = Location.create_json, DayLog.add, itertools.count(1)
 
     def create_or_stop(file, document):
         if path_part in file.path and next(calls) == number:
             raise Stop(file.path)
         create(file, document)
 
-    with mock.patch.object(Location, "create_json", create_or_stop):
+    def add_or_stop(log, arrived):
+        if path_part in f"{log.folder.path}/" and next(calls) == number:
+            add(log, replace(arrived, rows=arrived.rows.limit(arrived.n_rows // 2)))
+            raise Stop(log.folder.path)
+        add(log, arrived)
+
+    with (
+        mock.patch.object(Location, "create_json", create_or_stop),
+        mock.patch.object(DayLog, "add", add_or_stop),
+    ):
         yield
 
 

@@ -45,6 +45,16 @@ def test_upserts_insert_and_update_however_many_there_are(spark, folder, any_pla
     assert rows_of(table.compact().rows) == rows_of(table.read()) == sorted(expected.items())
 
 
+def test_small_upserts_never_rewrite_large_parts(spark, folder):
+    table, large = StoredTable(folder, ["id"]), spark.range(400_000)
+    folders = {table.upsert(large).folder.name for _ in range(2)}
+    for n in range(9):
+        table.upsert(spark.range(n, n + 1, 1, 1))
+    in_use = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders < in_use
+    assert len(in_use) <= 8
+
+
 def test_a_preferred_value_survives_later_writes(spark, folder, any_plan):
     table = StoredTable(folder, ["key"], prefer=["value"])
     table.upsert(pairs(spark, ("a", 5), ("b", None)))

@@ -1,7 +1,5 @@
 """Streams end up with the batch result, whatever the arrival order and wherever they stop."""
 
-from pathlib import Path
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +12,7 @@ from tests.odd_tables import write_odd_tables
 from tests.support import (
     assert_same_rows,
     at,
+    deliver,
     rows_of,
     run_sql,
     sql_of,
@@ -44,13 +43,6 @@ def stream_stops():
     return pytest.raises(StreamingQueryException, match="Stop")
 
 
-def deliver(tables_dir, name, rows):
-    """Add a file to a table's folder."""
-    folder = Path(tables_dir) / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize(
     ("stream", "arriving", "last_table"), STREAMS, ids=[stream.__name__ for stream, *_ in STREAMS]
 )
@@ -82,6 +74,32 @@ def test_a_repeated_batch_is_quarantined_once(spark, tmp_path):
     assert rows_of(quarantined, "tstp", "reason") == [(at(1), "null_energy")]
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_days_that_it_does_not_touch(spark, tmp_path):
+    load = meters.HourlyMeterLoad(Location(spark, str(tmp_path)))
+    for day in range(1, 13):
+        rows = [("m", at(24 * day), "1", "f"), ("m", at(0, day), "1", "f")]
+        load.apply(table(spark, "meter_readings", rows), day)
+        # This damage is made up for the test: a batch that opened the file would fail.
+        [file] = (tmp_path / f"readings/day={at(24 * day).date()}").glob("*.parquet")
+        file.write_text("damaged")
+    sizes = [file.stat().st_size for file in tmp_path.glob("readings/*/*.parquet")]
+    assert (len(sizes), sizes.count(len("damaged"))) == (24, 12)
+    assert rows_of(load.read(), "ds", "kwh") == [(at(24 * d), 1.0 if d else 12.0) for d in range(13)]
+
+
+def test_accuracy_recovers_when_a_huge_actual_is_corrected(spark, tmp_path):
+    def accuracy_after(number, log, *loads):
+        rows = [(number, "a", at(hour), y, 0, 0.0, 0.0, 1) for hour, y in loads]
+        sides = table(spark, "forecast_log", log), table(spark, "load_history", rows)
+        accuracy.apply(accuracy.source(*sides), number)
+        return rows_of(accuracy.read())
+
+    accuracy = forecasts.SeriesAccuracy(Location(spark, str(tmp_path)))
+    log = [(hour, "a", at(hour), at(), hour, 10.0) for hour in (1, 25)]
+    assert accuracy_after(0, log, (1, 11.0), (25, 3.4e38))[0][3] == 1.7e38
+    assert accuracy_after(1, [], (25, 3.0)) == [("a", 2, 5.0, 4.0)]
+
+
 def test_late_rows_split_and_close_gaps_while_the_stream_runs(spark, tmp_path):
     def gaps_after(*hours):
         rows = [(hour, "a", at(hour), 1.0, 0, 0.0, 0.0, 1) for hour in hours]
