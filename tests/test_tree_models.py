@@ -17,23 +17,32 @@ from gridtide.forecasting.forecaster import Forecaster
 from gridtide.forecasting.mllib import export_model
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
+from gridtide.jobs.training import training_job
 from gridtide.plans.custom_hooks import custom_series_hooks
 from gridtide.plans.models import boosted_holdout_forecast, forest_holdout_forecast
 from gridtide.sources.locations import Location
 from gridtide.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import assert_close, at, rows_of, run_folders, table, write_tables
+from tests.support import assert_close, at, last_report, rows_of, run_folders, table, write_tables
 
 HISTORY = brute.odd_history()
 SERIES = brute.current(HISTORY).values()
 ORIGIN = at(brute.LAST_HOUR - 24)
 
+FLEET = [brute.series(f"feeder {n}", first=120, level=5 + n / 2) for n in range(30)]
+
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("tables"), load_history=HISTORY)
 
 
+@pytest.fixture(scope="module")
+def fleet(spark, tmp_path_factory):
+    history = brute.numbered([*HISTORY, *(row for rows in FLEET for row in rows)])
+    return write_tables(spark, tmp_path_factory.mktemp("fleet"), load_history=history)
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     values = np.random.default_rng(0).integers(0, 9, (300, 2)).astype(float)
@@ -67,17 +76,30 @@ def test_other_kinds_of_model_are_refused(spark, examples):
     ("query", "file"),
     [(boosted_holdout_forecast, "gbt_0.json"), (forest_holdout_forecast, "forest.json")],
 )
-def test_trees_forecast_as_saved_and_beat_repeating_yesterday(spark, tables, tmp_path, query, file):
-    result = query(spark, tables, tmp_path)
+def test_trees_forecast_as_saved_and_beat_repeating_yesterday(spark, fleet, tmp_path, query, file):
+    result = query(spark, fleet, tmp_path)
     [folder] = run_folders(tmp_path, query.__name__)
     trees = Forecaster.load(Location(spark, str(folder / file))).predictor
+    assert len(trees.roots) == 200
 
-    expected = brute.holdout_forecasts(SERIES, ORIGIN, lambda x: trees.predict(np.array([x]))[0])
+    series = [*SERIES, *FLEET]
+    expected = brute.holdout_forecasts(series, ORIGIN, lambda x: trees.predict(np.array([x]))[0])
     assert_close(result, expected, n_keys=2)
-    naive = brute.holdout_forecasts(SERIES, ORIGIN, lambda _: 0.0)
+    naive = brute.holdout_forecasts(series, ORIGIN, lambda _: 0.0)
     assert brute.rmse(expected.values()) < 0.8 * brute.rmse(naive.values())
 
 
+@pytest.mark.slow
+def test_training_with_the_default_candidates_beats_repeating_yesterday(spark, fleet, tmp_path):
+    forecasts = rows_of(training_job(spark, fleet, tmp_path), "y", "y_pred")
+    naive = brute.holdout_forecasts([*SERIES, *FLEET], ORIGIN, lambda _: 0.0)
+    assert len(forecasts) == len(naive)
+    assert brute.rmse(forecasts) < 0.8 * brute.rmse(naive.values())
+    scores = last_report(tmp_path, "training")["cv_rmse"]
+    assert list(scores) == ["gbt_0", "gbt_1", "lin_reg_0", "lin_reg_1"]
+    assert all(scores.values())
+
+
 def test_boosting_stops_early_when_the_validation_rows_gain_nothing(spark):
     holdout = Holdout(table(spark, "load_history", HISTORY), DEFAULT_FEATURES, test_hours=24)
     regressor = gbt(n_estimators=200, num_leaves=4, validation_fraction=0.2, tol=0.5)
