@@ -6,6 +6,7 @@ A tag path is held as bits, one for each tag and one for each family of class, i
 import html
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
 
 # Elements that begin a new block.
@@ -57,7 +58,12 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A run of text. ``path`` has the bits of all elements around it, ``leaf`` of the innermost."""
+    """A run of text.
+
+    ``path`` has the bits of all elements around it and ``leaf`` those of the innermost.
+    ``n_closed`` and ``n_opened`` are the steps up and down the tree from the block before.
+    ``element`` and ``parent`` number the innermost element and the one around that.
+    """
 
     text: str
     path: int
@@ -65,6 +71,8 @@ class Block(NamedTuple):
     link_share: float
     n_closed: int
     n_opened: int
+    element: int
+    parent: int
 
 
 class _Element(NamedTuple):
@@ -72,6 +80,7 @@ class _Element(NamedTuple):
     path: int
     leaf: int
     is_hidden: bool
+    numbers: tuple[int, int] = (0, 0)
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -100,6 +109,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self._stack, self._n_open = [_Element("", 0, 0, False)], Counter()
         self._texts: list[str] = []
+        self._serial = count(1)
         self._in_link, self._n_linked = False, 0
         self._last_depth = self._least_depth = 1
 
@@ -125,7 +135,9 @@ class _Reader:
         parent = self._stack[-1]
         if own:
             path = parent.path & ~_LEAVES_BEHIND.get(tag, 0) | own | cues
-            self._stack.append(_Element(tag, path, own | cues, is_hidden or parent.is_hidden))
+            is_hidden |= parent.is_hidden
+            numbers = next(self._serial), parent.numbers[0]
+            self._stack.append(_Element(tag, path, own | cues, is_hidden, numbers))
         elif is_hidden or parent.is_hidden and parent.tag == tag:
             self._stack.append(parent._replace(tag=tag, is_hidden=True))
         else:
@@ -148,8 +160,8 @@ class _Reader:
         if text := " ".join("".join(self._texts).split()):
             element, depth, least = self._stack[-1], len(self._stack), self._least_depth
             link_share = min(self._n_linked / len(text), 1.0)
-            steps = self._last_depth - least, depth - least
-            self.blocks.append(Block(text, element.path, element.leaf, link_share, *steps))
+            place = self._last_depth - least, depth - least, *element.numbers
+            self.blocks.append(Block(text, element.path, element.leaf, link_share, *place))
             self._last_depth = self._least_depth = depth
         self._texts, self._n_linked = [], 0
 

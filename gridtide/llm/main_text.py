@@ -9,6 +9,7 @@ are. Each training page is shown in many guises: with other tags, with menus, ad
 put in, and with the telling markup taken away, so that it also learns to go by words and context.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -83,8 +84,9 @@ def extract_main_text(
     """The ``keep`` columns of every page, and as ``text`` its main blocks, one to a line.
 
     A page that is null, empty or all boilerplate has an empty text. Long and broken pages are read
-    to their end, and a block that scores exactly even is left out. Every row gets a result, whatever
-    its id and however often it is repeated; other columns are ignored; an empty table gives no rows.
+    to their end, and a block that scores exactly even is left out. Every row gets a result,
+    whatever its id and however often it is repeated; other columns are ignored; an empty table
+    gives no rows.
     """
 
     def extract(htmls: list[bytes]) -> Iterator[tuple[str]]:
@@ -99,25 +101,40 @@ def extract_main_text(
 
 
 def labels_from_markup(blocks: list[Block]) -> list[int]:
-    """The training label of each block of a page: 1 for main text, 0 for other, -1 if unclear."""
+    """The training label of each block of a page: 1 for main text, 0 for other, -1 if unclear.
+
+    The article is what the markup calls so. Failing that, it is the element with the most prose.
+    """
 
     def is_furniture(block: Block) -> bool:
         is_headline = block.path & _CONTENT and block.leaf & _HEADINGS
         return bool(block.path & _FURNITURE & ~(_HEADERS if is_headline else 0))
 
-    free = [block for block in blocks if not is_furniture(block)]
+    free = {row: block for row, block in enumerate(blocks) if not is_furniture(block)}
     marks = (bits(name) for name in ("article", "main", ".content"))
-    container = next((mark for mark in marks if any(block.path & mark for block in free)), 0)
+    marked = next(filter(None, ({r for r, b in free.items() if b.path & m} for m in marks)), None)
+    article = marked or _densest_stretch(free)
+
+    def label(row: int, block: Block) -> int:
+        if row in free and row in article:
+            return _UNKNOWN if block.link_share > 0.8 else _MAIN
+        is_prose = block.link_share < 0.5 and (len(block.text) >= 200 or block.leaf & bits("h1"))
+        return _UNKNOWN if row in free and not marked and is_prose else _OTHER
+
+    return [label(row, block) for row, block in enumerate(blocks)]
 
-    def label(block: Block) -> int:
-        if is_furniture(block) or container and not block.path & container:
-            return _OTHER
-        if block.link_share > 0.8:
-            return _UNKNOWN if container else _OTHER
-        is_prose = len(block.text) >= 150 or block.leaf & bits("p h1")
-        return _MAIN if container or is_prose else _UNKNOWN
 
-    return [label(block) for block in blocks]
+def _densest_stretch(blocks: dict[int, Block]) -> range:
+    """The rows spanned by the element that holds the most unlinked text, itself or in children."""
+    prose = Counter()
+    for block in blocks.values():
+        amount = len(block.text) * (1 - block.link_share)
+        is_box = block.leaf & bits("div td section")
+        prose[block.element] += amount if is_box else 0
+        prose[block.parent] += amount * (0.6 if is_box else 1)
+    best = max(+prose, key=prose.get, default=None)
+    rows = [row for row, block in blocks.items() if best in (block.element, block.parent)]
+    return range(rows[0], rows[-1] + 1) if rows else range(0)
 
 
 def _parse(htmls: list[bytes]) -> list[list[Block]]:
@@ -129,7 +146,7 @@ def _describe(blocks: list[Block]) -> np.ndarray:
     described = np.zeros(len(blocks), _DESCRIPTION)
     if not blocks:
         return described
-    texts, described["path"], described["leaf"], link_share, n_closed, n_opened = zip(*blocks)
+    texts, described["path"], described["leaf"], link_share, n_closed, n_opened, *_ = zip(*blocks)
     hashes, n_words = hash_words([text.encode() for text in texts])
     cells = np.repeat(np.arange(len(blocks)) * _WORD_BUCKETS, n_words)
     cells += hashes.view(np.int64) & (_WORD_BUCKETS - 1)

@@ -56,7 +56,7 @@ def test_a_block_knows_its_path_and_its_links():
     page = "<body class='has-sidebar'><div id=mainMenu><ul><li>x<li><a>to</a>go</ul></div><p>y"
     _, item, paragraph = leaf_blocks(page)
     assert item[1:4] == (bits("body div .content .menu ul li"), bits("li"), 0.5)
-    assert paragraph[1:] == (bits("body p"), bits("p"), 0, 3, 1)
+    assert paragraph[1:6] == (bits("body p"), bits("p"), 0, 3, 1)
 
 
 def test_gradients_match_finite_differences():
@@ -112,6 +112,25 @@ def test_an_unseen_layout_and_odd_pages(spark, labeller):
     assert [row["text"] for row in found] == [main, main, "", "", "", "\n".join([one] * 5000)]
 
 
+def test_a_crawl_without_telling_markup_is_learned_from_where_its_prose_lies(spark):
+    def prose(n_words, seed):
+        return " ".join(invent_words(n_words, seed)) + "."
+
+    def page(n):
+        article = [prose(5, n), *(prose(8 + (n + k * 17) % 50, n + k) for k in range(4 + n % 4))]
+        links = "".join(f"<li><a>{word}</a>" for word in invent_words(3 + n % 4, n))
+        remarks = "".join(f"<div><b>reader</b><p>{prose(14, n - k)}</div>" for k in range(n % 3))
+        markup = (
+            f"<div>{prose(12, 0)}</div><table><tr><td><ul>{links}</ul><td><h1>{article[0]}</h1>"
+            f"<p>{'<p>'.join(article[1:])}</table><div>{remarks}</div><p>{prose(6, 1)}"
+        )
+        return markup, "\n".join(article)
+
+    htmls, articles = zip(*map(page, range(150)), strict=True)
+    found = extract_main_text(pages(spark, htmls[100:]), train_labeller(pages(spark, htmls[:100])))
+    assert tuple(row["text"] for row in found.collect()) == articles[100:]
+
+
 def test_no_pages(spark):
     empty = pages(spark, [])
     assert extract_main_text(empty, train_labeller(empty)).isEmpty()
