@@ -18,6 +18,20 @@ from gridtide.llm.tokens import vocabulary_file
 from gridtide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from gridtide.sources.locations import scratch_folder
 
+__all__ = [
+    "credential_scan",
+    "document_packing",
+    "document_shards",
+    "embedding_neighbours",
+    "exact_dedup",
+    "instruction_packing",
+    "language_labels",
+    "near_duplicate_groups",
+    "page_main_text",
+    "piece_encoding",
+    "toxicity_scores",
+]
+
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
