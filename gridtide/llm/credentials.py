@@ -71,9 +71,9 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """One row for each reported span of each document.
 
     The columns are ``doc_id``, ``kind``, ``start`` and ``end`` in code points (end exclusive), the
-    same in UTF-8 bytes, and ``linked_to``, the kinds of its complements. Parts complement each other
-    if exactly one is a secret, they do not overlap, and no blank line and at most ``reach`` code
-    points lie between them. Spans of different kinds may overlap or start together.
+    same in UTF-8 bytes, and ``linked_to``, the kinds of its complements. Parts complement each
+    other if exactly one is a secret, they do not overlap, and no blank line and at most ``reach``
+    code points lie between them. Spans of different kinds may overlap or start together.
 
     A null or empty text has no spans; a long one is scanned whole. Rows without an id are left out
     and rows that share one count once; other columns are ignored; an empty table gives no rows.

@@ -47,7 +47,8 @@ def jaccard_components(
 
     Returns for each document ``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id``
     that it reaches. A pair exactly at the threshold links. Shingles are compared by 64-bit hashes.
-    A task verifies two blocks of about ``block_shingles`` at once; the result does not depend on it.
+    A task verifies two blocks of about ``block_shingles`` at once; the result does not depend on
+    it.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links
     to nothing. Long texts count whole. Rows without an id are left out and rows that share one

@@ -57,7 +57,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What ``train_languages`` learns: ``weights`` has a row per bucket and a column per language."""
+    """What ``train_languages`` learns. The ``weights`` are indexed by bucket and language."""
 
     languages: tuple[str, ...]
     idf: np.ndarray

@@ -65,8 +65,8 @@ def nearest_neighbours(
     about ``block_rows`` that each meet every block of queries; copies spread over all blocks.
 
     Vectors that are null or zero, or hold a null or non-finite number, take no part, and vectors
-    meet only those of the same length. Rows without an id are left out and rows that share one count
-    once; other columns are ignored; an empty table gives no rows.
+    meet only those of the same length. Rows without an id are left out and rows that share one
+    count once; other columns are ignored; an empty table gives no rows.
     """
     vectors, queries = (
         one_per_id(rows.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")

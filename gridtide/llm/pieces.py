@@ -63,7 +63,7 @@ class PieceModel:
         return WordMemo(self._segment)
 
     def encode(self, text: str, memo: WordMemo | None = None) -> np.ndarray:
-        """The ids of the most probable segmentation; of equal ones, that with longer last pieces."""
+        """The ids of the most probable segmentation; ties go to the longer last piece."""
         normalized = self._stock.normalize(text)
         words = [normalized] if self._pieces_span_words else _WORD.findall(normalized)
         memo = self.new_memo() if memo is None else memo

@@ -19,9 +19,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """Start, exclusive end and sum of every maximal scoring segment, in linear time.
 
     These are the best segment, and recursively the best ones to its left and right; none begins or
-    ends with a part that adds nothing. The scan is that of Ruzzo and Tompa, "A Linear Time Algorithm
-    for Finding All Maximal Scoring Subsequences" (1999). A candidate holds the running total before
-    and after it, and points to the nearest earlier candidate that starts lower.
+    ends with a part that adds nothing. The scan is that of Ruzzo and Tompa, "A Linear Time
+    Algorithm for Finding All Maximal Scoring Subsequences" (1999). A candidate holds the running
+    total before and after it, and points to the nearest earlier candidate that starts lower.
     """
     gains = np.flatnonzero(scores > 0)
     if not len(gains):

@@ -9,7 +9,6 @@ expected by chance in a text of that length. Their surprise is summed and mapped
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ _PASSAGES = "n_words long, passages array<struct<start: long, end: long, log_odd
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the terms that mark toxic text, and the pooled log-odds of all other words."""
+    """The log-odds of the terms that mark toxic text, and one pooled value for all other words."""
 
     terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     log_odds: np.ndarray = field(default_factory=lambda: np.zeros(0))
@@ -107,7 +106,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_expected: float =
     """For every row its ``doc_id``, the probability ``score`` that it is toxic, and ``passages``.
 
     These are all passages that chance would produce at most ``max_expected`` times in a clean text
-    of that length: ``start`` and ``end`` in code points, ``log_odds``, and that ``expected`` number.
+    of that length: ``start`` and ``end`` in code points, ``log_odds``, and that ``expected``
+    number.
 
     Only the text decides, and equal texts score alike. A text without a telling word, such as a
     null or empty one, gets the model's least score, which is below a half. Long texts are scanned
@@ -195,7 +195,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for side in (True, False)
             )
             yield pa.record_batch({"term": numbered.dictionary, "toxic": toxic, "clean": clean})
-        yield pa.record_batch({"term": [_ALL_WORDS], "toxic": [toxic.sum()], "clean": [clean.sum()]})
+        totals = {"term": _ALL_WORDS, "toxic": toxic.sum(), "clean": clean.sum()}
+        yield pa.RecordBatch.from_pylist([totals])
 
 
 def _telling_terms(examples: DataFrame, max_terms: int, prior: float) -> pa.Table:

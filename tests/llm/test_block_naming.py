@@ -21,9 +21,9 @@ def brute_force(rows):
     for doc_id, text in rows:
         groups[re.sub("[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id))
     return sorted(
-        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(bare.encode()).hexdigest())
+        (n, min(group)[1], len(group), n == min(group)[1], sha256(bare.encode()).hexdigest())
         for bare, group in groups.items()
-        for _, doc_id in group
+        for _, n in group
     )
 
 

@@ -20,10 +20,12 @@ URL = "https://db.example.com"
 
 def strong_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     found = [
-        *((m.start(), 0, "assign", m.end()) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) > 5),
-        *((m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19),
-        *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23),
+        (match.start(), rank, kind, match.end())
+        for rank, (kind, pattern, group, least) in enumerate([*rules, ("hex", "[0-9a-f]+", 0, 24)])
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
     ]
     return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
 

@@ -52,7 +52,7 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_the_sample_corpus_is_stored_whole(spark, data_dir, tmp_path):
-    placed = document_shards(spark, data_dir / "sf0.01", str(tmp_path), max_bytes=200_000).toPandas()
+    placed = document_shards(spark, data_dir / "sf0.01", tmp_path, max_bytes=200_000).toPandas()
     assert sorted(placed["doc_id"]) == list(range(1000))
     sizes = placed.groupby("shard_id")["n_bytes"].sum()
     assert sizes.max() <= 200_000
