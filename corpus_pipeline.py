@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 all that the stage before it kept. All but the last return the columns that they were given.
 
 In every stage a null text counts as empty and long texts are read whole. Rows without a ``doc_id``
-go, and of rows that share one, that with the greatest text stays. Nulls in other columns and further
-columns of any name pass through untouched. An empty table stays empty.
+go, and of rows that share one, that with the greatest text stays. Nulls in other columns and
+further columns of any name pass through untouched. An empty table stays empty.
 
 Usage: spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR
 """
