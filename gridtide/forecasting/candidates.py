@@ -25,7 +25,7 @@ _TYPE_SYNONYMS = {"lightgbm": "gbt", "gbr": "gbt", "rf": "forest"}
 _PARAMETER_SYNONYMS = {"random_state": "seed", "min_child_samples": "min_samples_leaf"}
 _IGNORED_PARAMETERS = ("verbosity", "verbose", "n_jobs")
 
-# Every task carries all trees since the last checkpoint, so long intervals cost more than they save.
+# Every task carries all trees since the last checkpoint, which makes long intervals slow.
 _TREES_PER_CHECKPOINT = 3
 
 

@@ -47,7 +47,7 @@ def _timed(history: DataFrame) -> DataFrame:
 def _with_frames(rows: DataFrame, lags: dict[str, int], nearest: int, farthest: int) -> DataFrame:
     in_order = Window.partitionBy("unique_id").orderBy("at")
     window = in_order.rangeBetween(-farthest, -nearest)
-    lagged = {name: F.max("y").over(in_order.rangeBetween(-age, -age)) for name, age in lags.items()}
+    lagged = {name: F.max("y").over(in_order.rangeBetween(-t, -t)) for name, t in lags.items()}
     return rows.withColumns(
         {**lagged, "n_window": F.count("y").over(window), "window_mean": F.avg("y").over(window)}
     )

@@ -82,7 +82,8 @@ def join_lookup(
     if not hot_keys:
         return rows.join(lookup, list(keys), how)
 
-    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot_keys)
+    typed_alike = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    is_hot = F.xxhash64(*typed_alike).isin(hot_keys)
     n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     # A recomputed sum can differ in its last bit, and a retried task must salt each row alike.
     exact = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]

@@ -122,8 +122,9 @@ def test_etl_sums_complete_meters_and_a_rerun_changes_nothing(spark, inputs, tmp
 )
 def test_etl_stores_neither_nulls_nor_an_empty_result(spark, inputs, tmp_path, emptied, reason):
     tables = write_tables(spark, tmp_path, **inputs | {emptied: []})
+    failing = THREE_DAYS.with_config({"runs": {"fail_on_refusal": True}})
     with pytest.raises(DataQualityError, match=reason):
-        meter_etl_job(spark, tables, tmp_path, THREE_DAYS)
+        meter_etl_job(spark, tables, tmp_path, failing)
     for name in ("group_load", "feature_calendar"):
         with pytest.raises(FileNotFoundError):
             stored(spark, tmp_path / "tables" / name)

@@ -84,7 +84,8 @@ def test_a_batch_neither_reads_nor_rewrites_the_days_that_it_does_not_touch(spar
         file.write_text("damaged")
     sizes = [file.stat().st_size for file in tmp_path.glob("readings/*/*.parquet")]
     assert (len(sizes), sizes.count(len("damaged"))) == (24, 12)
-    assert rows_of(load.read(), "ds", "kwh") == [(at(24 * d), 1.0 if d else 12.0) for d in range(13)]
+    expected = [(at(24 * day), 1.0 if day else 12.0) for day in range(13)]
+    assert rows_of(load.read(), "ds", "kwh") == expected
 
 
 def test_accuracy_recovers_when_a_huge_actual_is_corrected(spark, tmp_path):
