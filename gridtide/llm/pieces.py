@@ -4,16 +4,20 @@ An Aho-Corasick automaton over all pieces reads the text once. At each position
 list the pieces that end there, and each of them may improve the best score of that position. No
 lattice is built, and no piece is looked up twice.
 
-For a unigram model the result is the stock segmentation. A BPE model stores merge ranks instead of
-probabilities, so they are turned into probabilities by Zipf's law. Its ids then decode to the same
-text with any SentencePiece decoder, but are not always those that merging would choose.
+A unigram model scores each piece by its log-probability. A BPE model has no probabilities, and
+scores steps instead: a piece may follow another only if merging their characters gives back just
+these two. Exactly one path keeps that rule throughout, and it is the one that merging the whole
+text gives. For both kinds of model the ids are thus those of the stock encoder. User-defined
+symbols get no precedence.
 """
 
 import math
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -26,12 +30,28 @@ from gridtide.llm.batches import WordMemo, map_texts
 from gridtide.llm.tokens import pack_ids
 
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+
+# Ways to cut a text into words that are encoded apart, finest first. Each is valid unless a piece
+# contains what stands beside it.
+_WORD_PATTERNS = (
+    ("▁*+[A-Za-zÀ-ÿ]++(?![^▁!-/:-@])|▁*+[^▁]+|▁+", "[^▁]▁|[A-Za-zÀ-ÿ][!-/:-@]"),
+    ("▁*+[^▁]+|▁+", "[^▁]▁"),
+)
 
 # How much less than the least likely piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
 
 
+class _Piece(NamedTuple):
+    text: str
+    length: int
+    score: float
+    ids: bytes
+
+
+_NO_PIECE = _Piece("", 1, 0.0, b"")
+
+
 class PieceModel:
     """A SentencePiece model file. It supplies pieces, scores and the rules of normalization."""
 
@@ -46,26 +66,13 @@ class PieceModel:
     def __reduce__(self):
         return type(self), (self._serialized,)
 
-    @cached_property
-    def scores(self) -> dict[str, tuple[int, float]]:
-        """The id and the log-probability of each piece that can match text."""
-        stock = self._stock
-        special = (stock.is_control, stock.is_unknown, stock.is_unused, stock.is_byte)
-        ids = [i for i in range(len(stock)) if not any(test(i) for test in special)]
-        scores = [stock.get_score(i) for i in ids]
-        if all(score.is_integer() for score in scores):
-            harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
-            scores = [-math.log(rank * harmonic) for rank in range(1, len(ids) + 1)]
-        return {stock.id_to_piece(i): (i, score) for i, score in zip(ids, scores, strict=True)}
-
     def new_memo(self) -> WordMemo:
         """A memory of segmented words, to be passed to many calls of ``encode``."""
         return WordMemo(self._segment)
 
     def encode(self, text: str, memo: WordMemo | None = None) -> np.ndarray:
-        """The ids of the most probable segmentation; ties go to the longer last piece."""
-        normalized = self._stock.normalize(text)
-        words = [normalized] if self._pieces_span_words else _WORD.findall(normalized)
+        """The ids of the best segmentation; ties go to the longer last piece."""
+        words = self._word.findall(self._stock.normalize(text))
         memo = self.new_memo() if memo is None else memo
         return np.frombuffer(memo.encode(words), "<i4")
 
@@ -76,24 +83,26 @@ class PieceModel:
         return text.removeprefix(" ") if self._adds_space else text
 
     def _segment(self, word: str) -> bytes:
-        best, chosen, penalty = [0.0], [None], self._unknown_score
-        reached = -1
+        best, chosen, penalty = [0.0], [_NO_PIECE], self._unknown_score
+        allowed, reached, top = self._allowed_steps, 0, 0.0
         for end, piece in self._automaton.iter(word):
-            while reached < end:
-                best.append(best[-1] + penalty)
-                chosen.append(None)
+            while reached <= end:
+                best.append(top := top + penalty)
+                chosen.append(_NO_PIECE)
                 reached += 1
-            score = best[~piece[0]] + piece[1]
-            if score > best[-1]:
-                best[-1], chosen[-1] = score, piece
+            start = reached - piece.length
+            score = best[start] + piece.score
+            if score > top and (allowed is None or allowed[chosen[start].text, piece.text]):
+                best[reached] = top = score
+                chosen[reached] = piece
 
-        chosen += [None] * (len(word) - 1 - reached)
+        chosen += [_NO_PIECE] * (len(word) - reached)
         position, backwards = len(word), []
         while position:
-            length, _, ids = chosen[position] or (1, penalty, self._spell(word[position - 1]))
+            ids = chosen[position].ids or self._spell(word[position - 1])
             if ids != self._unknown or backwards[-1:] != [ids]:
                 backwards.append(ids)
-            position -= length
+            position -= chosen[position].length
         return b"".join(reversed(backwards))
 
     def _spell(self, character: str) -> bytes:
@@ -105,11 +114,27 @@ class PieceModel:
     def _stock(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
 
+    @cached_property
+    def _scores(self) -> dict[str, float]:
+        """The pieces that can match text, with their log-probability or their merge priority."""
+        stock = self._stock
+        special = (stock.is_control, stock.is_unknown, stock.is_unused, stock.is_byte)
+        ids = (i for i in range(len(stock)) if not any(test(i) for test in special))
+        return {stock.id_to_piece(i): stock.get_score(i) for i in ids}
+
+    @cached_property
+    def _allowed_steps(self) -> WordMemo | None:
+        """Which pieces may follow each other in a BPE model, whose scores are all whole ranks."""
+        if all(score.is_integer() for score in self._scores.values()):
+            return WordMemo(partial(_survive_merging, priorities=self._scores))
+        return None
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for piece, (piece_id, score) in self.scores.items():
-            automaton.add_word(piece, (len(piece), score, pack_ids([piece_id])))
+        for text, score in self._scores.items():
+            ids, counts = pack_ids([self._stock.piece_to_id(text)]), self._allowed_steps is None
+            automaton.add_word(text, _Piece(text, len(text), score if counts else 0.0, ids))
         automaton.make_automaton()
         return automaton
 
@@ -119,11 +144,16 @@ class PieceModel:
 
     @cached_property
     def _unknown_score(self) -> float:
-        return min(score for _, score in self.scores.values()) - _UNKNOWN_PENALTY
+        return min(piece.score for piece in self._automaton.values()) - _UNKNOWN_PENALTY
 
     @cached_property
-    def _pieces_span_words(self) -> bool:
-        return not all(map(_WORD.fullmatch, self.scores))
+    def _word(self) -> re.Pattern:
+        # Without byte pieces, unknown characters on both sides of the finest cut would share an id.
+        first = int(self._spell("a") == self._unknown)
+        for word, crossing in _WORD_PATTERNS[first:]:
+            if not any(map(re.compile(crossing).search, self._scores)):
+                return re.compile(word)
+        return re.compile(".+", re.DOTALL)
 
     @cached_property
     def _adds_space(self) -> bool:
@@ -177,3 +207,14 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
         return pa.array(texts, pa.string())
 
     return encoded.withColumn("text", decode("ids"))
+
+
+def _survive_merging(pieces: tuple[str, str], priorities: dict[str, float]) -> bool:
+    """Whether merging the characters of two pieces, best pair first, ends with just those two."""
+    parts = list("".join(pieces))
+    while ranks := [priorities.get(a + b, -math.inf) for a, b in pairwise(parts)]:
+        if (best := max(ranks)) == -math.inf:
+            break
+        at = ranks.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == [piece for piece in pieces if piece]
