@@ -13,18 +13,19 @@ String Similarity Join", 2013). The join goes from the cheapest filter to the de
 5. What passes all filters is verified on the whole sets, and the links are closed transitively.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.batches import map_texts
 from gridtide.llm.components import connected_components
 from gridtide.llm.corpus import one_per_id
 from gridtide.llm.joins import broadcast_if_small, each_bucket, hash_bucket, with_group_totals
-from gridtide.llm.prefix_filter import Similarity, link_tile
+from gridtide.llm.prefix_filter import Similarity, all_links, spanning_links
 from gridtide.llm.words import shingle_sets
 from gridtide.operators.keys import join_lookup
 from gridtide.sources.snapshots import Snapshot, materialize
@@ -54,6 +55,40 @@ def jaccard_components(
     to nothing. Long texts count whole. Rows without an id are left out and rows that share one
     count once; other columns are ignored; an empty table gives no rows.
     """
+    classes, sets, blocks = _neighbourhoods(docs, similarity, block_shingles)
+    roots = _connect(blocks, sets, similarity, block_shingles)
+    rooted = join_lookup(classes, roots.rows, ["node"], "left", n_rows=roots.n_rows)
+    return rooted.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
+
+
+def jaccard_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 250_000
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself, under the rules of ``jaccard_components``: membership and all links.
+
+    Membership gives each ``doc_id`` a ``node``, the least id with the same set. Each link has the
+    lesser ``node``, the ``other`` and their ``jaccard``. A large group of near copies has a
+    quadratic number of links, so ask for components where only the groups matter.
+    """
+    classes, sets, blocks = _neighbourhoods(docs, similarity, block_shingles)
+    tiles = (
+        _with_sets(blocks, sets)
+        .withColumns({"node": F.col("doc_id"), "met": each_bucket(F.col("n_blocks"))})
+        .withColumns({"band": F.least("block", "met"), "block": F.greatest("block", "met")})
+    )
+    columns = [F.col("node").alias("other"), F.lit(1.0).alias("jaccard")]
+    links = _per_tile(tiles, partial(all_links, similarity=similarity), *columns)
+    return classes.select("doc_id", "n_shingles", "node"), links.distinct()
+
+
+def _neighbourhoods(
+    docs: DataFrame, similarity: Similarity, block_shingles: int
+) -> tuple[DataFrame, DataFrame, Snapshot]:
+    """Filter the documents: their classes, the sets that may have a link, and where to look.
+
+    Both ends of every link are members of a neighbourhood, which its ``pivot`` names. Each member
+    lies in one ``block`` of the neighbourhood's ``n_blocks``.
+    """
     docs = one_per_id(docs.select("doc_id", "text"))
     outline = "n_shingles long, digest binary, probes array<long>, spare long"
     outlines = materialize(map_texts(docs, partial(_outline, similarity=similarity), outline)).rows
@@ -64,11 +99,16 @@ def jaccard_components(
     whole = "shingles array<long>, size long, prefix_length int"
     sets = materialize(map_texts(texts, partial(_whole_sets, similarity=similarity), whole)).rows
     prefixes = materialize(_prefixes(sets, similarity)).rows
-    members = _meet_on_rare(prefixes, similarity).union(_meet_on_common(prefixes, similarity))
-    roots = _connect(materialize(members.distinct()), sets, similarity, block_shingles)
-
-    rooted = join_lookup(classes.rows, roots.rows, ["node"], "left", n_rows=roots.n_rows)
-    return rooted.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
+    met = _meet_on_rare(prefixes, similarity).union(_meet_on_common(prefixes, similarity))
+
+    load = (F.sum, F.col("size") + _SET_OVERHEAD)
+    members = (
+        with_group_totals(materialize(met.distinct()).rows, "pivot", "doc_id", load=load)
+        .withColumn("n_blocks", F.ceil(F.col("load") / block_shingles))
+        .withColumn("block", hash_bucket(F.col("n_blocks"), "doc_id"))
+        .drop("load")
+    )
+    return classes.rows, sets, materialize(members, n_split=F.count_if(F.col("n_blocks") > 1))
 
 
 def _outline(texts: list[bytes], similarity: Similarity) -> Iterator[tuple]:
@@ -147,7 +187,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         {"common": common, "rare": F.array_except("shingles", common)}
     )
 
-    def rare_prefix(order: int):
+    def rare_prefix(order: int) -> Column:
         shuffled = F.transform("rare", lambda shingle: F.xxhash64(shingle, F.lit(order)))
         return F.slice(F.sort_array(shuffled), 1, F.col("prefix_length"))
 
@@ -208,24 +248,16 @@ def _meet_on_common(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _connect(
-    members: Snapshot, sets: DataFrame, similarity: Similarity, block_shingles: int
+    blocks: Snapshot, sets: DataFrame, similarity: Similarity, block_shingles: int
 ) -> Snapshot:
-    """The ``root`` of each ``node``, given neighbourhoods that hold both ends of every link.
+    """The ``root`` of each ``node`` that is not the least of its component.
 
     A large neighbourhood is cut into blocks, and each block is first verified together with block
     0. That joins the bulk of a group of near copies in linear time. Only the sets that stay outside
     the bulk then meet all blocks.
     """
-    weighed = with_group_totals(
-        members.rows, "pivot", "doc_id", load=(F.sum, F.col("size") + _SET_OVERHEAD)
-    )
-    cut = weighed.withColumn("n_blocks", F.ceil(F.col("load") / block_shingles))
-    blocks = materialize(
-        cut.withColumn("block", hash_bucket(F.col("n_blocks"), "doc_id")).drop("load"),
-        n_split=F.count_if(F.col("n_blocks") > 1),
-    )
     last_met = F.when(F.col("block") == 0, F.col("n_blocks") - 1).otherwise(F.col("block"))
-    tiles = _with_sets(blocks.rows, blocks.n_rows, sets).select(
+    tiles = _with_sets(blocks, sets).select(
         "pivot",
         F.lit(0).alias("band"),
         F.explode(F.sequence("block", last_met)).alias("block"),
@@ -244,13 +276,14 @@ def _connect(
     unsettled = materialize(_with_bulk(split, block_shingles))
     if not unsettled.n_rows:
         return roots
-    late_tiles = _outsiders_against_all(_with_sets(unsettled.rows, unsettled.n_rows, sets))
+    late_tiles = _outsiders_against_all(_with_sets(unsettled, sets))
     late_links = materialize(_verify(late_tiles, similarity))
     return connected_components(roots.rows.union(late_links.rows)) if late_links.n_rows else roots
 
 
-def _with_sets(members: DataFrame, n_members: int, sets: DataFrame) -> DataFrame:
-    return sets.select("doc_id", "shingles").join(broadcast_if_small(members, n_members), "doc_id")
+def _with_sets(members: Snapshot, sets: DataFrame) -> DataFrame:
+    sized = broadcast_if_small(members.rows, members.n_rows)
+    return sets.select("doc_id", "shingles").join(sized, "doc_id")
 
 
 def _with_bulk(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -284,7 +317,13 @@ def _outsiders_against_all(members: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    span = partial(spanning_links, similarity=similarity)
+    return _per_tile(tiles, span, F.col("node").alias("root"))
+
+
+def _per_tile(tiles: DataFrame, join: Callable[[pa.Table], pa.Table], *like: Column) -> DataFrame:
+    """Apply a function to each tile. It returns ``node`` and columns like the given ones."""
     keys = ("pivot", "band", "block")
-    schema = tiles.select("node", F.col("node").alias("root")).schema.toNullable()
     grouped = tiles.select(*keys, "node", "shingles").groupBy(*keys)
-    return grouped.applyInArrow(lambda tile: link_tile(tile, similarity), schema)
+    schema = tiles.select("node", *like).schema.toNullable()
+    return grouped.applyInArrow(lambda tile: join(tile), schema)

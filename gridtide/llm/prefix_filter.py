@@ -37,46 +37,71 @@ class Similarity:
         return size - self.least_overlap(size) + shared
 
 
-def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+class _Tile:
+    """Rows of ``node`` and ``shingles`` in node order. Groups of rows are the bits of integers."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        rows = rows.sort_by("node")
+        sets = rows["shingles"].combine_chunks()
+        self.nodes, self.sizes = rows["node"].to_pylist(), sets.value_lengths().to_pylist()
+        shingles, numbers, counts = np.unique(
+            sets.flatten().to_numpy(), return_inverse=True, return_counts=True
+        )
+        members = np.split(numbers, np.cumsum(self.sizes)[:-1])
+        self.candidates = _candidates(members, shingles, counts, similarity)
+        self._shared, self._similarity = _shared_bits(members, counts > 1), similarity
+
+    def verify(self, row: int, other: int) -> float | None:
+        """The Jaccard similarity of two rows, if they link."""
+        overlap = (self._shared[row] & self._shared[other]).bit_count()
+        if self._similarity.is_reached(overlap, self.sizes[row], self.sizes[other]):
+            return overlap / (self.sizes[row] + self.sizes[other] - overlap)
+        return None
+
+
+def spanning_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Links (``node``, ``root``) that connect all that is connected among a tile's sets.
 
-    Each row has ``shingles`` and the ``node`` that it is already known to belong to. The search
-    spreads from one set to those that link to it, and never looks at a set again once it is
-    reached. A thousand near copies therefore cost a thousand verifications, not half a million.
-    Groups of rows are held as the bits of integers.
+    Rows with the same ``node`` are known to belong together. The search spreads from one set to
+    those that link to it, and never looks at a set again once it is reached. A thousand near copies
+    therefore cost a thousand verifications, not half a million.
     """
-    tile = tile.sort_by("node")
-    nodes, sets = tile["node"].to_pylist(), tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_pylist()
-    shingles, numbers, counts = np.unique(
-        sets.flatten().to_numpy(), return_inverse=True, return_counts=True
-    )
-    members = np.split(numbers, np.cumsum(sizes)[:-1])
-    candidates = _candidates(members, shingles, counts, similarity)
-    shared = _shared_bits(members, counts > 1)
-    rows_of = defaultdict(int)
-    for row, node in enumerate(nodes):
+    tile, rows_of = _Tile(rows, similarity), defaultdict(int)
+    for row, node in enumerate(tile.nodes):
         rows_of[node] |= 1 << row
 
-    unreached, links = (1 << len(nodes)) - 1, []
+    unreached, links = (1 << len(tile.nodes)) - 1, []
     while unreached:
-        root = nodes[_first(unreached)]
+        root = tile.nodes[_first(unreached)]
         frontier = rows_of[root]
         unreached &= ~frontier
         while frontier and unreached:
             row = _first(frontier)
             frontier &= frontier - 1
-            untried = candidates[row] & unreached
+            untried = tile.candidates[row] & unreached
             while untried:
-                other = _first(untried)
-                overlap = (shared[row] & shared[other]).bit_count()
-                if similarity.is_reached(overlap, sizes[row], sizes[other]):
-                    links.append({"node": nodes[other], "root": root})
-                    frontier |= rows_of[nodes[other]]
+                if tile.verify(row, other := _first(untried)):
+                    links.append({"node": tile.nodes[other], "root": root})
+                    frontier |= rows_of[tile.nodes[other]]
                     unreached &= ~frontier
                 untried &= (untried - 1) & unreached
-    node_type = tile.schema.field("node").type
-    return pa.Table.from_pylist(links, pa.schema({"node": node_type, "root": node_type}))
+    node = rows.schema.field("node").type
+    return pa.Table.from_pylist(links, pa.schema({"node": node, "root": node}))
+
+
+def all_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    """Every link among a tile's sets: the lesser ``node``, the ``other`` and their ``jaccard``."""
+    tile, links = _Tile(rows, similarity), {"node": [], "other": [], "jaccard": []}
+    for row, candidates in enumerate(tile.candidates):
+        untried = candidates >> row + 1 << row + 1
+        while untried:
+            if jaccard := tile.verify(row, other := _first(untried)):
+                links["node"].append(tile.nodes[row])
+                links["other"].append(tile.nodes[other])
+                links["jaccard"].append(jaccard)
+            untried &= untried - 1
+    node = rows.schema.field("node").type
+    return pa.table(links, schema=pa.schema({"node": node, "other": node, "jaccard": pa.float64()}))
 
 
 def _first(rows: int) -> int:

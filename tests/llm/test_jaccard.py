@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from gridtide.errors import ConfigError
-from gridtide.llm.jaccard import jaccard_components
-from gridtide.llm.prefix_filter import Similarity, link_tile
+from gridtide.llm.jaccard import jaccard_components, jaccard_links
+from gridtide.llm.prefix_filter import Similarity, spanning_links
 from gridtide.llm.queries import near_duplicate_groups
 from gridtide.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from gridtide.tuning import BROADCAST_ROWS_SETTING
@@ -25,12 +25,17 @@ def components_of(sets, percent):
     return root
 
 
-def brute_force(rows, similarity):
+def sets_of(rows, similarity):
     sets, size = {}, similarity.shingle_words
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - size + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + size]) for start in starts}
+    return sets
+
+
+def brute_force(rows, similarity):
+    sets = sets_of(rows, similarity)
     root = components_of(sets, similarity.percent)
     return sorted((doc_id, len(sets[doc_id]), root[doc_id]) for doc_id in sets)
 
@@ -76,13 +81,27 @@ def test_crowds_chains_and_shared_passages_in_small_blocks(spark, similarity, se
         assert rows_of(result) == brute_force(rows, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    dice, similarity = random.Random(3), Similarity(3, 80)
+    bases = [invent_words(80, 6)] * 60 + [invent_words(50, 7)] * 4
+    rows = [(n, " ".join(edited(base, dice, dice.randrange(6)))) for n, base in enumerate(bases)]
+    membership, links = jaccard_links(documents(spark, rows), similarity, block_shingles=5000)
+
+    sets = sets_of(rows, similarity)
+    node_of = {n: min(m for m in sets if sets[m] == sets[n]) for n in sets}
+    pairs = itertools.combinations(sorted(set(node_of.values())), 2)
+    alike = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert dict(rows_of(membership, "doc_id", "node")) == node_of
+    assert rows_of(links) == [link for link in alike if link[2] >= 0.8]
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 85, 100])
 def test_a_tile_loses_no_link(percent):
     dice = random.Random(percent)
     for _ in range(30):
         sets = {n: set(dice.sample(range(14), dice.randint(1, 13))) for n in range(25)}
         tile = pa.table({"node": list(sets), "shingles": [sorted(own) for own in sets.values()]})
-        links = link_tile(tile, Similarity(percent=percent)).to_pydict()
+        links = spanning_links(tile, Similarity(percent=percent)).to_pydict()
         found = {n: n for n in sets} | dict(zip(links["node"], links["root"], strict=True))
         assert found == components_of(sets, percent)
 
