@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from gridtide.functions.columns import ColumnOrName, column
 
 _SLICE_BYTES = 1 << 19
-MOST_SLICE_ROWS = 4096
+_MOST_SLICE_ROWS = 4096
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -21,18 +21,20 @@ def utf8(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[bytes]]]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
+) -> Iterator[tuple[list[pa.Array], list[bytes]]]:
     """Cut batches whose last column is ``utf8`` text into (other columns, texts).
 
-    A slice holds half a megabyte of text or one longer text, so working arrays stay small.
+    A slice holds up to ``n_bytes`` of text or one longer text, so working arrays stay small.
     """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64)
         first = 0
         while first < len(ends):
-            room = _SLICE_BYTES + (ends[first - 1] if first else 0)
+            room = n_bytes + (ends[first - 1] if first else 0)
             fitting = int(np.searchsorted(ends, room, "right")) - first
-            n_rows = min(max(fitting, 1), MOST_SLICE_ROWS)
+            n_rows = min(max(fitting, 1), _MOST_SLICE_ROWS)
             *others, texts = batch.slice(first, n_rows).columns
             yield others, texts.to_pylist()
             first += n_rows
@@ -44,6 +46,7 @@ def map_texts(
     added: str,
     keep: Sequence[ColumnOrName] = ("doc_id",),
     text: ColumnOrName = "text",
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of each row, followed by the columns that ``added`` declares.
 
@@ -55,7 +58,7 @@ def map_texts(
     names = schema.names
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for kept, texts in text_slices(batches):
+        for kept, texts in text_slices(batches, slice_bytes):
             columns = zip(*compute(texts), strict=True)
             yield pa.record_batch([*kept, *map(pa.array, columns, types)], names)
 

@@ -1,9 +1,10 @@
 """Packing examples into training sequences under three limits at once.
 
 A sequence has room for so many tokens, so many segments and so many tokens that bear loss. That is
-vector bin packing. The dot-product heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing",
-2011) fills one sequence at a time with the piece whose demand points most nearly along the room that
-is left. Long prompts thus end up beside long answers, and no limit is spent before the others.
+vector bin packing. The dot-product heuristic (Panigrahy et al., "Heuristics for Vector Bin
+Packing", 2011) fills one sequence at a time with the piece whose demand points most nearly along
+the room that is left. Long prompts thus end up beside long answers, and no limit is spent before
+the others.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructType
 from gridtide.errors import ConfigError, DataQualityError
 from gridtide.llm.batches import text_slices, utf8
 from gridtide.llm.joins import hash_bucket
-from gridtide.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from gridtide.llm.tokens import ID_BYTES, TextEncoder, pack_ids
+from gridtide.llm.word_table import once_per_worker
 from gridtide.sources.snapshots import materialize
 
 _PIECE = "start long, length long, loss_tokens long, doc_tokens long, ids binary"
@@ -72,15 +74,15 @@ def cut_examples(
     definition, ending = Path(tokenizer_file).read_text(encoding="utf-8"), pack_ids([end_id])
     schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(_PIECE)])
     names = schema.names
+    encoder = once_per_worker(examples.sparkSession, lambda: TextEncoder(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
-        for (*key_columns, prompts), texts in text_slices(batches):
-            encode = encode or text_encoder(definition)
+        for (*key_columns, prompts), texts in text_slices(batches, n_bytes=4 << 20):
+            ids = encoder()(prompts.to_pylist() + texts)
             pieces = [
                 (row, *piece)
-                for row, (asked, text) in enumerate(zip(prompts.to_pylist(), texts, strict=True))
-                for piece in _pieces(encode(asked), encode(text) + ending, limits)
+                for row in range(len(texts))
+                for piece in _pieces(ids[row], ids[len(texts) + row] + ending, limits)
             ]
             rows, *columns = map(pa.array, zip(*pieces, strict=True))
             yield pa.record_batch([*(key.take(rows) for key in key_columns), *columns], names)

@@ -1,18 +1,28 @@
 """Token ids from a ready-made vocabulary, as little-endian unsigned 32-bit numbers."""
 
 import os
+import re
+import string
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from gridtide.errors import ConfigError
-from gridtide.llm.batches import WordMemo
+from gridtide.llm.word_table import WordTable
 
 ID_BYTES = 4
 
-_SPACING_PROBE = b"It's  a\tTest,\n\nof 12 (spaced) words . "
+# A word of lower-case Latin-1 letters, in UTF-8.
+_PLAIN_WORD = re.compile(rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++")
+
+# Byte-level vocabularies write each byte that is no visible character as a code point from 256.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = [256 + _INVISIBLE.index(n) if n in _INVISIBLE else n for n in range(256)]
+
+_PROBE = " It's  a\tTest,\n\nof 12\v(spaced)\fWORDS?! .\rÉtéß voilà. ".encode()
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -28,23 +38,66 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids, for the JSON of a ``tokenizers`` vocabulary.
+class TextEncoder:
+    """Turns UTF-8 texts into packed ids, given the JSON of a ``tokenizers`` vocabulary.
 
-    A vocabulary that drops white space gives a word the same ids wherever it stands. Each distinct
-    word is then encoded only once, which is several times faster.
+    A vocabulary that ignores case and white space gives a word the same ids wherever it stands.
+    Where a probe shows that, only distinct words are encoded, which is several times faster.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack_ids(ids)
-
-    memo = WordMemo(encode)
-    if encode(b" \t\n\v\f\r") or memo.encode(_SPACING_PROBE.split()) != encode(_SPACING_PROBE):
-        return encode
-    if any(encode(b"a%cb" % space) != memo.encode([b"a", b"b"]) for space in b" \t\n\v\f\r"):
-        return encode
-    return lambda text: memo.encode(text.split())
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [token.content.encode().lower() for token in added]
+        self._table, self._merge = WordTable(), self._tokenizer.model.tokenize
+        self._words_suffice = self._by_words([_PROBE]) == [self._whole(_PROBE)]
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        if not self._words_suffice:
+            return [self._whole(text) for text in texts]
+        return [
+            self._whole(text) if any(map(text.lower().__contains__, self._specials)) else ids
+            for text, ids in zip(texts, self._by_words(texts), strict=True)
+        ]
+
+    def _whole(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return pack_ids(encoding.ids)
+
+    def _by_words(self, texts: list[bytes]) -> list[bytes]:
+        return self._table.encode(*_split_words(texts), self._word)
+
+    def _word(self, word: bytes) -> bytes:
+        """A plain word is normalized already, and goes straight to the vocabulary's merge rules."""
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._whole(word)
+        tokens = self._merge(word.decode("latin-1").translate(_BYTE_ALPHABET))
+        return pack_ids([token.id for token in tokens])
+
+
+def _is_among(text: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(text.translate(bytes(chr(n) in characters for n in range(256))), bool)
+
+
+def _split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-case bytes without white space, and where words and texts start in them.
+
+    Punctuation after a letter counts as a word of its own.
+    """
+    text = b" ".join([b"", *texts, b""])
+    classes = (string.whitespace, string.ascii_letters, string.punctuation)
+    is_space, is_letter, is_mark = (_is_among(text, characters) for characters in classes)
+    is_kept = ~is_space[1:]
+    is_start = is_kept & is_space[:-1] | is_letter[:-1] & is_mark[1:]
+
+    # Accents, whose first byte is 0xCC or more, may combine with only one case of a letter.
+    raw, lowered = np.frombuffer(text, np.uint8), np.frombuffer(bytearray(text.lower()), np.uint8)
+    accented = np.flatnonzero(raw >= 0xCC) - 1
+    lowered[accented] = raw[accented]
+
+    letters, word_starts = lowered[1:][is_kept], np.flatnonzero(is_start[is_kept])
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+    first_words = np.searchsorted(np.flatnonzero(is_start), text_starts)
+    return letters, word_starts, np.append(word_starts, len(letters))[first_words]

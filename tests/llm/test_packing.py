@@ -19,7 +19,7 @@ from gridtide.llm.packing import (
     place_by_dot_product,
 )
 from gridtide.llm.queries import WORD_VOCABULARY, document_packing, instruction_packing
-from gridtide.llm.tokens import pack_ids, text_encoder, vocabulary_file
+from gridtide.llm.tokens import TextEncoder, pack_ids, vocabulary_file
 from gridtide.sources.tables import small_table
 from tests.llm.support import documents, invent_words, with_clashes
 from tests.support import rows_of
@@ -52,11 +52,14 @@ def sequences_within(pieces, limits):
 @pytest.mark.parametrize("name", [WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     definition, dice = Path(vocabulary_file(name)).read_text(encoding="utf-8"), random.Random(0)
-    tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition)
-    bits = [*"aeΣİ'.,1 \t\n\v\f\r\x1c\x85 ́ 😀中", "'s", "Word", "<|endoftext|>"]
-    for _ in range(500):
-        text = "".join(dice.choices(bits, k=25))
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    tokenizer, encode = Tokenizer.from_str(definition), TextEncoder(definition)
+    bits = [*"aeJéÀßÿ×?!Σİ'.,1 \t\n\v\f\r\x1c\x85 ́ 😀中", "'s", "Word", "<|endoftext|>"]
+    bits += ["\u030c", "\u0307", "\u0338", "I", "=", "<|ENDOFTEXT|>", "'S"]
+    for _ in range(20):
+        texts = ["".join(dice.choices(bits, k=dice.randrange(20))) for _ in range(200)]
+        wanted = [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encode([text.encode() for text in texts]) == wanted
+    assert encode([b""]) == [b""]
 
 
 def test_opposite_demands_share_a_bin():
