@@ -1,6 +1,6 @@
 """Running Python over texts in slices of bounded size."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,24 +63,3 @@ def map_texts(
             yield pa.record_batch([*kept, *map(pa.array, columns, types)], names)
 
     return rows.select(*keep, utf8(text).alias("_text")).mapInArrow(apply, schema)
-
-
-class WordMemo(dict):
-    """Encodes each distinct word once per task. It starts afresh when full, to bound memory."""
-
-    def __init__(self, encode_word: Callable[[Hashable], bytes], capacity: int = 600_000):
-        super().__init__()
-        self._encode_word = encode_word
-        self._capacity = capacity
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = self._encode_word(word)
-        if len(self) >= self._capacity:
-            self.clear()
-        if len(word) <= 32:
-            self[word] = ids
-        return ids
-
-    def encode(self, words: Iterable[str | bytes]) -> bytes:
-        """The packed ids of the words, one after another."""
-        return b"".join(map(self.__getitem__, words))

@@ -12,9 +12,8 @@ symbols get no precedence.
 """
 
 import math
-import re
-from collections.abc import Iterator
-from functools import cached_property, partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -26,21 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gridtide.llm.batches import WordMemo, map_texts
+from gridtide.llm.batches import map_texts
 from gridtide.llm.tokens import pack_ids
+from gridtide.llm.word_table import WordTable, once_per_worker
 
 _SPACE = "▁"
 
-# Ways to cut a text into words that are encoded apart, finest first. Each is valid unless a piece
-# contains what stands beside it.
-_WORD_PATTERNS = (
-    ("▁*+[A-Za-zÀ-ÿ]++(?![^▁!-/:-@])|▁*+[^▁]+|▁+", "[^▁]▁|[A-Za-zÀ-ÿ][!-/:-@]"),
-    ("▁*+[^▁]+|▁+", "[^▁]▁"),
-)
-
 # How much less than the least likely piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
 
+_MOST_STEPS_KEPT = 400_000
+
 
 class _Piece(NamedTuple):
     text: str
@@ -56,7 +51,7 @@ class PieceModel:
     """A SentencePiece model file. It supplies pieces, scores and the rules of normalization."""
 
     def __init__(self, serialized: bytes):
-        self._serialized = serialized
+        self._serialized, self._table = serialized, WordTable()
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -66,15 +61,19 @@ class PieceModel:
     def __reduce__(self):
         return type(self), (self._serialized,)
 
-    def new_memo(self) -> WordMemo:
-        """A memory of segmented words, to be passed to many calls of ``encode``."""
-        return WordMemo(self._segment)
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of the best segmentation of each UTF-8 text; ties go to the longer last piece.
 
-    def encode(self, text: str, memo: WordMemo | None = None) -> np.ndarray:
-        """The ids of the best segmentation; ties go to the longer last piece."""
-        words = self._word.findall(self._stock.normalize(text))
-        memo = self.new_memo() if memo is None else memo
-        return np.frombuffer(memo.encode(words), "<i4")
+        Texts fall apart into words wherever no piece could cross, and each word is searched once.
+        """
+        normalized = [self._stock.normalize(text) for text in texts]
+        data = np.frombuffer(b"".join(normalized), np.uint8)
+        text_starts = np.cumsum([0, *map(len, normalized[:-1])])
+        is_start = np.ones(len(data) + 1, bool)
+        is_start[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[text_starts] = True
+        packed = self._table.encode(data, np.flatnonzero(is_start[:-1]), text_starts, self._segment)
+        return [self._one_id_per_unknown_run(np.frombuffer(ids, "<i4")) for ids in packed]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids. Control ids and ids outside the vocabulary stand for nothing."""
@@ -82,7 +81,8 @@ class PieceModel:
         text = b"".join(surfaces.tolist()).decode(errors="replace")
         return text.removeprefix(" ") if self._adds_space else text
 
-    def _segment(self, word: str) -> bytes:
+    def _segment(self, spelled: bytes) -> bytes:
+        word = spelled.decode()
         best, chosen, penalty = [0.0], [_NO_PIECE], self._unknown_score
         allowed, reached, top = self._allowed_steps, 0, 0.0
         for end, piece in self._automaton.iter(word):
@@ -92,23 +92,25 @@ class PieceModel:
                 reached += 1
             start = reached - piece.length
             score = best[start] + piece.score
-            if score > top and (allowed is None or allowed[chosen[start].text, piece.text]):
+            if score > top and (allowed is None or allowed(chosen[start].text, piece.text)):
                 best[reached] = top = score
                 chosen[reached] = piece
 
         chosen += [_NO_PIECE] * (len(word) - reached)
         position, backwards = len(word), []
         while position:
-            ids = chosen[position].ids or self._spell(word[position - 1])
-            if ids != self._unknown or backwards[-1:] != [ids]:
-                backwards.append(ids)
+            backwards.append(chosen[position].ids or self._spell(word[position - 1]))
             position -= chosen[position].length
         return b"".join(reversed(backwards))
 
     def _spell(self, character: str) -> bytes:
         """The byte pieces of a character that no piece covers, or else the unknown id."""
         ids = [self._stock.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]
-        return self._unknown if self._stock.unk_id() in ids else pack_ids(ids)
+        return pack_ids([self._stock.unk_id()] if self._stock.unk_id() in ids else ids)
+
+    def _one_id_per_unknown_run(self, ids: np.ndarray) -> np.ndarray:
+        is_unknown = ids == self._stock.unk_id()
+        return np.delete(ids, np.flatnonzero(is_unknown[:-1] & is_unknown[1:]))
 
     @cached_property
     def _stock(self) -> SentencePieceProcessor:
@@ -123,10 +125,10 @@ class PieceModel:
         return {stock.id_to_piece(i): stock.get_score(i) for i in ids}
 
     @cached_property
-    def _allowed_steps(self) -> WordMemo | None:
+    def _allowed_steps(self) -> Callable[[str, str], bool] | None:
         """Which pieces may follow each other in a BPE model, whose scores are all whole ranks."""
         if all(score.is_integer() for score in self._scores.values()):
-            return WordMemo(partial(_survive_merging, priorities=self._scores))
+            return lru_cache(_MOST_STEPS_KEPT)(partial(_survive_merging, self._scores))
         return None
 
     @cached_property
@@ -138,22 +140,18 @@ class PieceModel:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _unknown(self) -> bytes:
-        return pack_ids([self._stock.unk_id()])
-
     @cached_property
     def _unknown_score(self) -> float:
         return min(piece.score for piece in self._automaton.values()) - _UNKNOWN_PENALTY
 
     @cached_property
-    def _word(self) -> re.Pattern:
-        # Without byte pieces, unknown characters on both sides of the finest cut would share an id.
-        first = int(self._spell("a") == self._unknown)
-        for word, crossing in _WORD_PATTERNS[first:]:
-            if not any(map(re.compile(crossing).search, self._scores)):
-                return re.compile(word)
-        return re.compile(".+", re.DOTALL)
+    def _is_cut(self) -> np.ndarray:
+        """For any two bytes, whether neither a character nor a piece can run across them."""
+        is_cut = np.ones((256, 256), bool)
+        is_cut[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
+            is_cut[pair] = False
+        return is_cut
 
     @cached_property
     def _adds_space(self) -> bool:
@@ -182,14 +180,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     Every row gets a result, whatever its id and however often it is repeated; other columns are
     ignored; an empty table gives no rows.
     """
-    memo = model.new_memo()
+    warm_model = once_per_worker(docs.sparkSession, lambda: model)
 
     def encode(texts: list[bytes]) -> Iterator[tuple[np.ndarray, bool]]:
-        for text in texts:
-            ids = model.encode(text.decode(errors="replace"), memo)
-            yield ids, model.decode(ids).encode() == text
+        for text, ids in zip(texts, warm_model().encode(texts), strict=True):
+            yield ids, warm_model().decode(ids).encode() == text
 
-    return map_texts(docs, encode, "ids array<int>, round_trip boolean")
+    return map_texts(docs, encode, "ids array<int>, round_trip boolean", slice_bytes=4 << 20)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -209,7 +206,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("text", decode("ids"))
 
 
-def _survive_merging(pieces: tuple[str, str], priorities: dict[str, float]) -> bool:
+def _survive_merging(priorities: dict[str, float], *pieces: str) -> bool:
     """Whether merging the characters of two pieces, best pair first, ends with just those two."""
     parts = list("".join(pieces))
     while ranks := [priorities.get(a + b, -math.inf) for a, b in pairwise(parts)]:
