@@ -38,6 +38,8 @@ def text_slices(
             *others, texts = batch.slice(first, n_rows).columns
             yield others, texts.to_pylist()
             first += n_rows
+            # Arrow keeps freed memory for itself, and workers live on into later stages.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(

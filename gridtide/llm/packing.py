@@ -77,7 +77,7 @@ def cut_examples(
     encoder = once_per_worker(examples.sparkSession, lambda: TextEncoder(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (*key_columns, prompts), texts in text_slices(batches, n_bytes=4 << 20):
+        for (*key_columns, prompts), texts in text_slices(batches, n_bytes=2 << 20):
             ids = encoder()(prompts.to_pylist() + texts)
             pieces = [
                 (row, *piece)

@@ -51,7 +51,7 @@ class PieceModel:
     """A SentencePiece model file. It supplies pieces, scores and the rules of normalization."""
 
     def __init__(self, serialized: bytes):
-        self._serialized, self._table = serialized, WordTable()
+        self._serialized, self._table = serialized, WordTable(most_bytes=48 << 20)
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":

@@ -51,7 +51,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._specials = [token.content.encode().lower() for token in added]
-        self._table, self._merge = WordTable(), self._tokenizer.model.tokenize
+        self._table, self._merge = WordTable(most_bytes=20 << 20), self._tokenizer.model.tokenize
         self._words_suffice = self._by_words([_PROBE]) == [self._whole(_PROBE)]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:

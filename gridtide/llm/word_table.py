@@ -12,9 +12,12 @@ _Made = TypeVar("_Made")
 
 
 class WordTable:
-    """The packed ids of the words met so far. It starts afresh when full, to bound memory."""
+    """The packed ids of the words met so far, in about ``most_bytes``.
 
-    def __init__(self, most_bytes: int = 48 << 20):
+    When it is full, the words met last are forgotten; the frequent ones were met early.
+    """
+
+    def __init__(self, most_bytes: int):
         self._most_bytes = most_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
 
@@ -26,8 +29,9 @@ class WordTable:
         encode_word: Callable[[bytes], bytes],
     ) -> list[bytes]:
         """The packed ids of each text, given the bytes of all their words end to end."""
-        if self._words.nbytes + self._ids.nbytes > self._most_bytes:
-            self._words = self._ids = pa.array([], pa.large_binary())
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._most_bytes:
+            n_kept = len(self._words) * 2 // 3
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
         buffers = [None, pa.py_buffer(np.append(word_starts, len(data))), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_starts), buffers)
 
