@@ -1,11 +1,12 @@
 """Running Python over texts in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from gridtide.functions.columns import ColumnOrName, column
 
 _SLICE_BYTES = 1 << 19
 _MOST_SLICE_ROWS = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -21,6 +23,22 @@ def utf8(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of a block send text to Python in small batches, unless the session has a size.
+
+    The stock 64 MB lie in each task several times over, all of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
 ) -> Iterator[tuple[list[pa.Array], list[bytes]]]:
