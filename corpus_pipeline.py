@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.llm.batches import small_batches
 from gridtide.llm.block_naming import exact_duplicates
 from gridtide.llm.corpus import one_per_id, read_corpus
 from gridtide.llm.credentials import find_credentials, redact
@@ -30,20 +31,23 @@ from gridtide.sources.snapshots import write_snapshot
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likely toxic, as the labelled ones in ``sf_dir`` teach it."""
     docs = one_per_id(docs)
-    scores = score_toxicity(docs, toxicity_model(spark, sf_dir))
-    return without_ids(docs, scores.where(F.col("score") >= TOXIC_FROM))
+    with small_batches(spark):
+        scores = score_toxicity(docs, toxicity_model(spark, sf_dir))
+        return without_ids(docs, scores.where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep the longest, then the least ``doc_id``."""
     docs = one_per_id(docs)
-    return without_ids(docs, exact_duplicates(docs).where(~F.col("kept")))
+    with small_batches(spark):
+        return without_ids(docs, exact_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each group linked by five-word shingles that are 80% alike."""
     docs = one_per_id(docs)
-    groups = jaccard_components(docs, Similarity(shingle_words=5, percent=80))
+    with small_batches(spark):
+        groups = jaccard_components(docs, Similarity(shingle_words=5, percent=80))
     return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
@@ -55,7 +59,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every document in a sequence of at most 4096."""
-    return packing_plan(docs)
+    with small_batches(spark):
+        return packing_plan(docs)
 
 
 STAGES = [
