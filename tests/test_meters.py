@@ -8,7 +8,7 @@ from gridtide.config import DEFAULT_SETTINGS
 from gridtide.errors import ConfigError, DataQualityError
 from gridtide.jobs.meter_etl import exog_calendar_job, meter_etl_job
 from gridtide.jobs.study import STUDY_SETTINGS, meters_to_forecast_study
-from gridtide.operators.impute import complete_grid
+from gridtide.operators.impute import complete_grid, complete_hours
 from gridtide.operators.meter_days import meter_days, outages
 from gridtide.operators.presence import best_span, span_counts
 from gridtide.operators.rollup import assign_groups
@@ -69,6 +69,18 @@ def test_each_way_of_filling_a_slot(spark):
     assert filled[slot(2 * WEEK + 47)] == (6.0, "forward")
 
 
+def test_group_hours_sum_the_filled_slots_of_their_meters(spark):
+    readings = [("a", slot(1), 1.0), ("a", slot(4), 4.0), ("b", slot(0), 10.0)]
+    readings += [("c", slot(47), 0.0), ("c", slot(97), 50.0)]
+    days = days_of(spark, readings).withColumn("alone", F.col("meter_id") == "c")
+    hours = {(alone, ds): y for alone, ds, y in complete_hours(days, None, ["alone"]).collect()}
+
+    assert len(hours) == 24 + 72
+    assert [hours[False, at(hour)] for hour in (0, 1, 2, 23)] == pytest.approx([22, 25, 28, 28])
+    # The day without readings lies on the line from slot 47 to slot 97.
+    assert [hours[True, at(hour)] for hour in (23, 24, 48, 71)] == pytest.approx([0, 3, 99, 100])
+
+
 def test_outages_run_across_midnight_and_absent_days(spark):
     readings = [("m", slot(number), 1.0) for number in (5, 6, 8, 47, 48, 200)]
     assert rows_of(outages(days_of(spark, readings)).drop("meter_id")) == [
