@@ -5,6 +5,7 @@ Next to its complement it is a working login. So strong matches are always repor
 only where a secret and an identifier or endpoint lie close together in one paragraph.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,8 +60,10 @@ KINDS = (
 )
 STRONG_KINDS = tuple(kind.name for kind in KINDS if kind.is_strong)
 
-# Every secret and every strong match contains this, so other texts need no closer look.
-_WORTH_A_LOOK = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|[A-Za-z0-9+/_-]{20}"""
+# Every secret and every strong match has an assigned value or lies in a long run. The run is tied
+# to the character before it, so that a word is not tried again from each of its letters.
+_ASSIGNED_VALUE = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
+_LONG_RUN = r"[^A-Za-z0-9+/_-][A-Za-z0-9+/_-]{20}"
 
 _SCOPE_BREAK = Kind("break", r"\n[\x20\t\r]*\n")
 
@@ -159,9 +162,10 @@ def _parts(docs: DataFrame) -> DataFrame:
     kinds, text = (*KINDS, _SCOPE_BREAK), F.col("text")
 
     def scan(kind: Kind) -> Column:
-        gaps = F.split(text, kind.pattern).alias("gap")
-        matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("match")
-        steps = F.when(text.rlike(kind.pattern), F.arrays_zip(gaps, matches))
+        pattern = _spelled_out(kind.pattern)
+        gaps = F.split(text, pattern).alias("gap")
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0).alias("match")
+        steps = F.when(text.rlike(pattern), F.arrays_zip(gaps, matches))
         return F.struct(F.lit(kind.name).alias("kind"), steps.alias("steps"))
 
     passes = F.lit(True)
@@ -169,7 +173,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         if kind.check:
             passes &= (F.col("kind") != kind.name) | F.col("step.match").rlike(kind.check)
     steps = (
-        docs.where(text.rlike(_WORTH_A_LOOK))
+        docs.where(_is_worth_a_look(text))
         .select("doc_id", F.make_valid_utf8(text).alias("text"))
         .select("doc_id", F.inline(F.array(*map(scan, kinds))))
         .select("doc_id", "kind", F.posexplode("steps").alias("index", "step"))
@@ -203,6 +207,24 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _is_worth_a_look(text: Column) -> Column:
+    """A cheap test that every text with something to report passes, and few others do."""
+    has_long_run = F.concat(F.lit(" "), text).rlike(_spelled_out(_LONG_RUN))
+    return has_long_run | text.rlike(_spelled_out(_ASSIGNED_VALUE))
+
+
+def _spelled_out(pattern: str) -> str:
+    """The pattern with ranges such as ``a-f`` written in full; it has none outside a class.
+
+    Java looks listed characters up in one table, but tries ranges one after the other.
+    """
+
+    def listed(ends: re.Match) -> str:
+        return "".join(map(chr, range(ord(ends[1]), ord(ends[2]) + 1)))
+
+    return re.sub(r"(\w)-(\w)", listed, pattern)
+
+
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """Each part once for each ``partner`` that complements it.
 

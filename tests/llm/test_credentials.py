@@ -57,6 +57,9 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         f"{OPAQUE}{' ' * 201}{URL}": "",
         f"{URL}/?id={OPAQUE}": "",
         "10.0.0.1 login: bob PassWord='made.up'": "endpoint:0:8,account:9:19,assign:20:37",
+        ACCESS: "access:0:20",
+        f"😀{ACCESS}": "access:1:21",
+        f"x\n{HEX[:24]}": "hex:2:26",
         "token=token: abcdef secret=12345": "",
         f'token = "{HEX}"': "assign:0:41,hex:9:41",
         f"{'é ' * 400_000}{HEX}": "hex:800000:800032",
