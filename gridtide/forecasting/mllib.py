@@ -20,7 +20,7 @@ from gridtide.errors import ConfigError
 from gridtide.forecasting.predictors import LinearPredictor, Predictor, TreePredictor
 from gridtide.forecasting.training_set import TrainingSet
 from gridtide.operators.history import SERIES_KEY
-from gridtide.sources.locations import scratch_folder
+from gridtide.sources.locations import step_folder
 
 _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 _LOTS = 1000
@@ -72,7 +72,7 @@ def _tree_weights(model: Model) -> np.ndarray:
 
 def _export_trees(spark: SparkSession, model: Model) -> TreePredictor:
     """Read the nodes from the model's saved form. Their number depends on its settings only."""
-    folder = scratch_folder(spark, "model")
+    folder = step_folder(spark)
     model.save(folder.path)
     saved = spark.read.parquet((folder / "data").path)
     if isinstance(model, DecisionTreeRegressionModel):

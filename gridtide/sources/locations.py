@@ -6,6 +6,9 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +18,8 @@ from gridtide.errors import ConcurrentWriteError, ConfigError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: ContextVar[list[Location]] = ContextVar("step_folders")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,6 +36,12 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same from anywhere."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def fresh(self, label: str) -> Location:
         """A path inside this folder that no other call will get."""
         return self / f"{label}-{uuid.uuid4().hex}"
@@ -101,6 +112,29 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return (Location(spark, shared) / "gridtide").fresh(label)
 
 
+def step_folder(spark: SparkSession) -> Location:
+    """A new scratch folder for an intermediate result, which ``transient_steps`` frees again."""
+    folder = scratch_folder(spark, "step")
+    _STEP_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def transient_steps() -> Iterator[None]:
+    """Delete the step folders that a block has made, and nothing else, however it ends.
+
+    DataFrames that rest on them are unusable afterwards, so the block has to store its outcome.
+    """
+    outer = _STEP_FOLDERS.set(made := [])
+    try:
+        yield
+    finally:
+        _STEP_FOLDERS.reset(outer)
+        for folder in made:
+            file_system, path = folder._hadoop()
+            file_system.delete(path, True)
+
+
 class Journal:
     """JSON entries numbered from 1 in a folder. Adding one is the atomic step of a commit."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtide.sources.locations import Location, scratch_folder
+from gridtide.sources.locations import Location, step_folder
 
 # Text formats round times to milliseconds unless told otherwise.
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -69,4 +69,4 @@ def write_snapshot(
 
 def materialize(rows: DataFrame, **figures: Column) -> Snapshot:
     """Compute rows once into the shared scratch folder, where they outlive any executor."""
-    return write_snapshot(rows, scratch_folder(rows.sparkSession, "step"), **figures)
+    return write_snapshot(rows, step_folder(rows.sparkSession), **figures)

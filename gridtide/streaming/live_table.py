@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from gridtide.functions.times import day_of
 from gridtide.operators.keys import keep_last
-from gridtide.sources.locations import Location
+from gridtide.sources.locations import Location, transient_steps
 from gridtide.sources.snapshots import Snapshot, materialize
 from gridtide.sources.stored import StoredTable
 
@@ -42,7 +42,7 @@ class LiveTable(ABC):
         """Start the stream: at an interval such as ``"1 minute"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            source.writeStream.foreachBatch(self.apply)
+            source.writeStream.foreachBatch(self._take_in)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -63,6 +63,10 @@ class LiveTable(ABC):
         if table.last_tag() != tag:
             table.upsert(rows, tag)
 
+    def _take_in(self, batch: DataFrame, tag: int) -> None:
+        with transient_steps():
+            self.apply(batch, tag)
+
 
 class DayLog:
     """Rows in one Parquet folder per day, so that a batch lists and opens only its own days.

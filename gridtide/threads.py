@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
-    """Run the actions concurrently in the caller's job group; return their results in order."""
+    """Run the actions concurrently in the caller's job group and context; results are in order."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in futures]
