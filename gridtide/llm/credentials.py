@@ -144,12 +144,14 @@ def redact(docs: DataFrame, spans: DataFrame, placeholder: str = "[REDACTED]") -
     row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("new_text"), "row.n_chars"))
+    # The id is not taken from the struct, or Spark would lose track of how rows are partitioned.
+    fields = [name if name == "doc_id" else F.col("row")[name].alias(name) for name in docs.columns]
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
         .join(broadcast_if_small(cuts.rows, cuts.figures["n_gaps"]), "doc_id", "left")
-        .select("row", F.when(F.col("tail").isNotNull(), redacted).alias("new_text"))
-        .select(row.alias("row"))
-        .select("row.*")
+        .select("doc_id", "row", F.when(F.col("tail").isNotNull(), redacted).alias("new_text"))
+        .select("doc_id", row.alias("row"))
+        .select(fields)
     )
 
 

@@ -13,8 +13,11 @@ Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 
 def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow join side for broadcast if its measured size allows; else it is shuffled."""
-    return F.broadcast(side) if n_rows <= broadcast_rows(side.sparkSession) else side
+    """Mark a narrow join side, keyed by document, for broadcast if its measured size allows.
+
+    Else it is shuffled and hashed per partition, so that the wide side need not be sorted.
+    """
+    return side.hint("broadcast" if n_rows <= broadcast_rows(side.sparkSession) else "shuffle_hash")
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """The stages from raw documents to packed sequences, on planted and odd rows."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from gridtide.llm.corpus import store_by_id
+from gridtide.llm.joins import without_ids
+from gridtide.sources.locations import Location
 from gridtide.sources.snapshots import materialize
+from gridtide.tuning import BROADCAST_ROWS_SETTING, shuffle_partitions
 from tests.llm.support import by_id, documents, invent_words
-from tests.support import write_tables
+from tests.support import rows_of, session_settings, write_tables
+
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, data_dir):
@@ -44,4 +51,33 @@ def test_an_empty_corpus_passes_through_all_stages(spark, data_dir, tmp_path):
     tables = write_tables(spark, tmp_path / "in", documents=documents(spark, []), labels=labels)
     assert corpus_pipeline.run(spark, tables, tmp_path / "out").isEmpty()
     for name, _ in corpus_pipeline.STAGES:
-        assert pq.read_table(tmp_path / "out" / name).num_rows == 0
+        assert len(pq.read_table(tmp_path / "out" / name)["doc_id"]) == 0
+
+
+def test_a_run_without_broadcasts_gives_what_the_plain_stages_give(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, tables)).rows
+    with session_settings(spark, NO_BROADCASTS):
+        assert rows_of(corpus_pipeline.run(spark, tables)) == rows_of(docs)
+
+
+def test_stored_texts_are_neither_shuffled_nor_sorted_for_a_join(spark, tmp_path, capsys):
+    # The password is made up for the test.
+    rows = [(1, "plain"), (2, "password=made.up.42"), (3, None)]
+    folder, listed = Location(spark, str(tmp_path / "stored docs")), spark.catalog.listTables()
+    docs = store_by_id(documents(spark, rows), folder)
+    assert spark.catalog.listTables() == listed
+    with pytest.raises(FileExistsError):
+        store_by_id(docs, folder)
+
+    with session_settings(spark, NO_BROADCASTS):
+        filtered = without_ids(docs, docs.where("doc_id = 2"))
+        redacted = corpus_pipeline.redact_secrets(spark, docs, "")
+        for result, changed in ((filtered, []), (redacted, [(2, "[REDACTED]")])):
+            result.repartition(shuffle_partitions(spark), "doc_id").explain()
+            plan = capsys.readouterr().out
+            assert (plan.count("Exchange"), plan.count("Sort")) == (1, 0)
+            assert "Bucketed: true" in plan
+            assert rows_of(result, "doc_id", "text") == [rows[0], *changed, rows[2]]
