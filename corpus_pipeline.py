@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.batches import small_batches
 from gridtide.llm.block_naming import exact_duplicates
-from gridtide.llm.corpus import one_per_id, read_corpus
+from gridtide.llm.corpus import one_per_id, read_corpus, store_by_id
 from gridtide.llm.credentials import find_credentials, redact
 from gridtide.llm.jaccard import jaccard_components
 from gridtide.llm.joins import without_ids
 from gridtide.llm.prefix_filter import Similarity
 from gridtide.llm.queries import TOXIC_FROM, packing_plan, toxicity_model
 from gridtide.llm.toxicity import score_toxicity
-from gridtide.sources.locations import Location, scratch_folder
+from gridtide.sources.locations import Location, scratch_folder, transient_steps
 from gridtide.sources.snapshots import write_snapshot
 
 
@@ -73,12 +73,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``; each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``; each result is written as Parquet and read again.
+
+    The documents are stored in buckets by id, so later stages apply their decisions without
+    shuffling the texts again. A stage's intermediate results are freed once it is written.
+    """
     home = Location(spark, str(output_dir)) if output_dir else scratch_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_snapshot(stage(spark, docs, sf_dir), home / name).rows
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    for name, stage in cleaning:
+        with transient_steps():
+            docs = store_by_id(stage(spark, docs, sf_dir), home / name)
+    with transient_steps():
+        return write_snapshot(last_stage(spark, docs, sf_dir), home / last_name).rows
 
 
 if __name__ == "__main__":
