@@ -21,6 +21,9 @@ from gridtide.operators.keys import keep_last
 from gridtide.sources.locations import Location, transient_steps
 from gridtide.sources.snapshots import Snapshot, materialize
 from gridtide.sources.stored import StoredTable
+from gridtide.tuning import shuffle_partitions
+
+_ROWS_WORTH_A_FILE = 100_000
 
 
 class LiveTable(ABC):
@@ -89,8 +92,13 @@ class DayLog:
         return materialize(dated, days=F.collect_set(F.col("day").cast("string")))
 
     def add(self, arrived: Snapshot) -> None:
-        """Add a staged batch. A day gets one file, or several if it has many rows."""
-        by_day = arrived.rows.hint("rebalance", "day")
+        """Add a staged batch. Tasks get even shares of it, so a crowded day gets several files.
+
+        Each file has a fixed cost, so a small batch over many days is spread over tasks too.
+        """
+        n_files = len(arrived.figures["days"]) + arrived.n_rows // _ROWS_WORTH_A_FILE
+        n_tasks = min(max(n_files, 1), shuffle_partitions(self.folder.spark))
+        by_day = arrived.rows.repartitionByRange(n_tasks, "day", F.xxhash64(*arrived.rows.columns))
         by_day.write.parquet(self.folder.path, mode="append", partitionBy="day")
 
     def on_days_of(

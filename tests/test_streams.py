@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from gridtide.sources.locations import Location
 from gridtide.sources.tables import stream_table
 from gridtide.streaming import forecasts, meters, series
+from gridtide.streaming.live_table import DayLog
 from tests.odd_tables import write_odd_tables
 from tests.support import (
     assert_same_rows,
@@ -88,6 +89,15 @@ def test_a_batch_neither_reads_nor_rewrites_the_days_that_it_does_not_touch(spar
     assert rows_of(load.read(), "ds", "kwh") == expected
 
 
+def test_a_crowded_day_is_logged_by_several_tasks(spark, tmp_path):
+    rows = [(n, "a", at(24 * max(n - 90, 0)), 1.0, 0, 0.0, 0.0, 1) for n in range(100)]
+    log = DayLog(Location(spark, str(tmp_path)), "ds")
+    arrived = log.stage(table(spark, "load_history", rows))
+    log.add(arrived)
+    assert len(list(tmp_path.glob(f"day={at().date()}/*.parquet"))) > 4
+    assert rows_of(log.on_days_of(arrived)) == rows_of(arrived.rows)
+
+
 def test_accuracy_recovers_when_a_huge_actual_is_corrected(spark, tmp_path):
     def accuracy_after(number, log, *loads):
         rows = [(number, "a", at(hour), y, 0, 0.0, 0.0, 1) for hour, y in loads]
