@@ -23,6 +23,7 @@ from gridtide.llm.joins import hash_bucket
 from gridtide.llm.tokens import ID_BYTES, TextEncoder, pack_ids
 from gridtide.llm.word_table import once_per_worker
 from gridtide.sources.snapshots import materialize
+from gridtide.tuning import shuffle_partitions
 
 _PIECE = "start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
@@ -115,7 +116,10 @@ def pack_pieces(
         return numbered.append_column("offset", [offsets])
 
     schema = StructType([*stored.rows.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return stored.rows.groupBy(hash_bucket(n_pools, *order)).applyInArrow(pack, schema)
+    # A pool is much work on few bytes; going by size, Spark would give hundreds to one task.
+    n_tasks = min(n_pools, shuffle_partitions(pieces.sparkSession))
+    pool_id = hash_bucket(n_pools, *order)
+    return stored.rows.repartition(n_tasks, pool_id).groupBy(pool_id).applyInArrow(pack, schema)
 
 
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

@@ -98,6 +98,14 @@ def test_odd_examples_survive_cutting_packing_and_assembly(spark, ids_of):
     assert not sequences
 
 
+def test_small_pools_are_spread_over_tasks_by_one_shuffle(spark, capsys):
+    pieces = spark.range(400).selectExpr("id doc_id", "0L start", "9L length", "9L loss_tokens")
+    placed = pack_pieces(pieces, pool_size=20)
+    placed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert len(set(placed.selectExpr("spark_partition_id()").collect())) > 4
+
+
 def test_exchanges_pair_each_answer_with_the_turn_before(spark):
     # These chat turns are made up for the test.
     turns = [
