@@ -21,6 +21,7 @@ from gridtide.forecasting.predictors import LinearPredictor, Predictor, TreePred
 from gridtide.forecasting.training_set import TrainingSet
 from gridtide.operators.history import SERIES_KEY
 from gridtide.sources.locations import step_folder
+from gridtide.tuning import tasks_for
 
 _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 _LOTS = 1000
@@ -42,16 +43,24 @@ class SparkRegressor:
     def fit(self, training: TrainingSet) -> Predictor:
         """Fit one model to all series. Without rows it predicts a target of 0."""
         rows = training.rows()
-        if rows.isEmpty():
+        spark, n_rows = rows.sparkSession, rows.count()
+        if not n_rows:
             return LinearPredictor(0.0, np.zeros(len(training.features)))
 
+        # Each partition is cached as one block, and each pass waits for the largest. The sort lets
+        # a rerun or a retried task make the same random draws.
+        n_tasks = tasks_for(spark, n_rows)
+        if n_tasks > 1:
+            rows = rows.repartition(n_tasks, *SERIES_KEY)
+            rows = rows.sortWithinPartitions(training.target, *SERIES_KEY)
+
         estimator = self.estimator.copy().setFeaturesCol("_features").setLabelCol(training.target)
         if self.validation_fraction:
             lot = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(_LOTS))
             rows = rows.withColumn("_validates", lot < self.validation_fraction * _LOTS)
             estimator = estimator.setValidationIndicatorCol("_validates")
         assembler = VectorAssembler(inputCols=training.features, outputCol="_features")
-        return export_model(rows.sparkSession, estimator.fit(assembler.transform(rows)))
+        return export_model(spark, estimator.fit(assembler.transform(rows)))
 
 
 def export_model(spark: SparkSession, model: Model) -> Predictor:

@@ -1,12 +1,18 @@
-"""Size limits that steer the physical plan. None of them can change a result."""
+"""Size limits that steer the physical plan. Only the random draws of tree fits depend on them."""
+
+import math
 
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS_SETTING = "spark.gridtide.broadcastRows"
 HOT_KEY_ROWS_SETTING = "spark.gridtide.hotKeyRows"
+TASK_ROWS_SETTING = "spark.gridtide.taskRows"
 
 _BROADCAST_ROWS = 500_000
 
+# Spark sizes tasks by compressed bytes, and load takes some twenty times as much in memory.
+_TASK_ROWS = 1_000_000
+
 # One task is through this many rows sooner than they could be spread over several.
 _NEVER_HOT_ROWS = 100_000
 
@@ -24,6 +30,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks it takes to hold so many rows in memory: one, or as many on every core."""
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS))
+    n_cores = spark.sparkContext.defaultParallelism
+    return 1 if n_tasks <= 1 else math.ceil(n_tasks / n_cores) * n_cores
+
+
 def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
     """The most rows of one key that go to one task: at least what an even partition holds."""
     configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
