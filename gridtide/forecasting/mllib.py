@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -12,8 +14,9 @@ from pyspark.ml.regression import (
     GBTRegressionModel,
     LinearRegressionModel,
     RandomForestRegressionModel,
+    RandomForestRegressor,
 )
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.errors import ConfigError
@@ -25,6 +28,7 @@ from gridtide.tuning import tasks_for
 
 _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 _LOTS = 1000
+_TREES_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,10 @@ class SparkRegressor:
             rows = rows.withColumn("_validates", lot < self.validation_fraction * _LOTS)
             estimator = estimator.setValidationIndicatorCol("_validates")
         assembler = VectorAssembler(inputCols=training.features, outputCol="_features")
-        return export_model(spark, estimator.fit(assembler.transform(rows)))
+        examples = assembler.transform(rows)
+        if n_tasks > 1 and isinstance(estimator, RandomForestRegressor):
+            return _grow_in_groups(estimator, examples)
+        return export_model(spark, estimator.fit(examples))
 
 
 def export_model(spark: SparkSession, model: Model) -> Predictor:
@@ -72,6 +79,24 @@ def export_model(spark: SparkSession, model: Model) -> Predictor:
     raise ConfigError(f"{type(model).__name__} is neither a linear nor a tree model")
 
 
+def _grow_in_groups(forest: RandomForestRegressor, examples: DataFrame) -> TreePredictor:
+    """Grow a forest a few trees at a time, each group from all rows and with a seed of its own.
+
+    Spark caches a count per row and tree, and every row updates a histogram in every tree. For a
+    whole forest on many rows, the counts overflow memory and the histograms the processor's cache.
+    """
+    spark, n_trees, seeds = examples.sparkSession, forest.getNumTrees(), Random(forest.getSeed())
+    groups = []
+    examples.persist()
+    try:
+        for trees in np.array_split(range(n_trees), math.ceil(n_trees / _TREES_AT_ONCE)):
+            group = forest.copy().setNumTrees(len(trees)).setSeed(seeds.getrandbits(62))
+            groups.append(export_model(spark, group.fit(examples)))
+    finally:
+        examples.unpersist()
+    return TreePredictor.of_forests(groups)
+
+
 def _tree_weights(model: Model) -> np.ndarray:
     if isinstance(model, DecisionTreeRegressionModel):
         return np.ones(1)

@@ -4,9 +4,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from gridtide.forecasting.candidates import forest
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
 from gridtide.plans.custom_hooks import single_tree
@@ -48,3 +49,20 @@ def test_a_tree_is_fitted_to_all_rows_in_even_tasks(training):
     assert sum(sizes) == training.rows().count()
     assert max(sizes) < min(1.2 * TASK_ROWS, 1.5 * min(sizes))
     np.testing.assert_array_equal(tree.threshold, again.threshold)
+
+
+def test_a_forest_on_many_rows_is_the_mean_of_trees_grown_in_groups(training):
+    with watching(RandomForestRegressor, "fit") as fit:
+        trees = forest(n_estimators=13, max_depth=2).fit(training)
+    fits = [call.args for call in fit.call_args_list]
+    assert [group.getNumTrees() for group, _ in fits] == [7, 6]
+    assert len({group.getSeed() for group, _ in fits}) == 2
+    assert len(trees.roots) == 13
+
+    total = 0
+    for group, examples in fits:
+        scored = group.fit(examples).transform(examples).select(*training.features, "prediction")
+        values = np.array(scored.collect())
+        assert len(values) == training.rows().count()
+        total += group.getNumTrees() * values[:, -1]
+    np.testing.assert_allclose(trees.predict(values[:, :-1]), total / 13, atol=1e-9)
