@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.times import EPOCH, micros_between, time_literal
 from gridtide.operators.history import HISTORY_COLUMNS, current_rows, usable_rows
-from gridtide.operators.keys import take_census
+from gridtide.operators.keys import spread, take_census
 from gridtide.operators.series import OrderedSeries, Tally
 from gridtide.sources.snapshots import materialize
 
@@ -31,7 +31,7 @@ def clock_lags(
     nearest, farthest = (hours * _MICROS_PER_HOUR for hours in window_hours)
 
     census = take_census(usable_rows(history), ["unique_id"])
-    ordinary = _timed(census.ordinary.repartition("unique_id"))
+    ordinary = _timed(spread(census.ordinary, ["unique_id"], census.n_rows))
     features = _with_frames(ordinary, lags, nearest, farthest)
     if census.hot is not None:
         hot = materialize(_timed(census.hot)).rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridtide.sources.snapshots import materialize
-from gridtide.tuning import broadcast_rows, hot_key_rows, shuffle_partitions
+from gridtide.tuning import broadcast_rows, hot_key_rows, shuffle_partitions, tasks_for
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_NUMBER_BITS = 33
@@ -49,6 +49,12 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
     return KeyCensus(rows.where(~is_hot), rows.where(is_hot), hot_keys, n_rows, limit)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle so many rows without a hot key by key, over as many tasks as they need."""
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows.repartition(*keys)
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in the given order; copies shrink before the shuffle."""
     values = [name for name in rows.columns if name not in keys]

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.columns import ColumnOrName, column
-from gridtide.operators.keys import KeyCensus, join_lookup, keep_last, rank_rows, take_census
+from gridtide.operators.keys import (
+    KeyCensus,
+    join_lookup,
+    keep_last,
+    rank_rows,
+    spread,
+    take_census,
+)
 from gridtide.tuning import hot_key_rows
 
 _RANK = "_rank"
@@ -126,7 +133,8 @@ class OrderedSeries:
         series = cls(tuple(keys), tuple(order), rows)
         if longest is None or longest > hot_key_rows(rows.sparkSession):
             census = take_census(rows, keys)
-            series = replace(series, n_input_rows=census.n_rows)
+            ordinary = spread(census.ordinary, keys, census.n_rows)
+            series = replace(series, _whole=ordinary, n_input_rows=census.n_rows)
             if census.hot is not None:
                 series = series._cut(census, lookback, keep_highest)
         return series._without_repeats(keep_highest) if keep_highest else series
@@ -190,7 +198,7 @@ class OrderedSeries:
         segments = ranked.withColumn(_SEGMENT, F.explode(F.sequence(own, reached)))
         return replace(
             self,
-            _whole=census.ordinary.withColumn(_SEGMENT, F.lit(0).cast("long")),
+            _whole=self._whole.withColumn(_SEGMENT, F.lit(0).cast("long")),
             _segments=segments.withColumn(_IS_OWN, F.col(_SEGMENT) == own),
             _n_segments=n_hot_rows // length + len(census.hot_keys),
         )

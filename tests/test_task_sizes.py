@@ -11,10 +11,11 @@ from gridtide.forecasting.candidates import forest
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
 from gridtide.plans.custom_hooks import single_tree
+from gridtide.plans.features import clock_lag_features, feature_frame
 from gridtide.plans.inputs import read_history
 from gridtide.tuning import TASK_ROWS_SETTING
 from tests import brute_force as brute
-from tests.support import session_settings, write_tables
+from tests.support import assert_same_rows, run_sql, session_settings, sql_of, write_tables
 
 TASK_ROWS = 500
 SERIES = [brute.series(f"feeder {n}", level=5 + n / 2) for n in range(30)]
@@ -66,3 +67,12 @@ def test_a_forest_on_many_rows_is_the_mean_of_trees_grown_in_groups(training):
         assert len(values) == training.rows().count()
         total += group.getNumTrees() * values[:, -1]
     np.testing.assert_allclose(trees.predict(values[:, :-1]), total / 13, atol=1e-9)
+
+
+@pytest.mark.parametrize("query", [clock_lag_features, feature_frame])
+def test_features_take_one_shuffle_with_tasks_in_proportion_to_rows(spark, tables, capsys, query):
+    features, expected = query(spark, tables), run_sql(sql_of(query), tables)
+    features.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert features.rdd.getNumPartitions() >= len(expected) / TASK_ROWS
+    assert_same_rows(features, expected)
