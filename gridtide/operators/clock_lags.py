@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.times import EPOCH, micros_between, time_literal
-from gridtide.operators.history import HISTORY_COLUMNS, current_rows, usable_rows
-from gridtide.operators.keys import spread, take_census
+from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, usable_rows
+from gridtide.operators.keys import keep_last, spread, take_census
 from gridtide.operators.series import OrderedSeries, Tally
 from gridtide.sources.snapshots import materialize
 
@@ -39,9 +39,10 @@ def clock_lags(
     return features.drop("at")
 
 
-def _timed(history: DataFrame) -> DataFrame:
+def _timed(usable: DataFrame) -> DataFrame:
     at = micros_between(time_literal(EPOCH), "ds").alias("at")
-    return current_rows(history).select(*HISTORY_COLUMNS, at)
+    current = keep_last(usable, SERIES_KEY, ["id"]) if "id" in usable.columns else usable
+    return current.select(*HISTORY_COLUMNS, at)
 
 
 def _with_frames(rows: DataFrame, lags: dict[str, int], nearest: int, farthest: int) -> DataFrame:

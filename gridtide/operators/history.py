@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.columns import any_null, first_label
 from gridtide.functions.numbers import is_finite
 from gridtide.functions.times import shift, time_literal, to_utc
-from gridtide.operators.keys import join_lookup, keep_last
+from gridtide.operators.keys import join_lookup, keep_last_by_series
 from gridtide.operators.series import OrderedSeries
 from gridtide.sources.tables import require_columns
 
@@ -58,7 +58,9 @@ def unusable_rows(history: DataFrame) -> DataFrame:
 def current_rows(history: DataFrame) -> DataFrame:
     """The current row of each series and time."""
     usable = usable_rows(history)
-    return keep_last(usable, SERIES_KEY, ["id"]).drop("id") if "id" in usable.columns else usable
+    if "id" not in usable.columns:
+        return usable
+    return keep_last_by_series(usable, SERIES_KEY, ["id"]).drop("id")
 
 
 def current_series(history: DataFrame, lookback: int = 0) -> OrderedSeries:

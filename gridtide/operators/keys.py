@@ -66,6 +66,17 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return winners.select(rows.columns)
 
 
+def keep_last_by_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``keep_last`` for rows that are cheap to read twice and whose first key names a series.
+
+    Where few keys repeat, aggregating before the shuffle fills memory with whole input splits and
+    only widens the rows. So only hot series, which may be all copies, are aggregated that early.
+    """
+    census = take_census(rows, keys[:1])
+    kept = keep_last(spread(census.ordinary, keys[:1], census.n_rows), keys, order)
+    return kept if census.hot is None else kept.unionByName(keep_last(census.hot, keys, order))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

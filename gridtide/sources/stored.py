@@ -19,7 +19,7 @@ from gridtide.operators.keys import keep_last
 from gridtide.sources.locations import Journal, Location
 from gridtide.sources.snapshots import Snapshot, read_files, write_snapshot
 from gridtide.sources.tables import small_table
-from gridtide.tuning import broadcast_rows
+from gridtide.tuning import broadcast_rows, shuffle_partitions, tasks_for
 
 _MOST_PARTS = 8
 _MOST_REWRITTEN_PER_ROW = 32
@@ -153,8 +153,12 @@ class StoredTable:
         base, *later = (frame.withColumn("_part", F.lit(i)) for i, frame in enumerate(frames))
         changes = reduce(DataFrame.unionByName, later)
         order = [*self.prefer, "_part"]
-        if sum(part["n_rows"] for part in parts[1:]) > broadcast_rows(self.folder.spark):
-            return keep_last(base.unionByName(changes), self.keys, order).select(schema.names)
+        spark, sizes = self.folder.spark, [part["n_rows"] for part in parts]
+        if sum(sizes[1:]) > broadcast_rows(spark):
+            # A part holds each key once, so an aggregate before the shuffle would drop nothing.
+            n_tasks = max(tasks_for(spark, sum(sizes)), shuffle_partitions(spark))
+            versions = base.unionByName(changes).repartition(n_tasks, *self.keys)
+            return keep_last(versions, self.keys, order).select(schema.names)
 
         changed_keys = F.broadcast(changes.select(self.keys))
         if self.prefer:

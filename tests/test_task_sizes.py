@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from gridtide.forecasting.candidates import forest
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
+from gridtide.operators.history import SERIES_KEY, current_rows
 from gridtide.plans.custom_hooks import single_tree
 from gridtide.plans.features import clock_lag_features, feature_frame
 from gridtide.plans.inputs import read_history
-from gridtide.tuning import TASK_ROWS_SETTING
+from gridtide.sources.locations import Location
+from gridtide.sources.stored import StoredTable
+from gridtide.tuning import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from tests import brute_force as brute
 from tests.support import assert_same_rows, run_sql, session_settings, sql_of, write_tables
 
@@ -42,6 +45,13 @@ def watching(owner, method):
     return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
 
 
+def assert_shuffled_first(rows, capsys):
+    rows.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    assert rows.rdd.getNumPartitions() >= rows.count() / TASK_ROWS
+
+
 def test_a_tree_is_fitted_to_all_rows_in_even_tasks(training):
     with watching(DecisionTreeRegressor, "fit") as fit:
         tree, again = (single_tree(max_depth=3).fit(training) for _ in range(2))
@@ -76,3 +86,18 @@ def test_features_take_one_shuffle_with_tasks_in_proportion_to_rows(spark, table
     assert capsys.readouterr().out.count("Exchange") == 1
     assert features.rdd.getNumPartitions() >= len(expected) / TASK_ROWS
     assert_same_rows(features, expected)
+
+
+def test_history_is_merged_without_aggregating_whole_input_splits(spark, tables, tmp_path, capsys):
+    current = current_rows(read_history(spark, tables))
+    assert_shuffled_first(current, capsys)
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: 200}):
+        assert_same_rows(current_rows(read_history(spark, tables)), current)
+
+    merged, is_changed = StoredTable(Location(spark, str(tmp_path)), SERIES_KEY), F.hour("ds") < 6
+    expected = current.withColumn("y", F.when(is_changed, -1.0).otherwise(F.col("y")))
+    merged.create_if_absent(current)
+    merged.upsert(expected.where(is_changed))
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: 10}):
+        assert_shuffled_first(merged.read(), capsys)
+        assert_same_rows(merged.read(), expected)
