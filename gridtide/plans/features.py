@@ -17,6 +17,7 @@ from gridtide.functions.times import DATE_FEATURES
 from gridtide.operators.clock_lags import clock_lags
 from gridtide.operators.history import HISTORY_COLUMNS, SERIES_KEY, current_series, usable_rows
 from gridtide.operators.horizon import expected_features, share_with_all, within_horizon
+from gridtide.operators.keys import keep_last_by_series
 from gridtide.operators.readings import READING_KEY
 from gridtide.operators.series import OrderedSeries
 from gridtide.operators.splits import feature_gate, fold_layout, holdout_origin
@@ -73,7 +74,8 @@ def clock_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every date feature that a forecaster can be given, for each series and time."""
     times = usable_rows(read_history(spark, tables_dir)).select(*SERIES_KEY)
-    return times.distinct().withColumns(date_columns(list(DATE_FEATURES)))
+    distinct = keep_last_by_series(times, SERIES_KEY, order=[])
+    return distinct.withColumns(date_columns(list(DATE_FEATURES)))
 
 
 def rolling_origin_folds(

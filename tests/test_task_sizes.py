@@ -12,7 +12,7 @@ from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
 from gridtide.operators.history import SERIES_KEY, current_rows
 from gridtide.plans.custom_hooks import single_tree
-from gridtide.plans.features import clock_lag_features, feature_frame
+from gridtide.plans.features import calendar_features, clock_lag_features, feature_frame
 from gridtide.plans.inputs import read_history
 from gridtide.sources.locations import Location
 from gridtide.sources.stored import StoredTable
@@ -79,7 +79,7 @@ def test_a_forest_on_many_rows_is_the_mean_of_trees_grown_in_groups(training):
     np.testing.assert_allclose(trees.predict(values[:, :-1]), total / 13, atol=1e-9)
 
 
-@pytest.mark.parametrize("query", [clock_lag_features, feature_frame])
+@pytest.mark.parametrize("query", [calendar_features, clock_lag_features, feature_frame])
 def test_features_take_one_shuffle_with_tasks_in_proportion_to_rows(spark, tables, capsys, query):
     features, expected = query(spark, tables), run_sql(sql_of(query), tables)
     features.explain()
