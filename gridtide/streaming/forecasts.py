@@ -79,7 +79,8 @@ class SeriesAccuracy(LiveTable):
 
         # Totals add up, so a batch must enter them only once.
         if self._accuracy.last_tag() != tag:
-            days = self._daily.stage(self._pair(predicted, measured).withColumn("id", F.lit(tag)))
+            sums = self._pair(predicted, measured).withColumn("id", F.lit(tag))
+            days = self._daily.stage(sums, is_unique=True)
             self._daily.add(days)
             self._accuracy.upsert(self._totals(days, tag), tag)
 

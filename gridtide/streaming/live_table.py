@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gridtide.functions.times import day_of
-from gridtide.operators.keys import keep_last
+from gridtide.operators.keys import keep_last_by_series
 from gridtide.sources.locations import Location, transient_steps
 from gridtide.sources.snapshots import Snapshot, materialize
 from gridtide.sources.stored import StoredTable
-from gridtide.tuning import shuffle_partitions
+from gridtide.tuning import shuffle_partitions, tasks_for
 
 _ROWS_WORTH_A_FILE = 100_000
 
@@ -86,9 +86,12 @@ class DayLog:
     def __init__(self, folder: Location, time: str, keys: Sequence[str] = ()):
         self.folder, self._time, self._keys = folder, time, keys
 
-    def stage(self, rows: DataFrame) -> Snapshot:
-        """Compute a batch's rows, with their ``day``, without adding them yet."""
-        dated = self._winners(rows).withColumn("day", day_of(self._time))
+    def stage(self, rows: DataFrame, *, is_unique: bool = False) -> Snapshot:
+        """Compute a batch's rows, with their ``day``, without adding them yet.
+
+        They are read twice to drop repeated keys, unless ``is_unique`` says that there are none.
+        """
+        dated = (rows if is_unique else self._winners(rows)).withColumn("day", day_of(self._time))
         return materialize(dated, days=F.collect_set(F.col("day").cast("string")))
 
     def add(self, arrived: Snapshot) -> None:
@@ -97,7 +100,8 @@ class DayLog:
         Each file has a fixed cost, so a small batch over many days is spread over tasks too.
         """
         n_files = len(arrived.figures["days"]) + arrived.n_rows // _ROWS_WORTH_A_FILE
-        n_tasks = min(max(n_files, 1), shuffle_partitions(self.folder.spark))
+        spark = self.folder.spark
+        n_tasks = max(min(n_files, shuffle_partitions(spark)), tasks_for(spark, arrived.n_rows))
         by_day = arrived.rows.repartitionByRange(n_tasks, "day", F.xxhash64(*arrived.rows.columns))
         by_day.write.parquet(self.folder.path, mode="append", partitionBy="day")
 
@@ -120,4 +124,4 @@ class DayLog:
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self._keys, ["id"]) if self._keys else rows
+        return keep_last_by_series(rows, self._keys, ["id"]) if self._keys else rows

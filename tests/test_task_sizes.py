@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gridtide.forecasting.candidates import forest
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
-from gridtide.operators.history import SERIES_KEY, current_rows
+from gridtide.operators.history import SERIES_KEY, current_rows, usable_rows
 from gridtide.plans.custom_hooks import single_tree
 from gridtide.plans.features import calendar_features, clock_lag_features, feature_frame
 from gridtide.plans.inputs import read_history
 from gridtide.sources.locations import Location
 from gridtide.sources.stored import StoredTable
+from gridtide.streaming import live_table
 from gridtide.tuning import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from tests import brute_force as brute
 from tests.support import assert_same_rows, run_sql, session_settings, sql_of, write_tables
@@ -101,3 +102,13 @@ def test_history_is_merged_without_aggregating_whole_input_splits(spark, tables,
     with session_settings(spark, {BROADCAST_ROWS_SETTING: 10}):
         assert_shuffled_first(merged.read(), capsys)
         assert_same_rows(merged.read(), expected)
+
+
+def test_a_batch_is_staged_without_aggregating_whole_input_splits(spark, tables, tmp_path, capsys):
+    log = live_table.DayLog(Location(spark, str(tmp_path)), "ds", SERIES_KEY)
+    history = read_history(spark, tables)
+    with watching(live_table, "materialize") as materialize:
+        staged = log.stage(usable_rows(history))
+    assert_shuffled_first(materialize.call_args.args[0], capsys)
+    log.add(staged)
+    assert_same_rows(log.on_days_of(staged).drop("id", "day"), current_rows(history))
