@@ -1,16 +1,14 @@
 """Reading and storing corpus tables, and the rules for ids, held-out rows and training samples."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.sources.locations import Location
+from gridtide.sources.snapshots import write_buckets
 from gridtide.sources.tables import locate_table
 from gridtide.tuning import shuffle_partitions
 
 _HASH_STEPS = 1 << 52
-_MOST_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,24 +20,9 @@ def store_by_id(docs: DataFrame, folder: Location) -> DataFrame:
     """Write documents with distinct ids to a new Parquet folder, in buckets by id; read them back.
 
     Joins and counts on ``doc_id`` then shuffle none of their texts, and neither does storing what
-    is left of them. Spark learns of buckets only through its catalog, so the folder is registered
-    there as an external table for the length of this call.
+    is left of them.
     """
-    if folder.exists():
-        raise FileExistsError(f"{folder.path} exists already")
-    spark, name = docs.sparkSession, f"gridtide_{uuid.uuid4().hex}"
-    n_buckets = min(shuffle_partitions(spark), int(spark.conf.get(_MOST_BUCKETS_SETTING)))
-    writer = docs.repartition(n_buckets, "doc_id").write.bucketBy(n_buckets, "doc_id")
-    writer.saveAsTable(name, "parquet", path=folder.qualified)
-    try:
-        if folder.names():
-            return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-    # Empty buckets get no file, and a folder without any would not tell its columns.
-    docs.limit(0).write.parquet(folder.path, mode="append")
-    return spark.read.parquet(folder.path)
+    return write_buckets(docs, folder, "doc_id", shuffle_partitions(docs.sparkSession))
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:

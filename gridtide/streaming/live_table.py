@@ -117,7 +117,11 @@ class DayLog:
 
     def on_all_days(self, schema: StructType) -> DataFrame:
         """The whole log, once a batch has been added to it."""
-        return self._winners(self._read(schema, [self.folder.path]))
+        return self._winners(self.all_versions(schema))
+
+    def all_versions(self, schema: StructType) -> DataFrame:
+        """Like ``on_all_days``, for readers that drop repeated and replaced rows themselves."""
+        return self._read(schema, [self.folder.path])
 
     def _read(self, schema: StructType, paths: list[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)

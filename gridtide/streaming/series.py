@@ -17,7 +17,6 @@ from gridtide.operators.series import OrderedSeries, Tally
 from gridtide.plans.inputs import read_expected
 from gridtide.sources.locations import Location
 from gridtide.sources.runs import output_folder, stream_folder
-from gridtide.sources.snapshots import materialize
 from gridtide.sources.tables import stream_table
 from gridtide.streaming.live_table import DayLog, LiveTable
 from gridtide.threads import side_by_side
@@ -118,7 +117,7 @@ class NextStepForecast(LiveTable):
         spec, touched = model.forecaster.spec, arrived.rows.select("unique_id").distinct()
         if self._is_new(model) or not _telescopes(spec):
             self._seen.add(arrived)
-            history = self._seen.on_all_days(arrived.rows.schema)
+            history = self._seen.all_versions(arrived.rows.schema)
             if not self._is_new(model):
                 history = history.join(touched, "unique_id", "left_semi")
             self._start_over(model, history, tag)
@@ -135,7 +134,7 @@ class NextStepForecast(LiveTable):
         self._model()
         self.follow(source, every).awaitTermination()
         if self._is_new(model := self._model()):
-            self._start_over(model, self._seen.on_all_days(source.schema), self._states.last_tag())
+            self._start_over(model, self._seen.all_versions(source.schema), self._states.last_tag())
         return self.read()
 
     def read(self) -> DataFrame:
@@ -148,8 +147,7 @@ class NextStepForecast(LiveTable):
         """Forecast series from their whole past. The forecasts go last, to mark that as done."""
         forecaster, spec = model.forecaster, model.forecaster.spec
         if _telescopes(spec):
-            rows = materialize(history).rows
-            rebuilt = _advanced(self._states.read().limit(0), rows, rows, spec)
+            rebuilt = _states_of(history, spec)
             starts = _starts(self._states.upsert(rebuilt, tag).rows, spec, self._exog())
         else:
             starts = forecaster.starts_at_own_end(history, self._exog(), horizon=1)
@@ -178,18 +176,24 @@ def _advanced(
         .groupBy("unique_id")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
-    kept, place = states.select("unique_id", F.inline("edges")), F.col("place")
-    rows = kept.unionByName(arrived.select(kept.columns))
-    edges = (
+    kept = states.select("unique_id", F.inline("edges"))
+    edges = _states_of(kept.unionByName(arrived.select(kept.columns)), spec).drop("n_rows")
+    return counts.join(edges, "unique_id")
+
+
+def _states_of(history: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The states of series that have just these rows, of which some may correct others."""
+    rows, place = history.select("unique_id", "ds", "id", "y"), F.col("place")
+    edges = F.sort_array(F.collect_list(F.struct("ds", "id", "y")))
+    return (
         OrderedSeries.of(rows, ["unique_id"], ["ds"], keep_highest="id")
         .running(place=Tally.count())
         .overall(length=Tally.count())
         .rows()
         .where((place <= spec.differences[0]) | (place > F.col("length") - spec.lookback))
         .groupBy("unique_id")
-        .agg(F.sort_array(F.collect_list(F.struct("ds", "id", "y"))).alias("edges"))
+        .agg(F.max("length").alias("n_rows"), edges.alias("edges"))
     )
-    return counts.join(edges, "unique_id")
 
 
 def _starts(states: DataFrame, spec: FeatureSpec, exog: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtide.forecasting.candidates import forest
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
-from gridtide.operators.history import SERIES_KEY, current_rows, usable_rows
+from gridtide.operators.history import SERIES_KEY, current_rows, stored_by_series, usable_rows
 from gridtide.plans.custom_hooks import single_tree
 from gridtide.plans.features import calendar_features, clock_lag_features, feature_frame
 from gridtide.plans.inputs import read_history
@@ -112,3 +112,14 @@ def test_a_batch_is_staged_without_aggregating_whole_input_splits(spark, tables,
     assert_shuffled_first(materialize.call_args.args[0], capsys)
     log.add(staged)
     assert_same_rows(log.on_days_of(staged).drop("id", "day"), current_rows(history))
+
+
+def test_history_stored_by_series_is_not_shuffled_again(spark, tables, capsys):
+    history = read_history(spark, tables)
+    starts, expected = (
+        Holdout(rows, DEFAULT_FEATURES, test_hours=24).starts
+        for rows in (stored_by_series(history), history)
+    )
+    starts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(starts.collect()) == sorted(expected.collect())
