@@ -95,14 +95,23 @@ def read_hourly_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file, the index of each needed column; null unless exactly one name fits it."""
+    """Per file, the index of each needed column; null unless exactly one name fits it.
+
+    Spark sorts all rows to aggregate text. The lines that cannot be a header, as they name no
+    energy column, are therefore first folded into one number per file: where the first of them is.
+    """
+    may_be_header = F.col("letters").rlike(_EXPORT_HEADERS["energy_kwh"])
     headers = (
         lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
         .where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+        .withColumn("letters", F.regexp_replace(F.lower("value"), "[^a-z,]+", ""))
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("file_path", F.when(may_be_header, F.col("letters")).alias("header"))
+        .agg(F.min("line").alias("line"))
         .groupBy("file_path")
-        .agg(F.first("value").alias("header"))
+        .agg(F.min_by("header", "line").alias("header"))
     )
-    names = F.split(F.regexp_replace(F.lower("header"), "[^a-z,]", ""), ",")
+    names = F.split("header", ",")
 
     def index(pattern: str) -> Column:
         fitting = F.transform(names, lambda name, n: F.when(name.rlike(f"^(?:{pattern})$"), n))

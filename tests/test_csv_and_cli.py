@@ -1,7 +1,9 @@
 """CSV inputs and the command line. The damaged cells are made up for the tests."""
 
+import gzip
 import json
 import os
+from unittest import mock
 
 import pytest
 
@@ -10,6 +12,7 @@ from gridtide.errors import ConfigError, MissingColumnsError
 from gridtide.jobs.csv_import import import_csv
 from gridtide.plans.history_quality import sample_series
 from gridtide.plans.meter_load import weather_hourly_fill
+from gridtide.sources import csv_files
 from gridtide.sources.csv_files import read_hourly_file, read_meter_exports, read_meter_files
 from gridtide.sources.locations import Location
 from gridtide.sources.snapshots import write_snapshot
@@ -54,6 +57,20 @@ def test_an_export_with_an_unclear_header_is_rejected(spark, tmp_path, header):
         read_meter_exports(spark, tmp_path)
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, capsys):
+    text = f"kwh,tstp,id\n1,{at()},m\n2,{at()},energy centre"
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
+    with mock.patch.object(csv_files, "materialize", wraps=csv_files.materialize) as materialize:
+        readings = read_meter_exports(spark, tmp_path)
+    assert rows_of(readings, "meter_id", "energy_kwh") == [("energy centre", "2"), ("m", "1")]
+    materialize.call_args.args[0].explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort")[2]
+
+    write_lines(tmp_path / "late_header.csv", f"m,{at()},1", "id,tstp,kwh")
+    with pytest.raises(MissingColumnsError, match="late_header.csv"):
+        read_meter_exports(spark, tmp_path)
+
+
 def test_imported_load_without_ids_is_corrected_by_its_later_lines(spark, tmp_path):
     write_lines(tmp_path / "in/1.csv", "unique_id,ds,y", f"007,{at()},9", f"007,{at(1)},2")
     later = [f"007,{at()},8", f"007,{at()},1", f"007,{at(1)},Null"]
