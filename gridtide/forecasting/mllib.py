@@ -24,12 +24,17 @@ from gridtide.forecasting.predictors import LinearPredictor, Predictor, TreePred
 from gridtide.forecasting.training_set import TrainingSet
 from gridtide.operators.history import SERIES_KEY
 from gridtide.sources.locations import step_folder
-from gridtide.tuning import tasks_for
+from gridtide.threads import Allowance
+from gridtide.tuning import cached_rows, tasks_for
 
 _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 _LOTS = 1000
 _TREES_AT_ONCE = 10
 
+# Boosting caches some 250 bytes a row and reads them for every level of every tree. Fits that push
+# each other out of memory take longer together than one after the other.
+_CACHE = Allowance()
+
 
 @dataclass(frozen=True)
 class SparkRegressor:
@@ -65,9 +70,11 @@ class SparkRegressor:
             estimator = estimator.setValidationIndicatorCol("_validates")
         assembler = VectorAssembler(inputCols=training.features, outputCol="_features")
         examples = assembler.transform(rows)
-        if n_tasks > 1 and isinstance(estimator, RandomForestRegressor):
-            return _grow_in_groups(estimator, examples)
-        return export_model(spark, estimator.fit(examples))
+        with _CACHE.take(n_rows, out_of=cached_rows(spark)):
+            if n_tasks > 1 and isinstance(estimator, RandomForestRegressor):
+                return _grow_in_groups(estimator, examples)
+            model = estimator.fit(examples)
+        return export_model(spark, model)
 
 
 def export_model(spark: SparkSession, model: Model) -> Predictor:

@@ -3,7 +3,9 @@
 from functools import partial
 from threading import Barrier
 
-from gridtide.threads import side_by_side
+import pytest
+
+from gridtide.threads import Allowance, side_by_side
 
 
 def test_concurrent_actions_do_not_share_local_properties(spark):
@@ -22,3 +24,15 @@ def test_concurrent_actions_do_not_share_local_properties(spark):
     finally:
         context.setLocalProperty("label", None)
     assert seen == [("caller", "a"), ("caller", "b")]
+
+
+def test_actions_within_an_allowance_overlap_even_after_one_has_failed(spark):
+    allowance, both = Allowance(), Barrier(2, timeout=60)
+
+    def meet():
+        with allowance.take(5, out_of=10):
+            return both.wait()
+
+    with pytest.raises(LookupError), allowance.take(1, out_of=10):
+        raise LookupError
+    assert sorted(side_by_side(spark, meet, meet)) == [0, 1]
