@@ -31,8 +31,8 @@ _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestReg
 _LOTS = 1000
 _TREES_AT_ONCE = 10
 
-# Boosting caches some 250 bytes a row and reads them for every level of every tree. Fits that push
-# each other out of memory take longer together than one after the other.
+# Boosting caches some 250 bytes a row and reads its cache for every level of every tree, so fits
+# take turns rather than push each other out to disk.
 _CACHE = Allowance()
 
 
