@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
+    GBTRegressor,
     LinearRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
@@ -31,6 +32,10 @@ _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestReg
 _LOTS = 1000
 _TREES_AT_ONCE = 10
 
+# Every task carries all trees since the last checkpoint, which makes long intervals slow on few
+# rows. Many rows keep Spark's longer interval, as each checkpoint writes a record per row.
+_TREES_PER_CHECKPOINT = 3
+
 # Boosting caches some 250 bytes a row and reads its cache for every level of every tree, so fits
 # take turns rather than push each other out to disk.
 _CACHE = Allowance()
@@ -64,6 +69,9 @@ class SparkRegressor:
             rows = rows.sortWithinPartitions(training.target, *SERIES_KEY)
 
         estimator = self.estimator.copy().setFeaturesCol("_features").setLabelCol(training.target)
+        is_small_boost = n_tasks == 1 and isinstance(estimator, GBTRegressor)
+        if is_small_boost and not estimator.isSet("checkpointInterval"):
+            estimator = estimator.setCheckpointInterval(_TREES_PER_CHECKPOINT)
         if self.validation_fraction:
             lot = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(_LOTS))
             rows = rows.withColumn("_validates", lot < self.validation_fraction * _LOTS)

@@ -4,10 +4,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from gridtide.forecasting.candidates import forest
+from gridtide.forecasting.candidates import forest, gbt
 from gridtide.forecasting.spec import DEFAULT_FEATURES
 from gridtide.forecasting.validation import Holdout
 from gridtide.operators.history import SERIES_KEY, current_rows, stored_by_series, usable_rows
@@ -63,6 +63,15 @@ def test_a_tree_is_fitted_to_all_rows_in_even_tasks(training):
     np.testing.assert_array_equal(tree.threshold, again.threshold)
 
 
+def test_boosting_on_many_rows_writes_fewer_checkpoints(spark, training):
+    stumps = gbt(n_estimators=2, num_leaves=2)
+    with watching(GBTRegressor, "fit") as fit:
+        stumps.fit(training)
+        with session_settings(spark, {TASK_ROWS_SETTING: training.rows().count()}):
+            stumps.fit(training)
+    assert [call.args[0].getCheckpointInterval() for call in fit.call_args_list] == [10, 3]
+
+
 def test_a_forest_on_many_rows_is_the_mean_of_trees_grown_in_groups(training):
     with watching(RandomForestRegressor, "fit") as fit:
         trees = forest(n_estimators=13, max_depth=2).fit(training)
