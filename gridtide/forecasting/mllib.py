@@ -66,7 +66,7 @@ class SparkRegressor:
         n_tasks = tasks_for(spark, n_rows)
         if n_tasks > 1:
             rows = rows.repartition(n_tasks, *SERIES_KEY)
-            rows = rows.sortWithinPartitions(training.target, *SERIES_KEY)
+            rows = rows.sortWithinPartitions(*self._row_order(training))
 
         estimator = self.estimator.copy().setFeaturesCol("_features").setLabelCol(training.target)
         is_small_boost = n_tasks == 1 and isinstance(estimator, GBTRegressor)
@@ -84,6 +84,16 @@ class SparkRegressor:
             model = estimator.fit(examples)
         return export_model(spark, model)
 
+    def _row_order(self, training: TrainingSet) -> list[str]:
+        """Sort columns that leave no ties.
+
+        Boosting walks every row down from the root again for each level of each tree. Rows of one
+        time share their calendar and weather, so side by side they tend to take the same branches.
+        """
+        if isinstance(self.estimator, GBTRegressor):
+            return ["ds", *training.features, "unique_id"]
+        return [training.target, *SERIES_KEY]
+
 
 def export_model(spark: SparkSession, model: Model) -> Predictor:
     """A predictor that gives the same values as the fitted model."""
