@@ -26,7 +26,7 @@ from gridtide.forecasting.training_set import TrainingSet
 from gridtide.operators.history import SERIES_KEY
 from gridtide.sources.locations import step_folder
 from gridtide.threads import Allowance
-from gridtide.tuning import cached_rows, tasks_for
+from gridtide.tuning import cached_rows, tasks_per_fit
 
 _TREE_MODELS = (DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel)
 _LOTS = 1000
@@ -63,7 +63,7 @@ class SparkRegressor:
 
         # Each partition is cached as one block, and each pass waits for the largest. The sort lets
         # a rerun or a retried task make the same random draws.
-        n_tasks = tasks_for(spark, n_rows)
+        n_tasks = tasks_per_fit(spark, n_rows, training.concurrent_fits)
         if n_tasks > 1:
             rows = rows.repartition(n_tasks, *SERIES_KEY)
             rows = rows.sortWithinPartitions(*self._row_order(training))
